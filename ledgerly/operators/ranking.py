@@ -96,3 +96,32 @@ def ntile_sums(df: DataFrame, n: int, coarse_keys: Sequence[str], fine_keys: Seq
             F.sum(overlap).alias("_rows")))
     per_bucket = placed.agg(F.array(*sums).alias("_b")).select(F.explode("_b").alias("_b")).select("_b.*")
     return per_bucket.filter(F.col("_rows") > 0).drop("_rows")
+
+
+def rank_from_counts(df: DataFrame, partition_by: Sequence[str], order_col: str, rank_col: str,
+                     where: Column | None = None, nulls_last: bool = False,
+                     descending: bool = False) -> DataFrame:
+    """Add ``rank() over (partition by .. order by order_col)`` computed from counts.
+
+    The rank of a value is one plus the number of rows of its partition with
+    an earlier value, so it can be computed on the table of counts per
+    (partition, value) and joined back on (partition, value).  Unlike a plain
+    window, no task has to sort all rows of a hot partition: the counts are
+    a partial aggregate and the join spreads over both keys.
+
+    With ``where``, only rows where it holds are ranked (among themselves);
+    the others get NULL.  NULL values of ``order_col`` share one rank, first
+    or (``nulls_last``) after all others.
+    """
+    flagged = df.withColumn("_ranked", where if where is not None else F.lit(True))
+    counts = (flagged.filter(F.col("_ranked"))
+              .groupBy(*partition_by, order_col).agg(F.count(F.lit(1)).alias("_n")))
+    o = F.col(order_col)
+    o = o.desc_nulls_last() if descending and nulls_last else o.desc_nulls_first() if descending else \
+        o.asc_nulls_last() if nulls_last else o.asc_nulls_first()
+    before = Window.partitionBy(*partition_by).orderBy(o).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select(*[F.col(c).alias(f"_k_{c}") for c in [*partition_by, order_col]],
+                          (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("int").alias(rank_col))
+    cond = [flagged[c].eqNullSafe(ranks[f"_k_{c}"]) for c in [*partition_by, order_col]]
+    joined = flagged.join(ranks, cond, "left")
+    return joined.select(*df.columns, F.when(F.col("_ranked"), F.col(rank_col)).alias(rank_col))
