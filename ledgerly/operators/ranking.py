@@ -62,12 +62,15 @@ def ntile_sums(df: DataFrame, n: int, coarse_keys: Sequence[str], fine_keys: Seq
        table of coarse-group sizes and within each coarse group over its keys;
     3. each key group adds ``value * overlap`` to every bucket it overlaps.
 
-    ``coarse_keys`` must have a bounded number of distinct values (such as
-    month and product): that small table is the only one ordered as a whole.
+    ``coarse_keys`` (at least one) must have a bounded number of distinct
+    values, such as month and product: that small table is the only one
+    ordered as a whole.
     One row per bucket that holds rows; ``total_col`` is NULL for a bucket
     whose values are all NULL.
     """
     keys = [*coarse_keys, *fine_keys]
+    if not coarse_keys:
+        raise ValueError("ntile_sums needs at least one coarse key")
     if value_col not in keys:
         raise ValueError("value_col must be one of the ordering keys, so equal keys carry equal values")
     groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
@@ -81,7 +84,8 @@ def ntile_sums(df: DataFrame, n: int, coarse_keys: Sequence[str], fine_keys: Seq
     within = Window.partitionBy(*coarse_keys).orderBy(*[F.col(k).asc_nulls_first() for k in fine_keys]) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     groups = groups.withColumn("_off", F.sum("_c").over(within) - F.col("_c"))
-    placed = groups.join(coarse, [*coarse_keys], "inner") if coarse_keys else groups.crossJoin(coarse)
+    coarse = coarse.select(*[F.col(k).alias(f"_ck_{k}") for k in coarse_keys], "_coff", "_n")
+    placed = groups.join(coarse, [groups[k].eqNullSafe(coarse[f"_ck_{k}"]) for k in coarse_keys], "inner")
     start = F.col("_coff") + F.col("_off") + 1
     end = F.col("_coff") + F.col("_off") + F.col("_c")
     base, rem = F.floor(F.col("_n") / n), F.col("_n") % n

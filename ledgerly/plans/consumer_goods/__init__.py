@@ -132,11 +132,11 @@ def channel_share(sales: DataFrame, customers: DataFrame, prices: DataFrame, yea
                     ["product_code", "fiscal_year"], "inner"))
     per_channel = priced.groupBy("channel").agg(
         F.sum(F.col("sold_quantity") * F.col("gross_price")).alias("amount"))
-    grand = F.sum("amount").over(Window.partitionBy(F.lit(0)))
+    per_channel = per_channel.withColumn("_grand", F.sum("amount").over(Window.partitionBy(F.lit(0))))
     return per_channel.select(
         "channel",
         exact_ratio("amount", F.lit(1_000_000), 2, input_scale=4, precision=38).alias("gross_sales_mln"),
-        exact_ratio("amount", grand, 2, factor=100, input_scale=4, precision=38).alias("percentage"))
+        exact_ratio("amount", "_grand", 2, factor=100, input_scale=4, precision=38).alias("percentage"))
 
 
 def top_products_per_division(sales: DataFrame, products: DataFrame, year: int = 2021,

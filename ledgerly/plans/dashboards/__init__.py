@@ -34,7 +34,8 @@ def category_share(df: DataFrame, by: Sequence[str], category: str, weight: str
     """Rows (or the sum of ``weight``) per category within each ``by`` group, and its percent share (2 dp)."""
     amount = F.sum(weight) if weight else F.count(F.lit(1))
     counts = df.groupBy(*by, category).agg(amount.alias("n"))
-    return counts.withColumn("pct", exact_ratio("n", F.sum("n").over(_window(by)), 2, factor=100))
+    counts = counts.withColumn("_total", F.sum("n").over(_window(by)))
+    return counts.withColumn("pct", exact_ratio("n", "_total", 2, factor=100)).drop("_total")
 
 
 def cash_flow(income: DataFrame, spend: DataFrame, date_col: str, amount_col: str,

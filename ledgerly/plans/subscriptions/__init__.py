@@ -97,17 +97,18 @@ def _after_first_trial(subs: DataFrame) -> DataFrame:
 
 def trial_churn_rate(subs: DataFrame) -> DataFrame:
     """Percent of all customers whose row after the first trial is a churn, 1 decimal."""
-    churned = _after_first_trial(subs).agg(F.count_if(F.col("next_plan") == CHURN).alias("c"))
-    return churned.select(
-        exact_ratio("c", _all_customers(subs), 1, factor=100, precision=10).alias("churn_rate_from_free"))
+    churned = (_after_first_trial(subs).agg(F.count_if(F.col("next_plan") == CHURN).alias("c"))
+               .withColumn("_all", _all_customers(subs)))
+    return churned.select(exact_ratio("c", "_all", 1, factor=100, precision=10).alias("churn_rate_from_free"))
 
 
 def trial_conversions(subs: DataFrame) -> DataFrame:
     """Plan taken right after the trial, as counts and percent of all customers (2 dp)."""
-    per_plan = _after_first_trial(subs).groupBy("next_plan").agg(F.count(F.lit(1)).alias("conversions"))
+    per_plan = (_after_first_trial(subs).groupBy("next_plan").agg(F.count(F.lit(1)).alias("conversions"))
+                .withColumn("_all", _all_customers(subs)))
     return per_plan.select(
         "next_plan", "conversions",
-        exact_ratio("conversions", _all_customers(subs), 2, factor=100, precision=10).alias("conversion_rate"))
+        exact_ratio("conversions", "_all", 2, factor=100, precision=10).alias("conversion_rate"))
 
 
 def plan_mix_at(subs: DataFrame, at: str | dt.date = "2020-12-31") -> DataFrame:
@@ -119,10 +120,10 @@ def plan_mix_at(subs: DataFrame, at: str | dt.date = "2020-12-31") -> DataFrame:
     """
     upto = subs.filter(F.col("start_date") <= F.lit(at).cast("date"))
     current = upto.groupBy("customer_id").agg(F.max(F.struct("start_date", "plan_id")).alias("_cur"))
-    per_plan = current.groupBy(F.col("_cur.plan_id").alias("plan_id")).agg(F.count(F.lit(1)).alias("customers"))
+    per_plan = (current.groupBy(F.col("_cur.plan_id").alias("plan_id")).agg(F.count(F.lit(1)).alias("customers"))
+                .withColumn("_all", _all_customers(subs)))
     return per_plan.select(
-        "plan_id", "customers",
-        exact_ratio("customers", _all_customers(subs), 2, factor=100, precision=10).alias("percentage"))
+        "plan_id", "customers", exact_ratio("customers", "_all", 2, factor=100, precision=10).alias("percentage"))
 
 
 def annual_upgrades(subs: DataFrame, year: int = 2020) -> DataFrame:

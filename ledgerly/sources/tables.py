@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerly.sources.schemas import all_strings, schema_of
 
+# Charsets Spark's CSV reader accepts without the legacy Java charset switch.
+STANDARD_CHARSETS = {"iso-8859-1", "us-ascii", "utf-16", "utf-16be", "utf-16le", "utf-32", "utf-8"}
+
 
 def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one Parquet table with its declared schema (no inference)."""
@@ -20,9 +23,11 @@ def read_csv_table(spark: SparkSession, path: str, name: str, *, sep: str = ",",
     ``strict`` fails the job on a malformed record instead of turning it into
     NULLs.  A quoted empty field stays an empty string; only an unquoted empty
     field is NULL.  ``encoding`` accepts any charset Java knows, such as
-    ``windows-1251`` (Spark needs ``spark.sql.legacy.javaCharsets=true`` for
-    charsets outside its short list).
+    ``windows-1251``; for one outside Spark's short list the session's
+    ``spark.sql.legacy.javaCharsets`` switch is turned on.
     """
+    if encoding.lower() not in STANDARD_CHARSETS:
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     schema = all_strings(name) if as_strings else schema_of(name)
     return (spark.read
             .schema(schema)
@@ -32,7 +37,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str, *, sep: str = ",",
             .option("quote", '"')
             .option("escape", '"')
             .option("multiLine", False)
-            .option("emptyValue", "")
+            .option("nullValue", "\\N")
             .option("mode", "FAILFAST" if strict else "PERMISSIVE")
             .csv(path))
 
