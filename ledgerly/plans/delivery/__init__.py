@@ -14,6 +14,8 @@ joins.  "Delivered" is defined per report, as each one states.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,12 +96,20 @@ def delivered_orders_by_runner(trips: DataFrame) -> DataFrame:
             .groupBy("runner_id").agg(F.count_distinct("order_id").alias("delivered")))
 
 
-def pizzas_by_type(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("orders"))
+def _only_delivered(lines: DataFrame, trips: DataFrame | None) -> DataFrame:
+    """Lines of delivered orders when ``trips`` is given; all lines otherwise."""
+    return lines if trips is None else lines.join(_delivered_raw(trips), "order_id", "left_semi")
+
 
+def pizzas_by_type(lines: DataFrame, trips: DataFrame | None = None) -> DataFrame:
+    """Pizzas per type; pass ``trips`` to count delivered orders only."""
+    return _only_delivered(lines, trips).groupBy("pizza_id").agg(F.count(F.lit(1)).alias("orders"))
 
-def pizzas_by_customer(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("customer_id", "pizza_id").agg(F.count(F.lit(1)).alias("orders"))
+
+def pizzas_by_customer(lines: DataFrame, trips: DataFrame | None = None) -> DataFrame:
+    """Pizzas per customer and type; pass ``trips`` to count delivered orders only."""
+    return _only_delivered(lines, trips).groupBy("customer_id", "pizza_id").agg(
+        F.count(F.lit(1)).alias("orders"))
 
 
 def largest_orders(lines: DataFrame, trips: DataFrame) -> DataFrame:
@@ -118,9 +128,10 @@ def change_counts(lines: DataFrame, trips: DataFrame) -> DataFrame:
                                                 F.count_if(~changed).alias("no_change"))
 
 
-def both_changes(lines: DataFrame) -> DataFrame:
+def both_changes(lines: DataFrame, trips: DataFrame | None = None) -> DataFrame:
+    """Pizzas with both exclusions and extras; pass ``trips`` to count delivered orders only."""
     both = ~is_empty_list("exclusions") & ~is_empty_list("extras")
-    return lines.agg(F.count_if(both).alias("pizzas_with_change"))
+    return _only_delivered(lines, trips).agg(F.count_if(both).alias("pizzas_with_change"))
 
 
 def hourly_volume(lines: DataFrame) -> DataFrame:
@@ -179,12 +190,18 @@ def delivery_speed(lines: DataFrame, trips: DataFrame) -> DataFrame:
         _speed(F.col("distance"), F.col("duration")).alias("avg_speed"))
 
 
-def runner_success_rate(trips: DataFrame) -> DataFrame:
-    """Percent of each runner's trips completed (duration not NULL and not 0), truncated."""
+def runner_success_rate(trips: DataFrame, rounded: bool = False) -> DataFrame:
+    """Percent of each runner's trips completed (duration not NULL and not 0).
+
+    Truncated to a whole number (2 of 3 is 66); ``rounded=True`` rounds half
+    away from zero instead (67).
+    """
     typed = clean_trips(trips)
     done = F.col("duration").isNotNull() & (F.col("duration") != 0)
     per_runner = typed.groupBy("runner_id").agg(F.count_if(done).alias("_done"), F.count(F.lit(1)).alias("_all"))
-    return per_runner.select("runner_id", int_div(F.col("_done") * 100, F.col("_all")).alias("percent_delivery"))
+    pct = exact_ratio("_done", "_all", 0, factor=100).cast("long") if rounded else \
+        int_div(F.col("_done") * 100, F.col("_all"))
+    return per_runner.select("runner_id", pct.alias("percent_delivery"))
 
 
 # --- toppings ---------------------------------------------------------------
@@ -248,25 +265,34 @@ def revenue(lines: DataFrame, trips: DataFrame, prices: dict[int, int] | None =
     return delivered.agg(F.sum(_price(F.col("pizza_id"), prices or PRICES)).cast("long").alias("profit"))
 
 
-def revenue_with_extras(lines: DataFrame, base_first: int = 12, base_other: int = 10) -> DataFrame:
-    """Revenue of all pizzas: base price plus $1 for one extra, $2 for two or more."""
+def revenue_with_extras(lines: DataFrame, base_first: int = 12, base_other: int = 10,
+                        per_extra: bool = False, trips: DataFrame | None = None) -> DataFrame:
+    """Revenue of all pizzas: base price plus $1 for one extra, $2 for two or more.
+
+    ``per_extra=True`` charges $1 for every extra; pass ``trips`` to count
+    delivered orders only.
+    """
     n_extras = F.size(id_list("extras"))
     base = F.when(F.col("pizza_id") == 1, base_first).otherwise(base_other)
-    charge = F.when(n_extras >= 2, 2).when(n_extras == 1, 1).otherwise(0)
-    return lines.agg(F.sum(base + charge).cast("long").alias("revenue"))
+    charge = n_extras if per_extra else F.when(n_extras >= 2, 2).when(n_extras == 1, 1).otherwise(0)
+    return _only_delivered(lines, trips).agg(F.sum(base + charge).cast("long").alias("revenue"))
 
 
 def net_profit(lines: DataFrame, trips: DataFrame, prices: dict[int, int] | None = None,
-               rate_per_km: str = "0.30") -> DataFrame:
+               rate_per_km: str = "0.30", pay_per_trip: bool = False) -> DataFrame:
     """Delivered pizza revenue less ``rate_per_km`` per km for every pizza carried, 2 dp.
 
-    Computed in decimals, so the result is exact before its final rounding.
+    ``pay_per_trip=True`` pays the runner once per trip instead of once per
+    pizza.  Computed in decimals, so the result is exact before its final
+    rounding.
     """
-    from decimal import Decimal
     typed = clean_trips(trips).filter(F.col("distance").isNotNull()).select("order_id", "distance")
-    rows = lines.select("order_id", "pizza_id").join(typed, "order_id", "inner")
-    pay = F.col("distance").cast("decimal(20,4)") * F.lit(Decimal(rate_per_km))
-    total = F.sum(_price(F.col("pizza_id"), prices or PRICES)).cast("decimal(38,4)") - F.sum(pay)
+    price = _price(F.col("pizza_id"), prices or PRICES)
+    per_order = lines.groupBy("order_id").agg(F.sum(price).alias("income"), F.count(F.lit(1)).alias("pizzas"))
+    rows = per_order.join(typed, "order_id", "inner")
+    carried = F.lit(1) if pay_per_trip else F.col("pizzas")
+    pay = F.col("distance").cast("decimal(20,4)") * F.lit(Decimal(rate_per_km)) * carried
+    total = F.sum("income").cast("decimal(38,4)") - F.sum(pay)
     return rows.agg(F.round(total, 2).cast("double").alias("profit"))
 
 

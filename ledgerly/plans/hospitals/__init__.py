@@ -98,11 +98,16 @@ def yearly_condition_change(clean: DataFrame) -> DataFrame:
         (F.col("totals") - prev_total).alias("diff"))
 
 
-def condition_survival(clean: DataFrame) -> DataFrame:
-    """Per year and condition: cases, survivors over complete rows, and their percentage (2 dp)."""
+def condition_survival(clean: DataFrame, complete_rows_only: bool = False) -> DataFrame:
+    """Per year and condition: cases, survivors over complete rows, and their percentage (2 dp).
+
+    By default a row with NULL deaths adds to the cases but not to the
+    survivors; ``complete_rows_only=True`` leaves such rows out of both.
+    """
     complete = F.col("cases").isNotNull() & F.col("death_count").isNotNull()
+    cases = F.when(complete, F.col("cases")) if complete_rows_only else F.col("cases")
     sums = clean.groupBy("incident_year", "procedure_condition").agg(
-        F.sum("cases").cast("long").alias("total_cases"),
+        F.sum(cases).cast("long").alias("total_cases"),
         F.sum(F.when(complete, F.col("cases") - F.col("death_count"))).cast("long").alias("survivors"))
     return sums.select("incident_year", "procedure_condition", "total_cases", "survivors",
                        exact_ratio("survivors", "total_cases", 2, factor=100, precision=30).alias("pct_survivors"))

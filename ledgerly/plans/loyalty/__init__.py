@@ -83,12 +83,16 @@ def last_before_joining(sales: DataFrame, menu: DataFrame, members: DataFrame) -
     return last.select(F.col("customer_id").alias("id"), F.col("product_name").alias("name"))
 
 
-def spend_before_joining(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Distinct items and amount spent by each member strictly before joining."""
+def spend_before_joining(sales: DataFrame, menu: DataFrame, members: DataFrame,
+                         count_items: bool = False) -> DataFrame:
+    """Distinct items and amount spent by each member strictly before joining.
+
+    ``count_items=True`` counts every item bought instead of distinct item names.
+    """
     before = _member_purchases(sales, menu, members).filter(F.col("order_date") < F.col("join_date"))
+    orders = F.count(F.lit(1)) if count_items else F.count_distinct("product_name")
     return before.groupBy(F.col("customer_id").alias("id")).agg(
-        F.count_distinct("product_name").alias("total_orders"),
-        F.sum("price").cast("long").alias("total_spent"))
+        orders.alias("total_orders"), F.sum("price").cast("long").alias("total_spent"))
 
 
 def loyalty_points(sales: DataFrame, menu: DataFrame, bonus_item: str = "ramen bowl",
@@ -101,14 +105,19 @@ def loyalty_points(sales: DataFrame, menu: DataFrame, bonus_item: str = "ramen b
 
 
 def promo_points(sales: DataFrame, menu: DataFrame, members: DataFrame, bonus_item: str = "ramen bowl",
-                 promo_days: int = 6, month: int = 1, rate: int = 10, bonus_rate: int = 20) -> DataFrame:
+                 promo_days: int = 6, month: int = 1, rate: int = 10, bonus_rate: int = 20,
+                 until=None) -> DataFrame:
     """Members' points on purchases in ``month`` (any year), double on everything in the promo week.
 
     A purchase from the join date to ``promo_days`` days later earns
     ``bonus_rate`` per dollar; otherwise the bonus item earns ``bonus_rate``
-    and everything else ``rate``.  Rates do not stack.
+    and everything else ``rate``.  Rates do not stack.  With ``until`` (a
+    date), all purchases up to and including that date count instead of one
+    calendar month.
     """
-    rows = (sales.filter(F.month("order_date") == month)
+    window = (F.col("order_date") <= F.lit(until).cast("date")) if until is not None else \
+        (F.month("order_date") == month)
+    rows = (sales.filter(window)
             .join(_members(members), "customer_id", "inner")
             .join(_menu(menu), "product_id", "left"))
     in_promo = F.col("order_date").between(F.col("join_date"), F.date_add("join_date", promo_days))

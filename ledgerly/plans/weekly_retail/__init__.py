@@ -9,10 +9,10 @@ carry only partial sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerly.functions.columns import day_first_date, exact_ratio, padded_weekday
+from ledgerly.functions.columns import day_first_date, exact_ratio, padded_weekday, week_from_jan1
 from ledgerly.operators.cleaning import decode_by_char
 from ledgerly.sources.sinks import run_folder, store_and_reload
 from ledgerly.sources.tables import Tables
@@ -21,10 +21,11 @@ AGE_BANDS = {"1": "Young Adults", "2": "Middle Aged", "3": "Retirees", "4": "Ret
 DEMOGRAPHICS = {"C": "Couples", "F": "Families"}
 
 
-def clean_weekly_sales(raw: DataFrame) -> DataFrame:
-    """Typed, enriched weekly sales: parsed date, ISO week, month, year, decoded segment.
+def clean_weekly_sales(raw: DataFrame, week: str = "iso") -> DataFrame:
+    """Typed, enriched weekly sales: parsed date, week number, month, year, decoded segment.
 
-    One output row per input row.  The text 'null' in ``segment`` becomes
+    ``week`` is "iso" (ISO 8601 week) or "jan1" (seven-day blocks from 1
+    January, so 2020-06-15 is week 24 instead of 25).  One output row per input row.  The text 'null' in ``segment`` becomes
     'unknown'; age band and demographic decode its last and first character.
     ``avg_transactions`` is sales per transaction, exact to 2 decimals.
     """
@@ -32,7 +33,8 @@ def clean_weekly_sales(raw: DataFrame) -> DataFrame:
     seg = F.when(F.col("segment") == "null", F.lit("unknown")).otherwise(F.col("segment"))
     return (raw.withColumn("to_date", d).withColumn("segment", seg)
             .select("to_date",
-                    F.weekofyear("to_date").cast("int").alias("week_num"),
+                    (F.weekofyear("to_date") if week == "iso" else week_from_jan1("to_date")).cast("int")
+                    .alias("week_num"),
                     F.month("to_date").cast("int").alias("month_num"),
                     F.year("to_date").cast("int").alias("calendar_year"),
                     "region", "platform", "segment",

@@ -272,3 +272,33 @@ def test_salary_bands(spark):
     assert got == [("1", 40, 65, 52.5, "Retail", "SQL", 0), ("2", 200, 0, 200.0, "Manufacturing", "Python", 0)]
     as_written = sv.salary_estimate(sv.clean_survey(frame(spark, "data_survey", answers)), midpoint=False)
     assert rows(as_written, "unique_id", "avg_salary") == [("1", 72.0), ("2", 200.0)]
+
+
+# --- variants that answer the question as asked -----------------------------
+
+def test_variants_differ_from_the_defaults(spark, diner):
+    sales, menu, members = diner
+    assert rows(ly.spend_before_joining(sales, menu, members)) == [("A", 1, 10)]
+    more = sales.union(frame(spark, "diner_sales", [("A", D(2021, 1, 8), 1)]))
+    assert rows(ly.spend_before_joining(more, menu, members, count_items=True)) == [("A", 2, 20)]
+    assert rows(ly.promo_points(sales, menu, members, until=D(2021, 1, 11))) == [("A", 200 + 300)]
+
+    raw = frame(spark, "weekly_sales", [("15/6/20", "EU", "Retail", "F3", "New", 200, 201)])
+    assert wr.clean_weekly_sales(raw, week="jan1").first().week_num == 24
+
+    trips = _trips(spark, [(1, 1, "2021-01-01 18:15:34", "10", "20", None), (2, 1, "2021-01-01 18:15:34", "1", "30", None),
+                           (3, 1, "null", "null", "null", "Customer Cancellation")])
+    assert rows(dl.runner_success_rate(trips, rounded=True)) == [(1, 67)]
+    t0 = T(2021, 1, 1, 18, 0, 0)
+    lines = _lines(spark, [(1, 9, 1, None, "1, 4, 5", t0), (1, 9, 1, None, None, t0), (3, 9, 2, None, None, t0)])
+    assert rows(dl.revenue_with_extras(lines)) == [(14 + 12 + 10,)]
+    assert rows(dl.revenue_with_extras(lines, per_extra=True)) == [(15 + 12 + 10,)]
+    assert rows(dl.pizzas_by_type(lines, trips)) == [(1, 2)]
+    assert dl.net_profit(lines, trips).first().profit == 24 - 6.0
+    assert dl.net_profit(lines, trips, pay_per_trip=True).first().profit == 24 - 3.0
+
+    raw = _hospital(spark, [(2018, "X", "H1", "1", "A", 1.0, 2, 10, "x", "1", "1"),
+                            (2018, "X", "H2", "2", "A", None, None, 10, None, "1", "1")])
+    clean = ho.clean_hospital_outcomes(raw)
+    assert rows(ho.condition_survival(clean), "pct_survivors") == [(Decimal("40.00"),)]
+    assert rows(ho.condition_survival(clean, complete_rows_only=True), "pct_survivors") == [(Decimal("80.00"),)]
