@@ -125,9 +125,9 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_hospital_outcomes_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Store the clean hospital rows for later jobs; returns the stored table."""
+    """Store the clean hospital rows for later jobs, partitioned by incident_year; returns the stored table."""
     path = out_path or f"{run_folder(spark, 'clean_hospital_outcomes')}/hospital_outcomes"
-    return store_and_reload(_clean(spark, tables_dir), path)
+    return store_and_reload(_clean(spark, tables_dir), path, partition_by=["incident_year"])
 
 
 def hospital_counts_job(spark, tables_dir):

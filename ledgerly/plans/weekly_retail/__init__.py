@@ -161,9 +161,13 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_weekly_sales_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Clean the raw weekly sales and store them for later jobs; returns the stored table."""
+    """Clean the raw weekly sales and store them for later jobs; returns the stored table.
+
+    The table is partitioned by calendar_year, so later jobs that filter on
+    a year read only that year's files.
+    """
     path = out_path or f"{run_folder(spark, 'clean_weekly_sales')}/clean_weekly_sales"
-    return store_and_reload(_clean(spark, tables_dir), path)
+    return store_and_reload(_clean(spark, tables_dir), path, partition_by=["calendar_year"])
 
 
 def reporting_weekdays_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,14 +39,17 @@ def build_session(master: str | None = None, app_name: str = "ledgerly",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session has none (a
-    local test run) a fresh folder is made and registered, so jobs never pick
-    a machine-local folder behind a cluster's back.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Only a local-mode session without one gets a fresh folder of its own; on
+    a cluster the setting must name a shared file system, so its absence is
+    an error rather than a silent machine-local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) for written tables")
         configured = tempfile.mkdtemp(prefix="ledgerly-shared-")
         spark.sparkContext.setCheckpointDir(configured)
         configured = spark.sparkContext.getCheckpointDir() or configured
