@@ -54,6 +54,21 @@ def cash_flow(income: DataFrame, spend: DataFrame, date_col: str, amount_col: st
     return flow.withColumn("net", F.coalesce("income", F.lit(0)) - F.coalesce("spend", F.lit(0)))
 
 
+def property_kpis(bookings: DataFrame, capacity: DataFrame, by: Sequence[str], nights_col: str = "nights",
+                  revenue_col: str = "revenue", rating_col: str = "rating",
+                  capacity_col: str = "capacity_nights") -> DataFrame:
+    """Revenue, occupancy (booked over available nights, percent, 2 dp) and mean rating per group.
+
+    Bookings and capacity are each aggregated to the group before they are
+    joined, so the join is one row per group on each side.
+    """
+    booked = bookings.groupBy(*by).agg(F.sum(revenue_col).alias("revenue"), F.sum(nights_col).alias("_booked"),
+                                       F.avg(rating_col).alias("avg_rating"))
+    available = capacity.groupBy(*by).agg(F.sum(capacity_col).alias("_available"))
+    return booked.join(available, list(by), "left").select(
+        *by, "revenue", exact_ratio("_booked", "_available", 2, factor=100).alias("occupancy_pct"), "avg_rating")
+
+
 def listing_summary(listings: DataFrame, by: Sequence[str], price_col: str) -> DataFrame:
     """Listings and mean price per group."""
     return listings.groupBy(*by).agg(F.count(F.lit(1)).alias("listings"), F.avg(price_col).alias("avg_price"))

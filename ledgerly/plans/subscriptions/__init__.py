@@ -48,8 +48,13 @@ def _all_customers(subs: DataFrame) -> Column:
     return subs.agg(F.count_distinct("customer_id")).scalar()
 
 
-def customer_journeys(subs: DataFrame) -> DataFrame:
-    """Every row with its plan name and the rank of its start date within the customer."""
+def customer_journeys(subs: DataFrame, customer_ids: list[int] | None = None) -> DataFrame:
+    """Every row with its plan name and the rank of its start date within the customer.
+
+    ``customer_ids`` restricts the history to chosen customers.
+    """
+    if customer_ids is not None:
+        subs = subs.filter(F.col("customer_id").isin(*customer_ids))
     named = subs.withColumn("plan_name", plan_name())
     return rank_from_counts(named, ["customer_id"], "start_date", "rank_start", nulls_last=True).select(
         "customer_id", "plan_id", "start_date", "plan_name", "rank_start")

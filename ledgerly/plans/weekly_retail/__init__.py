@@ -64,6 +64,11 @@ def missing_weeks(clean: DataFrame, first: int = 1, last: int = 52) -> DataFrame
     return absent.join(unknown, how="left_anti")
 
 
+def event_week(clean: DataFrame, date: str = "2020-06-15") -> DataFrame:
+    """The week number(s) under which a given reporting date appears (week_num)."""
+    return clean.filter(F.col("to_date") == F.lit(date).cast("date")).select("week_num").distinct()
+
+
 def yearly_transactions(clean: DataFrame) -> DataFrame:
     return clean.groupBy("calendar_year").agg(F.sum("transactions").cast("long").alias("total_transactions"))
 
@@ -178,6 +183,10 @@ def missing_weeks_job(spark: SparkSession, tables_dir: str, **params) -> DataFra
     return missing_weeks(_clean(spark, tables_dir), **params)
 
 
+def event_week_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    return event_week(_clean(spark, tables_dir), **params)
+
+
 def yearly_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly_transactions(_clean(spark, tables_dir))
 

@@ -47,3 +47,22 @@ def test_top_k_with_ties_dense(spark):
                                "g string, p string, q int")
     got = sorted((r.p, r.rank) for r in top_k_with_ties(df, ["g"], [F.col("q").desc()], 3).collect())
     assert got == [("p1", 1), ("p2", 1), ("p3", 2), ("p4", 3)]
+
+
+def test_rank_where_and_table_changes(spark):
+    from ledgerly.operators.cleaning import add_empty_column, check_domain, update_where
+    from ledgerly.operators.ranking import rank_where
+    df = spark.createDataFrame([("a", 1, True), ("a", 1, True), ("a", 2, True), ("a", 0, False)],
+                               "k string, v int, f boolean")
+    got = sorted((r.v, r.f, r.r) for r in df.withColumn("r", rank_where(F.col("f"), ["k"], ["v"])).collect())
+    assert got == [(0, False, None), (1, True, 1), (1, True, 1), (2, True, 3)]
+    updated = update_where(df, F.col("v") == 2, {"v": F.col("v") * 10, "f": F.lit(False)})
+    assert sorted((r.v, r.f) for r in updated.collect()) == [(0, False), (1, True), (1, True), (20, False)]
+    assert add_empty_column(df, "note", "string").schema["note"].dataType.simpleString() == "string"
+    labels = spark.createDataFrame([("1",), (None,), ("9",)], "s string")
+    assert labels.filter("s <> '9' or s is null").select(check_domain("s", ["1", "2"], "label")).count() == 2
+    try:
+        labels.select(check_domain("s", ["1", "2"], "label")).collect()
+        raise AssertionError("a label outside the domain must fail")
+    except Exception as exc:
+        assert "label outside" in str(exc)
