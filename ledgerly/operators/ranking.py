@@ -74,17 +74,17 @@ def ntile_sums(df: DataFrame, n: int, coarse_keys: Sequence[str], fine_keys: Seq
     if value_col not in keys:
         raise ValueError("value_col must be one of the ordering keys, so equal keys carry equal values")
     groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+    within = Window.partitionBy(*coarse_keys).orderBy(*[F.col(k).asc_nulls_first() for k in fine_keys]) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    groups = groups.withColumn("_off", F.sum("_c").over(within) - F.col("_c"))
+    # the groups are now partitioned by the coarse keys, so their sizes need no further shuffle
     coarse = groups.groupBy(*coarse_keys).agg(F.sum("_c").alias("_cc"))
     whole = Window.partitionBy(F.lit(0))
     upto = Window.partitionBy(F.lit(0)).orderBy(*[F.col(k).asc_nulls_first() for k in coarse_keys]) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    coarse = (coarse.withColumn("_coff", F.sum("_cc").over(upto) - F.col("_cc"))
-                    .withColumn("_n", F.sum("_cc").over(whole))
-                    .drop("_cc"))
-    within = Window.partitionBy(*coarse_keys).orderBy(*[F.col(k).asc_nulls_first() for k in fine_keys]) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    groups = groups.withColumn("_off", F.sum("_c").over(within) - F.col("_c"))
-    coarse = coarse.select(*[F.col(k).alias(f"_ck_{k}") for k in coarse_keys], "_coff", "_n")
+    coarse = coarse.select(*[F.col(k).alias(f"_ck_{k}") for k in coarse_keys],
+                           (F.sum("_cc").over(upto) - F.col("_cc")).alias("_coff"),
+                           F.sum("_cc").over(whole).alias("_n"))
     placed = groups.join(coarse, [groups[k].eqNullSafe(coarse[f"_ck_{k}"]) for k in coarse_keys], "inner")
     start = F.col("_coff") + F.col("_off") + 1
     end = F.col("_coff") + F.col("_off") + F.col("_c")

@@ -59,7 +59,7 @@ def missing_weeks(clean: DataFrame, first: int = 1, last: int = 52) -> DataFrame
     weeks = spark.range(first, last + 1).select(F.col("id").cast("int").alias("weeks"))
     reported = clean.select("week_num").distinct()
     known = reported.filter(F.col("week_num").isNotNull())
-    unknown = reported.filter(F.col("week_num").isNull()).limit(1)
+    unknown = reported.filter(F.col("week_num").isNull())
     absent = weeks.join(known, weeks["weeks"] == known["week_num"], "left_anti")
     return absent.join(unknown, how="left_anti")
 
