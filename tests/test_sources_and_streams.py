@@ -111,3 +111,21 @@ def test_versioned_sink_rewrites_a_retried_batch(spark, batch_id):
     sink(df, batch_id)
     sink(df.withColumn("delivered", F.lit(6).cast("long")), batch_id)
     assert [tuple(r) for r in st.current_values(spark, f"{folder}/t", ["runner_id"]).collect()] == [(1, 6)]
+
+
+def test_rejected_ratings_store_nothing(spark):
+    import glob
+
+    from ledgerly.plans import delivery as dl
+    src = fresh()
+    t0 = dt.datetime(2021, 1, 1, 18, 0, 0)
+    spark.createDataFrame([(1, 5, 1, None, None, t0)], schema_of("customer_orders")).write.parquet(
+        f"{src}/customer_orders.parquet")
+    spark.createDataFrame([(1, 2, "2021-01-01 18:30:00", "3", "15", None)], schema_of("runner_orders")).write.parquet(
+        f"{src}/runner_orders.parquet")
+    out = f"{fresh()}/ratings"
+    with pytest.raises(Exception, match="rating"):
+        dl.runner_ratings_job(spark, src, ratings={1: "10"}, out_path=out)
+    assert glob.glob(f"{out}/*.parquet") == []
+    stored = dl.runner_ratings_job(spark, src, ratings={1: "4"}, out_path=f"{fresh()}/ratings")
+    assert [tuple(r) for r in stored.collect()] == [(1, 2, 5, "4")]
