@@ -4,11 +4,12 @@
 the customer's next row.  Plans: 0 trial, 1 basic monthly, 2 pro monthly,
 3 pro annual, 4 churn.  Exact repeated rows are one event.
 
-Per-customer facts that need no order (first trial date, first annual date,
-state at a date) are partial aggregates, so a customer with many rows never
-lands whole in one task.  Transitions ("the row right after") need each
-customer's history in order; they use a window partitioned by customer, whose
-size is bounded by the number of plan changes of that customer.
+Per-customer facts (first trial date, first annual date, state at a date, the
+row right after the first trial) are minima or maxima of a sort key, so they
+are partial aggregates and a customer with many rows never lands whole in one
+task.  Only ``downgrades``, which looks at every consecutive pair of rows,
+uses ``lead`` over a window partitioned by customer; its size is bounded by
+the number of plan changes of that customer.
 """
 
 from __future__ import annotations
@@ -90,14 +91,26 @@ def churn_rate(subs: DataFrame) -> DataFrame:
     return counts.select(exact_ratio("c", "n", 1, factor=100, precision=10).alias("churn_rate"))
 
 
+def _order_key() -> Column:
+    """Sort key of a plan row: start date, then plan id with NULL last; every field but the last non-NULL."""
+    pid = F.col("plan_id")
+    return F.struct(F.col("start_date").alias("d"), pid.isNull().alias("n"), F.coalesce(pid, F.lit(0)).alias("p"),
+                    pid.alias("plan_id"))
+
+
 def _after_first_trial(subs: DataFrame) -> DataFrame:
-    """Per customer with a trial: the plan of the row right after the first trial row (NULL if none)."""
-    rows = _events(subs).filter(F.col("start_date").isNotNull())
-    w = _in_order()
-    rows = rows.withColumn("_pos", F.row_number().over(w)).withColumn("next_plan", F.lead("plan_id").over(w))
-    first_trial = F.min(F.when(F.col("plan_id") == TRIAL, F.col("_pos"))).over(Window.partitionBy("customer_id"))
-    rows = rows.withColumn("_first_trial", first_trial)
-    return rows.filter(F.col("_pos") == F.col("_first_trial")).select("customer_id", "next_plan")
+    """Per customer with a trial: the plan of the row right after the first trial row (NULL if none).
+
+    Both "first trial row" and "the row after it" are minima of a sort key,
+    so this is two partial aggregates and a join on the customer, with no
+    window over a customer's rows.
+    """
+    rows = _events(subs).filter(F.col("start_date").isNotNull()).select("customer_id", _order_key().alias("_k"))
+    first = rows.filter(F.col("_k.plan_id") == TRIAL).groupBy("customer_id").agg(F.min("_k").alias("_first"))
+    later = rows.join(first, "customer_id", "inner").filter(F.col("_k") > F.col("_first"))
+    following = later.groupBy("customer_id").agg(F.min("_k").alias("_next"))
+    return first.join(following, "customer_id", "left").select(
+        "customer_id", F.col("_next.plan_id").alias("next_plan"))
 
 
 def trial_churn_rate(subs: DataFrame) -> DataFrame:

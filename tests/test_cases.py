@@ -327,3 +327,12 @@ def test_journeys_of_chosen_customers(spark):
                                           (2, 4, D(2020, 1, 8)), (3, 0, D(2020, 1, 1))])
     got = rows(sb.customer_journeys(subs, customer_ids=[1, 2]), "customer_id", "plan_name", "rank_start")
     assert got == [(1, "basic monthly", 2), (1, "trial", 1), (2, "churn", 1), (2, "trial", 2)]
+
+
+def test_row_after_trial_orders_null_plans_last(spark):
+    subs = frame(spark, "subscriptions", [(1, 0, D(2020, 1, 1)), (1, None, D(2020, 1, 8)), (1, 4, D(2020, 1, 8)),
+                                          (2, 0, D(2020, 1, 1)), (2, None, D(2020, 1, 1)),
+                                          (3, 1, D(2020, 1, 1)), (4, 0, D(2020, 2, 1)), (4, 0, None)])
+    got = {r.next_plan: (r.conversions, r.conversion_rate) for r in sb.trial_conversions(subs).collect()}
+    assert got == {None: (2, Decimal("50.00")), 4: (1, Decimal("25.00"))}
+    assert sb.trial_churn_rate(subs).first().churn_rate_from_free == Decimal("25.0")
