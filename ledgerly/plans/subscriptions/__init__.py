@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerly.functions.columns import exact_ratio
 from ledgerly.operators.ranking import rank_from_counts
+from ledgerly.operators.sequences import ordered_next, state_at
 from ledgerly.sources.tables import Tables
 
 # Plan names by plan_id.
@@ -40,8 +41,8 @@ def _events(subs: DataFrame) -> DataFrame:
     return subs.select("customer_id", "plan_id", "start_date").distinct()
 
 
-def _in_order(partition: str = "customer_id") -> Window:
-    return Window.partitionBy(partition).orderBy(F.col("start_date").asc(), F.col("plan_id").asc_nulls_last())
+def _in_order_cols() -> list[Column]:
+    return [F.col("start_date").asc(), F.col("plan_id").asc_nulls_last()]
 
 
 def _all_customers(subs: DataFrame) -> Column:
@@ -136,9 +137,8 @@ def plan_mix_at(subs: DataFrame, at: str | dt.date = "2020-12-31") -> DataFrame:
     highest plan id on that date; a struct maximum finds it in one partial
     aggregate.
     """
-    upto = subs.filter(F.col("start_date") <= F.lit(at).cast("date"))
-    current = upto.groupBy("customer_id").agg(F.max(F.struct("start_date", "plan_id")).alias("_cur"))
-    per_plan = (current.groupBy(F.col("_cur.plan_id").alias("plan_id")).agg(F.count(F.lit(1)).alias("customers"))
+    current = state_at(subs, ["customer_id"], "start_date", at, tie_col="plan_id")
+    per_plan = (current.groupBy("plan_id").agg(F.count(F.lit(1)).alias("customers"))
                 .withColumn("_all", _all_customers(subs)))
     return per_plan.select(
         "plan_id", "customers", exact_ratio("customers", "_all", 2, factor=100, precision=10).alias("percentage"))
@@ -177,7 +177,7 @@ def downgrades(subs: DataFrame, from_plan: int = PRO, to_plan: int = BASIC, year
     """Distinct customers with a ``from_plan`` row directly followed by ``to_plan`` within ``year``."""
     rows = _events(subs).filter(F.col("start_date").between(
         F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))))
-    rows = rows.withColumn("_next", F.lead("plan_id").over(_in_order()))
+    rows = rows.withColumn("_next", ordered_next(["customer_id"], _in_order_cols(), "plan_id"))
     moved = rows.filter((F.col("plan_id") == from_plan) & (F.col("_next") == to_plan))
     return moved.agg(F.count_distinct("customer_id").alias("customers_downgrade"))
 
