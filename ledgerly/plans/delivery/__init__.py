@@ -439,6 +439,16 @@ def exclusion_counts_job(spark, tables_dir):
     return exclusion_counts(_tables(spark, tables_dir)[0])
 
 
+def delivered_both_changes_job(spark, tables_dir):
+    """Pizzas of delivered orders with both exclusions and extras."""
+    return both_changes(*_tables(spark, tables_dir))
+
+
+def net_profit_per_trip_job(spark, tables_dir):
+    """Delivered pizza revenue less runner pay per km, the runner paid once per trip."""
+    return net_profit(*_tables(spark, tables_dir), pay_per_trip=True)
+
+
 def revenue_job(spark, tables_dir, **params):
     return revenue(*_tables(spark, tables_dir), **params)
 

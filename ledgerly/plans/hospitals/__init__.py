@@ -72,6 +72,25 @@ def deaths_by_place(clean: DataFrame, keys: tuple[str, ...] = ("hospital", "coun
     return clean.groupBy(*keys).agg(F.sum("death_count").cast("long").alias("total"))
 
 
+def deaths_by_county(clean: DataFrame) -> DataFrame:
+    """Total deaths per county, all years."""
+    return deaths_by_place(clean, ("county",))
+
+
+def hospital_death_extremes(clean: DataFrame) -> DataFrame:
+    """Hospitals (name and county) with the most and with the fewest total deaths, ties kept.
+
+    Totals are over all years; hospitals with no recorded deaths have no
+    total and take no part.  ``extreme`` says 'most' or 'fewest'.
+    """
+    totals = deaths_by_place(clean).filter(F.col("total").isNotNull())
+    lo_hi = totals.agg(F.min("total").alias("_lo"), F.max("total").alias("_hi"))
+    marked = totals.withColumn("_lo", lo_hi.select("_lo").scalar()).withColumn("_hi", lo_hi.select("_hi").scalar())
+    at_extreme = marked.filter((F.col("total") == F.col("_lo")) | (F.col("total") == F.col("_hi")))
+    return at_extreme.select("hospital", "county", "total",
+                             F.when(F.col("total") == F.col("_hi"), "most").otherwise("fewest").alias("extreme"))
+
+
 def _condition_year_totals(clean: DataFrame) -> DataFrame:
     return clean.groupBy("incident_year", "procedure_condition").agg(
         F.sum("death_count").cast("long").alias("totals"))
@@ -150,6 +169,14 @@ def deaths_by_place_job(spark, tables_dir, **params):
     return deaths_by_place(_clean(spark, tables_dir), **params)
 
 
+def deaths_by_county_job(spark, tables_dir):
+    return deaths_by_county(_clean(spark, tables_dir))
+
+
+def hospital_death_extremes_job(spark, tables_dir):
+    return hospital_death_extremes(_clean(spark, tables_dir))
+
+
 def leading_causes_job(spark, tables_dir):
     return leading_causes(_clean(spark, tables_dir))
 
