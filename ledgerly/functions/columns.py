@@ -51,14 +51,13 @@ def exact_ratio(num: str | Column, den: str | Column, scale: int = 2, factor: in
 
 
 def int_div(num: str | Column, den: str | Column) -> Column:
-    """Integer division truncating toward zero (SQL ``div``); NULL when ``den`` is 0."""
-    a, b = col(num).cast("long"), col(den).cast("long")
-    return F.when(b != 0, ((a - a % b) / b).cast("long"))
-
+    """Integer division truncating toward zero (SQL ``div``); NULL when ``den`` is 0.
 
-def safe_divide(num: str | Column, den: str | Column) -> Column:
-    """Floating-point ``num / den``; NULL (not an error) when ``den`` is 0."""
-    return F.try_divide(col(num).cast("double"), col(den).cast("double"))
+    The dividend is first made an exact multiple of the divisor, so the
+    decimal quotient is exact.
+    """
+    a, b = col(num).cast("long"), col(den).cast("long")
+    return F.when(b != 0, ((a - a % b).cast("decimal(20,0)") / b.cast("decimal(20,0)")).cast("long"))
 
 
 def safe_corr(x: str | Column, y: str | Column) -> Column:

@@ -336,3 +336,16 @@ def test_row_after_trial_orders_null_plans_last(spark):
     got = {r.next_plan: (r.conversions, r.conversion_rate) for r in sb.trial_conversions(subs).collect()}
     assert got == {None: (2, Decimal("50.00")), 4: (1, Decimal("25.00"))}
     assert sb.trial_churn_rate(subs).first().churn_rate_from_free == Decimal("25.0")
+
+
+def test_survey_profiling(spark):
+    cols = schema_of("data_survey").fieldNames()
+    # invented survey answers for the test
+    answers = [tuple({**dict.fromkeys(cols), "unique_id": str(i), "programming_language": lang,
+                      "educational_attainment": edu}.values())
+               for i, (lang, edu) in enumerate([("Other:MySQL", "PhD"), ("other: r", "PhD"), ("Python", None),
+                                                 ("Other:MySQL", "Masters")])]
+    raw = frame(spark, "data_survey", answers)
+    assert sv.distinct_answers(raw).first().n == 2
+    assert rows(sv.other_answers(raw)) == [("Other:MySQL", 2), ("other: r", 1)]
+    assert "educational_attainment" not in sv.working_copy(raw).columns
