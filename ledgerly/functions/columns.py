@@ -28,26 +28,65 @@ def _integral_units(c: Column, input_scale: int) -> Column:
     return scaled.cast("decimal(38,0)")
 
 
+def _exact_ratio_decimal(num: Column, den: Column, scale: int, factor: int, input_scale: int,
+                         precision: int) -> Column:
+    a = _integral_units(num, input_scale)
+    b = _integral_units(den, input_scale)
+    abs_b = F.abs(b)
+    twice_b = abs_b * F.lit(Decimal(2))
+    numer = F.abs(a) * F.lit(Decimal(2 * factor * 10 ** scale)) + abs_b
+    # decimal division may round its last place up; correct the floor exactly
+    approx = F.floor(F.try_divide(numer, twice_b)).cast("decimal(38,0)")
+    units = F.when(approx * twice_b > numer, approx - F.lit(Decimal(1))).otherwise(approx)
+    signed = F.when((a < 0) != (b < 0), -units).otherwise(units)
+    return (signed / F.lit(Decimal(10) ** scale)).cast(f"decimal({precision},{scale})")
+
+
+def _exact_ratio_long(a: Column, b: Column, scale: int, factor: int, precision: int) -> tuple[Column, Column]:
+    """The same quotient on 64-bit integers, and a flag that says it is proven right.
+
+    A floating-point quotient gives a candidate; exact integer products then
+    confirm that it is the floor, so the flag never accepts a wrong value.
+    Every step that could overflow gives NULL instead, which leaves the flag
+    unset and the value to the decimal path.
+    """
+    zero = F.lit(0).cast("long")
+    abs_a = F.when(a < 0, F.try_subtract(zero, a)).otherwise(a)
+    abs_b = F.when(b < 0, F.try_subtract(zero, b)).otherwise(b)
+    numer = F.try_add(F.try_multiply(abs_a, F.lit(2 * factor * 10 ** scale).cast("long")), abs_b)
+    twice_b = F.try_multiply(abs_b, F.lit(2).cast("long"))
+    q = F.floor(F.try_divide(numer.cast("double"), twice_b.cast("double"))).cast("long")
+    proven = ((q >= 0) & (q < F.lit(10 ** 18)) & (F.try_multiply(q, twice_b) <= numer)
+              & (F.try_multiply(q + 1, twice_b) > numer))
+    signed = F.when((a < 0) != (b < 0), -q).otherwise(q)
+    step = F.lit(Decimal(1).scaleb(-scale)) if scale else F.lit(Decimal(1))
+    return (signed.cast("decimal(18,0)") * step).cast(f"decimal({precision},{scale})"), proven
+
+
 def exact_ratio(num: str | Column, den: str | Column, scale: int = 2, factor: int = 1,
                 input_scale: int = 0, precision: int = 20) -> Column:
-    """``factor * num / den`` rounded half away from zero to ``scale`` places, exactly.
+    """``factor * num / den`` rounded half away from zero to ``scale`` places.
 
     The quotient is computed on integers, so no binary floating point and no
     intermediate decimal rounding can move a value across a rounding boundary.
     ``input_scale`` is the number of decimal places the inputs carry (4 for
-    prices).  NULL when either input is NULL or ``den`` is 0.
+    prices; 0 for counts and integer sums).
+
+    Integer inputs take a 64-bit path whose result is verified exactly
+    (``|num * factor * 10**scale|`` below 2**61); beyond it a decimal quotient
+    with 14 fractional digits is rounded, which is exact for ``|den|`` below
+    10**12.  Inputs with decimals use exact decimal arithmetic throughout.
+    The integer path is kept small so it compiles to fast code per row.  NULL
+    when either input is NULL or ``den`` is 0.
     """
-    a = _integral_units(col(num), input_scale)
-    b = _integral_units(col(den), input_scale)
-    abs_b = F.abs(b)
-    twice_b = abs_b * F.lit(Decimal(2))
-    numer = F.abs(a) * F.lit(Decimal(2 * factor * 10 ** scale)) + abs_b
-    # decimal division may round its last place up; correct the floor exactly
-    approx = F.floor(numer / twice_b).cast("decimal(38,0)")
-    units = F.when(approx * twice_b > numer, approx - F.lit(Decimal(1))).otherwise(approx)
-    signed = F.when((a < 0) != (b < 0), -units).otherwise(units)
-    value = (signed / F.lit(Decimal(10) ** scale)).cast(f"decimal({precision},{scale})")
-    return F.when(b != 0, value)
+    num, den = col(num), col(den)
+    if input_scale:
+        exact = _exact_ratio_decimal(num, den, scale, factor, input_scale, precision)
+        return F.when(_integral_units(den, input_scale) != 0, exact)
+    a, b = num.cast("long"), den.cast("long")
+    fast, proven = _exact_ratio_long(a, b, scale, factor, precision)
+    wide = F.round(F.try_divide(a.cast("decimal(20,0)") * F.lit(Decimal(factor)), b.cast("decimal(20,0)")), scale)
+    return F.when(b != 0, F.when(proven, fast).otherwise(wide.cast(f"decimal({precision},{scale})")))
 
 
 def int_div(num: str | Column, den: str | Column) -> Column:
@@ -57,7 +96,8 @@ def int_div(num: str | Column, den: str | Column) -> Column:
     decimal quotient is exact.
     """
     a, b = col(num).cast("long"), col(den).cast("long")
-    return F.when(b != 0, ((a - a % b).cast("decimal(20,0)") / b.cast("decimal(20,0)")).cast("long"))
+    safe_b = F.when(b != 0, b)
+    return F.try_divide((a - F.try_mod(a, safe_b)).cast("decimal(20,0)"), safe_b.cast("decimal(20,0)")).cast("long")
 
 
 def safe_corr(x: str | Column, y: str | Column) -> Column:

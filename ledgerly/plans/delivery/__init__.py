@@ -177,8 +177,9 @@ def duration_range(trips: DataFrame) -> DataFrame:
 
 
 def _speed(distance: Column, duration: Column) -> Column:
-    """km/h to 2 decimals, rounded exactly from the km text's decimal value."""
-    return exact_ratio(distance, duration, 2, factor=60, input_scale=4).cast("double")
+    """km/h to 2 decimals, rounded exactly from the km value to four decimal places."""
+    ten_thousandths = F.round(distance * F.lit(10_000)).cast("long")
+    return exact_ratio(ten_thousandths, duration.cast("long") * F.lit(10_000), 2, factor=60).cast("double")
 
 
 def delivery_speed(lines: DataFrame, trips: DataFrame) -> DataFrame:

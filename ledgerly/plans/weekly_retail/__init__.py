@@ -125,7 +125,7 @@ def transaction_value(clean: DataFrame) -> DataFrame:
         on = F.col("platform") == platform
         s = F.sum(F.when(on, F.col("sales"))).cast("decimal(20,0)")
         t = F.sum(F.when(on, F.col("transactions"))).cast("decimal(20,0)")
-        return F.ceil(F.when(t != 0, s / t)).cast("long")
+        return F.ceil(F.try_divide(s, F.when(t != 0, t))).cast("long")
     return rows.groupBy("calendar_year").agg(atv("Retail").alias("atv_retail"),
                                              atv("Shopify").alias("atv_shopify"))
 
@@ -143,8 +143,7 @@ def before_after_change(clean: DataFrame, year: int = 2020, before: tuple[int, i
     sums = _before_after_sums(clean.filter(F.col("calendar_year") == year), before, after, [])
     diff = F.col("after_change") - F.col("before_change")
     return sums.select("before_change", "after_change", diff.alias("diff"),
-                       F.when(F.col("before_change") != 0,
-                              F.lit(100.0) * diff.cast("double") / F.col("before_change").cast("double"))
+                       F.try_divide(F.lit(100.0) * diff.cast("double"), F.col("before_change").cast("double"))
                        .alias("pct"))
 
 

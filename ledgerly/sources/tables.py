@@ -42,6 +42,14 @@ def read_csv_table(spark: SparkSession, path: str, name: str, *, sep: str = ",",
             .csv(path))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it names (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 class Tables:
     """Lazy access to the tables of one folder, each ``<folder>/<name>.parquet``.
 

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerly.functions.columns import is_empty_list, nullify, number_before_unit
 from ledgerly.sources.schemas import schema_of
 from ledgerly.sources.sinks import run_folder
+from ledgerly.sources.tables import is_directory
 
 
 def _source(spark: SparkSession, source_dir: str, table: str, file_glob: str | None,
@@ -96,8 +97,18 @@ def delivered_trips_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _run_to_end(spark: SparkSession, tables_dir: str, job: str, table: str, starter, reader) -> DataFrame:
+    """Stream one table of ``tables_dir`` to its end into a new run folder and return the result table.
+
+    A table stored as a folder of Parquet files is streamed from that folder;
+    a table stored as one file is streamed from ``tables_dir`` with a file
+    name filter.
+    """
     run = run_folder(spark, job)
-    query = starter(spark, tables_dir, f"{run}/table", f"{run}/checkpoint", file_glob=f"{table}.parquet")
+    path = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    if is_directory(spark, path):
+        query = starter(spark, path, f"{run}/table", f"{run}/checkpoint")
+    else:
+        query = starter(spark, tables_dir, f"{run}/table", f"{run}/checkpoint", file_glob=f"{table}.parquet")
     query.awaitTermination()
     return reader(spark, f"{run}/table")
 

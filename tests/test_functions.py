@@ -81,3 +81,12 @@ def test_id_lists_accept_odd_separators(spark):
 def test_safe_corr_is_null_for_constant_input(spark):
     df = spark.createDataFrame([(1, 10.0), (1, 20.0), (1, 30.0)], "x int, y double")
     assert df.agg(C.safe_corr("x", "y")).first()[0] is None
+
+
+def test_exact_ratio_for_large_integers_takes_the_decimal_path(spark):
+    big = [(10**17 + 7, 3), (-(10**17) - 1, 7), (2**62, 2**61 + 3), (999999999999999999, 1000000000000000000)]
+    df = spark.createDataFrame(big, "a long, b long")
+    got = [r[0] for r in df.select(C.exact_ratio("a", "b", 2, factor=100, precision=38)).collect()]
+    for (a, b), value in zip(big, got):
+        q = Decimal(100 * a) / Decimal(b)
+        assert value == abs(q).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP).copy_sign(q)
