@@ -60,7 +60,7 @@ def _exact_ratio_long(a: Column, b: Column, scale: int, factor: int, precision:
               & (F.try_multiply(q + 1, twice_b) > numer))
     signed = F.when((a < 0) != (b < 0), -q).otherwise(q)
     step = F.lit(Decimal(1).scaleb(-scale)) if scale else F.lit(Decimal(1))
-    return (signed.cast("decimal(18,0)") * step).cast(f"decimal({precision},{scale})"), proven
+    return (signed.try_cast("decimal(18,0)") * step).cast(f"decimal({precision},{scale})"), proven
 
 
 def exact_ratio(num: str | Column, den: str | Column, scale: int = 2, factor: int = 1,

@@ -42,8 +42,8 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 def _pickup(c: Column) -> Column:
     text = nullify(c, ["null"])
-    parsed = F.to_timestamp_ntz(text, F.lit(PICKUP_FORMAT))
     well_formed = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    parsed = F.to_timestamp_ntz(F.when(well_formed, text), F.lit(PICKUP_FORMAT))
     return (F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
             .when(well_formed & parsed.isNotNull(), parsed)
             .otherwise(F.raise_error(F.concat(F.lit("unparseable pickup_time: '"), text, F.lit("'")))
