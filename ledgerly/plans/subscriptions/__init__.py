@@ -7,9 +7,9 @@ the customer's next row.  Plans: 0 trial, 1 basic monthly, 2 pro monthly,
 Per-customer facts (first trial date, first annual date, state at a date, the
 row right after the first trial) are minima or maxima of a sort key, so they
 are partial aggregates and a customer with many rows never lands whole in one
-task.  Only ``downgrades``, which looks at every consecutive pair of rows,
-uses ``lead`` over a window partitioned by customer; its size is bounded by
-the number of plan changes of that customer.
+task.  ``downgrades`` looks at every consecutive pair of rows with
+``next_value``, which orders rows within a day and days through a per-customer
+table of days, so no window holds all rows of a customer.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerly.functions.columns import exact_ratio
 from ledgerly.operators.ranking import rank_from_counts
-from ledgerly.operators.sequences import ordered_next, state_at
+from ledgerly.operators.sequences import next_value, state_at
 from ledgerly.sources.tables import Tables
 
 # Plan names by plan_id.
@@ -41,10 +41,6 @@ def _events(subs: DataFrame) -> DataFrame:
     return subs.select("customer_id", "plan_id", "start_date").distinct()
 
 
-def _in_order_cols() -> list[Column]:
-    return [F.col("start_date").asc(), F.col("plan_id").asc_nulls_last()]
-
-
 def _all_customers(subs: DataFrame) -> Column:
     """Distinct customers of the whole log, as a scalar subquery."""
     return subs.agg(F.count_distinct("customer_id")).scalar()
@@ -177,7 +173,7 @@ def downgrades(subs: DataFrame, from_plan: int = PRO, to_plan: int = BASIC, year
     """Distinct customers with a ``from_plan`` row directly followed by ``to_plan`` within ``year``."""
     rows = _events(subs).filter(F.col("start_date").between(
         F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))))
-    rows = rows.withColumn("_next", ordered_next(["customer_id"], _in_order_cols(), "plan_id"))
+    rows = next_value(rows, ["customer_id"], "start_date", [F.col("plan_id").asc_nulls_last()], "plan_id", "_next")
     moved = rows.filter((F.col("plan_id") == from_plan) & (F.col("_next") == to_plan))
     return moved.agg(F.count_distinct("customer_id").alias("customers_downgrade"))
 

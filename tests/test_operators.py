@@ -66,3 +66,17 @@ def test_rank_where_and_table_changes(spark):
         raise AssertionError("a label outside the domain must fail")
     except Exception as exc:
         assert "label outside" in str(exc)
+
+
+def test_next_value_equals_lead(spark):
+    import datetime as dt
+    from ledgerly.operators.sequences import next_value
+    rng = random.Random(3)
+    day = dt.date(2020, 1, 1)
+    data = [(rng.choice(["a", "b", "hot", "hot", "hot"]), day + dt.timedelta(rng.randint(0, 20)),
+             rng.choice([None, 0, 1, 2, 3, 4])) for _ in range(300)]
+    df = spark.createDataFrame(data, "k string, d date, p int").distinct()
+    got = next_value(df, ["k"], "d", [F.col("p").asc_nulls_last()], "p", "nxt")
+    w = Window.partitionBy("k").orderBy("d", F.col("p").asc_nulls_last())
+    want = df.withColumn("nxt", F.lead("p").over(w))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
