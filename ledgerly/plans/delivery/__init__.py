@@ -57,7 +57,8 @@ def clean_trips(trips: DataFrame) -> DataFrame:
     distance is the number before an optional 'km'; duration the leading
     digits ('105 mins' is 105); cancellation '' and 'null' become NULL.
     """
-    return trips.distinct().select(
+    # shuffled by order id, so the de-duplication and every later join on order_id share one exchange
+    return trips.repartition("order_id").distinct().select(
         "order_id", "runner_id",
         _pickup(F.col("pickup_time")).alias("pickup_time"),
         number_before_unit(nullify("distance", ["null"]), "km", "distance").alias("distance"),
