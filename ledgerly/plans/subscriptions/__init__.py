@@ -162,9 +162,8 @@ def days_to_annual(subs: DataFrame) -> DataFrame:
 
 def days_to_annual_bins(subs: DataFrame, width: int = 30, bins: int = 12) -> DataFrame:
     """Customers and mean days to the annual plan in ``width``-day bins (0 below, bins+1 beyond)."""
-    days = F.col("days")
-    b = (F.when(days < 0, 0).when(days >= width * bins, bins + 1)
-         .otherwise(F.floor(days / width) + 1)).cast("int")
+    # half-open bins over [0, width * bins): 0 below, bins + 1 from the top edge up
+    b = F.width_bucket(F.col("days"), F.lit(0), F.lit(width * bins), F.lit(bins)).cast("int")
     return _days_to_annual(subs).groupBy(b.alias("bin")).agg(
         F.count(F.lit(1)).alias("customers"), F.avg("days").alias("avg_days"))
 
