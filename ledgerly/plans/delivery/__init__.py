@@ -373,97 +373,97 @@ def clean_runner_orders_job(spark: SparkSession, tables_dir: str, out_path: str
     return store_and_reload(clean_trips(Tables(spark, tables_dir).runner_orders), path)
 
 
-def order_counts_job(spark, tables_dir):
+def order_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_counts(_tables(spark, tables_dir)[0])
 
 
-def delivered_orders_by_runner_job(spark, tables_dir):
+def delivered_orders_by_runner_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivered_orders_by_runner(_tables(spark, tables_dir)[1])
 
 
-def pizzas_by_type_job(spark, tables_dir):
+def pizzas_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pizzas_by_type(_tables(spark, tables_dir)[0])
 
 
-def pizzas_by_customer_job(spark, tables_dir):
+def pizzas_by_customer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pizzas_by_customer(_tables(spark, tables_dir)[0])
 
 
-def largest_orders_job(spark, tables_dir):
+def largest_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return largest_orders(*_tables(spark, tables_dir))
 
 
-def change_counts_job(spark, tables_dir):
+def change_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_counts(*_tables(spark, tables_dir))
 
 
-def both_changes_job(spark, tables_dir):
+def both_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both_changes(_tables(spark, tables_dir)[0])
 
 
-def hourly_volume_job(spark, tables_dir):
+def hourly_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_volume(_tables(spark, tables_dir)[0])
 
 
-def weekday_volume_job(spark, tables_dir):
+def weekday_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekday_volume(_tables(spark, tables_dir)[0])
 
 
-def pickup_delay_by_runner_job(spark, tables_dir):
+def pickup_delay_by_runner_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pickup_delay_by_runner(*_tables(spark, tables_dir))
 
 
-def size_prep_correlation_job(spark, tables_dir):
+def size_prep_correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return size_prep_correlation(*_tables(spark, tables_dir))
 
 
-def customer_distance_job(spark, tables_dir):
+def customer_distance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_distance(*_tables(spark, tables_dir))
 
 
-def duration_range_job(spark, tables_dir):
+def duration_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duration_range(_tables(spark, tables_dir)[1])
 
 
-def delivery_speed_job(spark, tables_dir):
+def delivery_speed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery_speed(*_tables(spark, tables_dir))
 
 
-def runner_success_rate_job(spark, tables_dir):
+def runner_success_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runner_success_rate(_tables(spark, tables_dir)[1])
 
 
-def extra_counts_job(spark, tables_dir):
+def extra_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extra_counts(_tables(spark, tables_dir)[0])
 
 
-def exclusion_counts_job(spark, tables_dir):
+def exclusion_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exclusion_counts(_tables(spark, tables_dir)[0])
 
 
-def delivered_both_changes_job(spark, tables_dir):
+def delivered_both_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pizzas of delivered orders with both exclusions and extras."""
     return both_changes(*_tables(spark, tables_dir))
 
 
-def net_profit_per_trip_job(spark, tables_dir):
+def net_profit_per_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered pizza revenue less runner pay per km, the runner paid once per trip."""
     return net_profit(*_tables(spark, tables_dir), pay_per_trip=True)
 
 
-def revenue_job(spark, tables_dir, **params):
+def revenue_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return revenue(*_tables(spark, tables_dir), **params)
 
 
-def revenue_with_extras_job(spark, tables_dir, **params):
+def revenue_with_extras_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return revenue_with_extras(_tables(spark, tables_dir)[0], **params)
 
 
-def net_profit_job(spark, tables_dir, **params):
+def net_profit_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return net_profit(*_tables(spark, tables_dir), **params)
 
 
-def line_labels_job(spark, tables_dir):
+def line_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerly.plans.delivery.menu import pizza_names, pizza_toppings
     return line_labels(_tables(spark, tables_dir)[0], pizza_names(spark), pizza_toppings(spark))
 

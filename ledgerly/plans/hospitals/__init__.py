@@ -149,45 +149,45 @@ def clean_hospital_outcomes_job(spark: SparkSession, tables_dir: str, out_path:
     return store_and_reload(_clean(spark, tables_dir), path, partition_by=["incident_year"])
 
 
-def hospital_counts_job(spark, tables_dir):
+def hospital_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hospital_counts(_clean(spark, tables_dir))
 
 
-def yearly_death_stats_job(spark, tables_dir):
+def yearly_death_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly_death_stats(_clean(spark, tables_dir))
 
 
-def deaths_by_year_job(spark, tables_dir):
+def deaths_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deaths_by_year(_clean(spark, tables_dir))
 
 
-def condition_mortality_job(spark, tables_dir):
+def condition_mortality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return condition_mortality(_clean(spark, tables_dir))
 
 
-def deaths_by_place_job(spark, tables_dir, **params):
+def deaths_by_place_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return deaths_by_place(_clean(spark, tables_dir), **params)
 
 
-def deaths_by_county_job(spark, tables_dir):
+def deaths_by_county_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deaths_by_county(_clean(spark, tables_dir))
 
 
-def hospital_death_extremes_job(spark, tables_dir):
+def hospital_death_extremes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hospital_death_extremes(_clean(spark, tables_dir))
 
 
-def leading_causes_job(spark, tables_dir):
+def leading_causes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return leading_causes(_clean(spark, tables_dir))
 
 
-def yearly_condition_change_job(spark, tables_dir):
+def yearly_condition_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly_condition_change(_clean(spark, tables_dir))
 
 
-def condition_survival_job(spark, tables_dir):
+def condition_survival_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return condition_survival(_clean(spark, tables_dir))
 
 
-def hospital_drill_down_job(spark, tables_dir, **params):
+def hospital_drill_down_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return hospital_drill_down(_clean(spark, tables_dir), **params)
