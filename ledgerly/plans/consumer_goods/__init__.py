@@ -94,11 +94,12 @@ def monthly_gross_sales(sales: DataFrame, customers: DataFrame, prices: DataFram
                         customer: str = "Brightlane Direct") -> DataFrame:
     """Gross sales (quantity x price of the sale's fiscal year) per calendar month for one chain."""
     codes = customers.filter(F.col("customer") == customer).select("customer_code")
-    priced = (sales.join(codes, "customer_code", "left_semi")
-              .join(_unique_prices(prices), ["product_code", "fiscal_year"], "inner"))
+    # quantities are summed per month and product first, so prices meet one row per (month, product)
+    quantities = (sales.join(codes, "customer_code", "left_semi")
+                  .groupBy("date", "product_code", "fiscal_year").agg(F.sum("sold_quantity").alias("q")))
+    priced = quantities.join(_unique_prices(prices), ["product_code", "fiscal_year"], "inner")
     return (priced.groupBy(F.month("date").alias("month"), F.year("date").alias("year"))
-            .agg(F.sum(F.col("sold_quantity") * F.col("gross_price")).cast("decimal(38,4)")
-                 .alias("gross_sales_amount")))
+            .agg(F.sum(F.col("q") * F.col("gross_price")).cast("decimal(38,4)").alias("gross_sales_amount")))
 
 
 def peak_fiscal_quarter(sales: DataFrame, year: int = 2020, start_month: int = 9) -> DataFrame:
@@ -126,12 +127,14 @@ def peak_row_quartile(sales: DataFrame, year: int = 2020, buckets: int = 4) -> D
 
 def channel_share(sales: DataFrame, customers: DataFrame, prices: DataFrame, year: int = 2021) -> DataFrame:
     """Gross sales in millions per channel in a fiscal year, with each channel's share of the total."""
-    priced = (sales.filter(F.col("fiscal_year") == year)
-              .join(customers.select("customer_code", "channel"), "customer_code", "inner")
+    # quantities are summed per customer and product first; the joins and the decimal products then
+    # see one row per pair, bounded by the dimensions rather than by the sales rows
+    quantities = (sales.filter(F.col("fiscal_year") == year)
+                  .groupBy("customer_code", "product_code", "fiscal_year").agg(F.sum("sold_quantity").alias("q")))
+    priced = (quantities.join(customers.select("customer_code", "channel"), "customer_code", "inner")
               .join(_unique_prices(prices).filter(F.col("fiscal_year") == year),
                     ["product_code", "fiscal_year"], "inner"))
-    per_channel = priced.groupBy("channel").agg(
-        F.sum(F.col("sold_quantity") * F.col("gross_price")).alias("amount"))
+    per_channel = priced.groupBy("channel").agg(F.sum(F.col("q") * F.col("gross_price")).alias("amount"))
     per_channel = per_channel.withColumn("_grand", F.sum("amount").over(Window.partitionBy(F.lit(0))))
     return per_channel.select(
         "channel",
