@@ -93,13 +93,14 @@ def dashboard_metrics(weekly_clean: DataFrame, lines: DataFrame, sales: DataFram
     share = category_share(pizzas, ["month"], "pizza_id")
     share_rows = share.select(F.lit("pizza_share_pct"), "month", F.col("pizza_id").cast("string"),
                               F.col("pct").cast("double"))
-    priced = sales.join(prices.dropDuplicates(["product_code", "fiscal_year"]), ["product_code", "fiscal_year"])
-    income = priced.select("date", (F.col("sold_quantity") * F.col("gross_price")).alias("amount"))
-    costed = (sales.join(costs.withColumnRenamed("cost_year", "fiscal_year")
-                         .dropDuplicates(["product_code", "fiscal_year"]), ["product_code", "fiscal_year"])
+    # quantities per month and product first; prices and costs then meet one row per (month, product)
+    quantities = sales.groupBy("date", "product_code", "fiscal_year").agg(F.sum("sold_quantity").alias("q"))
+    priced = quantities.join(prices.dropDuplicates(["product_code", "fiscal_year"]), ["product_code", "fiscal_year"])
+    income = priced.select("date", (F.col("q") * F.col("gross_price")).alias("amount"))
+    costed = (quantities.join(costs.withColumnRenamed("cost_year", "fiscal_year")
+                              .dropDuplicates(["product_code", "fiscal_year"]), ["product_code", "fiscal_year"])
               .join(products.select("product_code", "category"), "product_code", "left"))
-    spend = costed.select("date", "category",
-                          (F.col("sold_quantity") * F.col("manufacturing_cost")).alias("amount"))
+    spend = costed.select("date", "category", (F.col("q") * F.col("manufacturing_cost")).alias("amount"))
     flow = cash_flow(income, spend, "date", "amount", "category")
     flow_rows = [flow.select(F.lit(name), "month", F.lit(None).cast("string"), F.col(col).cast("double"))
                  for name, col in (("gross_income", "income"), ("cost_of_goods", "spend"), ("net_margin", "net"))]
