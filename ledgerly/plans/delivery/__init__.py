@@ -243,16 +243,24 @@ def line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Data
                            F.when(F.col("pizza_name").isNotNull(), label).alias("pizza_type"))
 
 
-def add_menu_item(names: DataFrame, recipes: DataFrame, pizza_id: int, pizza_name: str,
+def add_menu_item(names: DataFrame, recipes: DataFrame, pizza_id: int | None, pizza_name: str,
                   topping_ids: list[int]) -> tuple[DataFrame, DataFrame]:
     """Append a pizza type and its recipe; the new list is written '1, 2, 3' like the others.
 
     Existing recipe lists are rewritten to the same ', ' separator, so every
-    list in the returned recipes has one format.
+    list in the returned recipes has one format.  With ``pizza_id=None`` the
+    new type takes the next free id (one above the largest in ``names``),
+    computed by Spark as a one-row aggregate.
     """
     spark = names.sparkSession
-    new_name = spark.createDataFrame([(pizza_id, pizza_name)], names.schema)
-    new_recipe = spark.createDataFrame([(pizza_id, ", ".join(str(t) for t in topping_ids))], recipes.schema)
+    packed = ", ".join(str(t) for t in topping_ids)
+    if pizza_id is None:
+        new_id = names.agg((F.coalesce(F.max("pizza_id"), F.lit(0)) + 1).cast("int").alias("pizza_id"))
+        new_name = new_id.select("pizza_id", F.lit(pizza_name).alias("pizza_name"))
+        new_recipe = new_id.select("pizza_id", F.lit(packed).alias("toppings"))
+    else:
+        new_name = spark.createDataFrame([(pizza_id, pizza_name)], names.schema)
+        new_recipe = spark.createDataFrame([(pizza_id, packed)], recipes.schema)
     all_recipes = recipes.unionByName(new_recipe).withColumn(
         "toppings", F.array_join(F.transform(id_list("toppings"), lambda i: i.cast("string")), ", "))
     return names.unionByName(new_name), all_recipes

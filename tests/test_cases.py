@@ -226,6 +226,9 @@ def test_labels_and_recipes_from_lookups(spark):
     names, recipes = dl.add_menu_item(pizza_names(spark), pizza_recipes(spark), 3, "Supreme", list(range(1, 13)))
     assert names.count() == 3
     assert dict(rows(recipes))[3] == ", ".join(str(i) for i in range(1, 13))
+    names, recipes = dl.add_menu_item(pizza_names(spark), pizza_recipes(spark), None, "Supreme", [1, 2])
+    assert dict(rows(names))[3] == "Supreme"
+    assert dict(rows(recipes)) == {1: "1, 2, 3, 4, 5, 6, 8, 10", 2: "4, 6, 7, 9, 11, 12", 3: "1, 2"}
 
 
 # --- hospitals and survey ---------------------------------------------------
