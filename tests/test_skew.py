@@ -65,3 +65,15 @@ def test_first_purchases_after_joining_with_a_hot_customer(spark, skewed):
     want = (joined.withColumn("r", F.rank().over(w)).filter("r = 1")
             .select(F.col("customer_id").alias("id"), F.col("product_name").alias("name")))
     assert _bag(got) == _bag(want)
+
+
+def test_trips_with_a_hot_order_id(spark, skewed):
+    from ledgerly.plans import delivery as dl
+    rows = [(i, 1 + i % 4, "2021-01-01 18:10:00", f"{i % 20}km", f"{10 + i % 30} mins", "") for i in range(1, 400)]
+    rows += [(7, 4, "2021-01-01 18:10:00", "7km", "17 mins", "")] * 2000
+    trips = spark.createDataFrame(rows, schema_of("runner_orders"))
+    got = dl.clean_trips(trips)
+    assert got.count() == 399
+    assert got.filter("order_id = 7").select("runner_id", "distance", "duration").collect() == [(4, 7.0, 17)]
+    want = trips.distinct().count()
+    assert want == 399
