@@ -342,14 +342,20 @@ def delivery_report(lines: DataFrame, trips: DataFrame, ratings: DataFrame | Non
     """One row per completed delivery (trip with a duration), whatever its pizza count.
 
     Lines are aggregated to the order first and the ratings are one row per
-    order, so nothing multiplies.
+    order, so nothing multiplies.  Without ``ratings`` every delivered order
+    (NULL cancellation) carries the default label, as ``runner_ratings``
+    stores it; that is read off the trip row itself, with no second pass over
+    the trips and lines.
     """
     typed = clean_trips(trips).filter(F.col("duration").isNotNull())
-    rates = ratings if ratings is not None else runner_ratings(lines, trips)
-    report = (typed.join(_per_order(lines), "order_id", "left")
-              .join(rates.select("order_id", "rating"), "order_id", "left"))
+    report = typed.join(_per_order(lines), "order_id", "left")
+    if ratings is not None:
+        report = report.join(ratings.select("order_id", "rating"), "order_id", "left")
+        rating = F.col("rating")
+    else:
+        rating = F.when(F.col("cancellation").isNull(), F.lit(DEFAULT_RATING))
     return report.select(
-        "order_id", "customer_id", "runner_id", "rating", "order_time", "pickup_time",
+        "order_id", "customer_id", "runner_id", rating.alias("rating"), "order_time", "pickup_time",
         minutes_between("order_time", "pickup_time").alias("time_to_pickup"), "duration",
         _speed(F.col("distance"), F.col("duration")).alias("avg_speed"),
         F.coalesce("pizzas", F.lit(0)).alias("total_pizza"))
