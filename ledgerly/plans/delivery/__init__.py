@@ -51,16 +51,15 @@ def _pickup(c: Column) -> Column:
 
 
 def clean_trips(trips: DataFrame) -> DataFrame:
-    """Typed trips, one per order id (its rows are copies): pickup timestamp, km, minutes, cancellation.
+    """Typed trips, one per distinct raw row: pickup timestamp, km, minutes, cancellation.
 
     'null' and NULL give NULL in pickup_time, distance and duration;
     distance is the number before an optional 'km'; duration the leading
     digits ('105 mins' is 105); cancellation '' and 'null' become NULL.
     """
-    # rows equal in order_id are copies, so one row per order id is the distinct set; the partial
-    # aggregate collapses copies before the shuffle (a hot order id stays one row per task), and the
-    # exchange on order_id is shared with every later join on order_id
-    return trips.dropDuplicates(["order_id"]).select(
+    # a hash aggregate on the whole row: its partial step collapses copies before the shuffle, so an
+    # order id repeated in a third of the rows leaves each task as one row
+    return trips.distinct().select(
         "order_id", "runner_id",
         _pickup(F.col("pickup_time")).alias("pickup_time"),
         number_before_unit(nullify("distance", ["null"]), "km", "distance").alias("distance"),
