@@ -178,19 +178,28 @@ def duration_range(trips: DataFrame) -> DataFrame:
     return done.agg((F.max("duration") - F.min("duration")).cast("int").alias("diff"))
 
 
-def _speed(distance: Column, duration: Column) -> Column:
-    """km/h to 2 decimals, rounded exactly from the km value to four decimal places."""
-    ten_thousandths = F.round(distance * F.lit(10_000)).cast("long")
-    return exact_ratio(ten_thousandths, duration.cast("long") * F.lit(10_000), 2, factor=60).cast("double")
+def _with_speed(df: DataFrame, out: str = "avg_speed") -> DataFrame:
+    """Add ``out``: km/h to 2 decimals from ``distance`` and ``duration``, rounded exactly from km to 4 places.
+
+    The scaled inputs are projected as columns first: ``exact_ratio`` refers
+    to each input many times, and Spark keeps a projection whose non-trivial
+    expressions are referenced more than once apart, so every row computes
+    them once and the ratio stays small enough for whole-stage code
+    generation.  Built inline, the repeated input expressions made the
+    generated code too large and cost about 4 us per row.
+    """
+    scaled = df.withColumns({"_km4": F.round(F.col("distance") * F.lit(10_000)).cast("long"),
+                             "_min4": F.col("duration").cast("long") * F.lit(10_000)})
+    return scaled.withColumn(out, exact_ratio("_km4", "_min4", 2, factor=60).cast("double")).drop("_km4", "_min4")
 
 
 def delivery_speed(lines: DataFrame, trips: DataFrame) -> DataFrame:
     """Every trip with a duration: its pizza count and average speed."""
     done = clean_trips(trips).filter(F.col("duration").isNotNull())
     counts = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("pizza_count"))
-    return done.join(counts, "order_id", "left").select(
-        "order_id", F.coalesce("pizza_count", F.lit(0)).alias("pizza_count"), "runner_id", "distance",
-        _speed(F.col("distance"), F.col("duration")).alias("avg_speed"))
+    joined = done.join(counts, "order_id", "left")
+    return _with_speed(joined).select(
+        "order_id", F.coalesce("pizza_count", F.lit(0)).alias("pizza_count"), "runner_id", "distance", "avg_speed")
 
 
 def runner_success_rate(trips: DataFrame, rounded: bool = False) -> DataFrame:
@@ -353,10 +362,9 @@ def delivery_report(lines: DataFrame, trips: DataFrame, ratings: DataFrame | Non
         rating = F.col("rating")
     else:
         rating = F.when(F.col("cancellation").isNull(), F.lit(DEFAULT_RATING))
-    return report.select(
-        "order_id", "customer_id", "runner_id", rating.alias("rating"), "order_time", "pickup_time",
-        minutes_between("order_time", "pickup_time").alias("time_to_pickup"), "duration",
-        _speed(F.col("distance"), F.col("duration")).alias("avg_speed"),
+    return _with_speed(report.withColumn("_rating", rating)).select(
+        "order_id", "customer_id", "runner_id", F.col("_rating").alias("rating"), "order_time", "pickup_time",
+        minutes_between("order_time", "pickup_time").alias("time_to_pickup"), "duration", "avg_speed",
         F.coalesce("pizzas", F.lit(0)).alias("total_pizza"))
 
 

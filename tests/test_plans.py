@@ -34,3 +34,11 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     plan = physical_plan(cg.top_products_per_division_job(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNotNull(fiscal_year), EqualTo(fiscal_year,2021)" in plan
     assert "ReadSchema: struct<product_code:string,sold_quantity:int,fiscal_year:int>" in plan
+
+
+def test_speed_inputs_are_computed_once_per_row(spark, data_root):
+    """The exact speed refers to its scaled inputs many times; they must stay a projection of their own."""
+    from ledgerly.plans import delivery as dl
+    plan = physical_plan(dl.delivery_speed_job(spark, os.path.join(data_root, "sf0.001")))
+    assert "AS _km4" in plan and "AS _min4" in plan
+    assert plan.count("round((distance") == 1
