@@ -352,3 +352,20 @@ def test_survey_profiling(spark):
     assert sv.distinct_answers(raw).first().n == 2
     assert rows(sv.other_answers(raw)) == [("Other:MySQL", 2), ("other: r", 1)]
     assert "educational_attainment" not in sv.working_copy(raw).columns
+
+
+def test_speed_rounds_exactly_half_away_from_zero(spark):
+    import random
+    from decimal import ROUND_HALF_UP
+    rng = random.Random(5)
+    cases = [("1.005", 60), ("2.675", 60), ("10", 3), ("1", 7), ("0.125", 30), ("13.3km", 40), ("25 km", 25)]
+    cases += [(f"{rng.randint(0, 40)}.{rng.randint(0, 999):03d}", rng.randint(1, 120)) for _ in range(300)]
+    trips = _trips(spark, [(i + 1, 1, "2021-01-01 19:00:00", km, f"{mins} mins", None)
+                           for i, (km, mins) in enumerate(cases)])
+    got = dict(rows(dl.delivery_speed(_lines(spark, []), trips), "order_id", "avg_speed"))
+
+    def want(km, mins):
+        value = Decimal(km.replace("km", "").strip()) * 60 / Decimal(mins)
+        return float(value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+    assert got == {i + 1: want(km, mins) for i, (km, mins) in enumerate(cases)}
+    assert got[1] == 1.01 and got[2] == 2.68
