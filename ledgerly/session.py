@@ -15,6 +15,13 @@ DEFAULT_CONF = {
 }
 
 
+# On a cluster, coalesce shuffle partitions to the advisory size rather than to the most tasks: on a
+# shared cluster many tiny tasks cost more than they gain (Spark's own advice for this setting).
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerly",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
@@ -22,7 +29,9 @@ def build_session(master: str | None = None, app_name: str = "ledgerly",
 
     On a cluster leave ``master`` unset and let the launcher decide; the
     shuffle partition count should then be sized to the data (about 128 MB
-    of shuffle data per partition), AQE coalesces it at run time.
+    of shuffle data per partition), AQE coalesces it at run time.  On a
+    non-local master the settings of ``CLUSTER_CONF`` are added where
+    neither the launcher nor ``extra_conf`` set them.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,7 +42,13 @@ def build_session(master: str | None = None, app_name: str = "ledgerly",
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not spark.sparkContext.master.startswith("local"):
+        launched = spark.sparkContext.getConf()
+        for key, value in CLUSTER_CONF.items():
+            if key not in conf and not launched.contains(key):
+                spark.conf.set(key, value)
+    return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
