@@ -34,7 +34,7 @@ def store_and_reload(df: DataFrame, path: str, *, partition_by: list[str] | None
     and a lost executor costs a re-read, not a recomputation.
     """
     write_table(df, path, partition_by=partition_by)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def export_csv(df: DataFrame, path: str, *, mode: str = "errorifexists", sep: str = ",") -> None:
