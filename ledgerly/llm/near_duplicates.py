@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerly.llm.shared import broadcast_if_small, connected_components, read_table, stored, whole_text
+from ledgerly.llm.shared import connected_components, read_table, split_full_groups, stored, whole_text
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -172,12 +172,7 @@ def fingerprint_links(values: DataFrame, max_distance: int = MAX_DISTANCE, homes
             yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(values[row].view(np.int64)), pa.array(home)], ["anchor", "fingerprint", "home"])
 
     copies = values.select("fingerprint").mapInArrow(spread, "anchor long, fingerprint long, home boolean")
-    full = stored(copies.where("home").groupBy("anchor").count().where(F.col("count") > homes_per_task)
-                  .select("anchor", F.ceil(F.col("count") / homes_per_task).cast("int").alias("slices")), "full-anchors")
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("slices")).cast("int")
-    dealt = (copies.join(broadcast_if_small(full), "anchor", "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
-             .select("anchor", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "fingerprint", (F.col("home")).alias("home"), own.alias("own"))
-             .select("anchor", "slice", "fingerprint", (F.col("home") & (F.col("own") == F.col("slice"))).alias("home")))
+    dealt = split_full_groups(copies, "anchor", "fingerprint", homes_per_task)
     return (dealt.repartition("anchor", "slice").sortWithinPartitions("anchor", "slice", F.desc("home"))
             .mapInArrow(lambda batches: links_at_anchors(batches, max_distance), "a long, b long"))
 

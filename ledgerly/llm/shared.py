@@ -56,3 +56,20 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
         small = large.join(least, "node").where("root > least").select(F.col("root").alias("node"), F.col("least").alias("root"))
         links = stored(small.unionByName(least.withColumnRenamed("least", "root")).distinct(), name)
     return links
+
+
+def split_full_groups(rows: DataFrame, key: str, item: str, per_task: int) -> DataFrame:
+    """``rows`` dealt so that all of a group can be compared, however large it is, in tasks of bounded memory.
+
+    ``rows`` has the columns ``key``, ``item`` (a 64-bit number) and ``home``.
+    Rows at home in a group of more than ``per_task`` such rows are dealt to
+    slices; every row of the group goes to each slice and is at home in one at
+    most.  Whoever compares all rows of a slice with those at home there has
+    compared each row with each one at home in the group.  Adds ``slice``.
+    """
+    full = stored(rows.where("home").groupBy(key).count().where(F.col("count") > per_task)
+                  .select(key, F.ceil(F.col("count") / per_task).cast("int").alias("slices")), "full-groups")
+    own = F.pmod(F.xxhash64(item), F.col("slices")).cast("int")
+    return (rows.join(broadcast_if_small(full), key, "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
+            .select(key, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), item, "home", own.alias("own"))
+            .select(key, "slice", item, (F.col("home") & (F.col("own") == F.col("slice"))).alias("home")))
