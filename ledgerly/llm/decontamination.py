@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerly.llm.shared import read_table, stored, whole_text
+from ledgerly.llm.shared import broadcast_if_small, read_table, stored, whole_text
 
 # Five words each.  Together they have a window free of replaced words in every passage of 12 to 25
 # words of which up to a fifth are replaced.
@@ -99,7 +99,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options: object)
     Rows without a ``doc_id`` stay.
     """
     found = stored(benchmark_overlaps(docs, benchmark, **options).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti")
+    return docs.join(broadcast_if_small(found), "doc_id", "left_anti")
 
 
 def benchmark_overlaps_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerly.llm.shared import connected_components, read_table, split_full_groups, stored, whole_text
+from ledgerly.llm.shared import broadcast_if_small, connected_components, read_table, split_full_groups, stored, whole_text
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -207,7 +207,7 @@ def one_of_each_group(docs: DataFrame, **options: int) -> DataFrame:
     """
     groups = near_duplicates(docs, **options)
     dropped = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerly.llm.shared import read_table, stored, whole_text
+from ledgerly.llm.shared import broadcast_if_small, read_table, stored, whole_text
 
 # At most this many labelled documents are used as examples, chosen by a hash of their doc_id.
 MAX_EXAMPLES = 20_000
@@ -194,7 +194,7 @@ def toxicity_scores(docs: DataFrame, index: ExampleIndex) -> DataFrame:
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents predicted to be toxic; all columns stay, and so do rows without a ``doc_id``."""
     toxic = stored(toxicity_scores(docs, fit(docs, labels)).where("predicted = 1").select("doc_id").distinct(), "toxic")
-    return docs.join(toxic, "doc_id", "left_anti")
+    return docs.join(broadcast_if_small(toxic), "doc_id", "left_anti")
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
