@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerly.llm.shared import read_table, stored, whole_text
+from ledgerly.llm.shared import broadcast_if_small, read_table, stored, whole_text
 
 # A line is rare if at most this many documents hold it.
 RARE_DOCUMENTS = 20
+# The removed lines of at most this many documents are broadcast to the texts.
+BROADCAST_DOCUMENTS = 250_000
 
 
 def common_blocks(earlier: np.ndarray, later: np.ndarray) -> list[tuple[int, int]]:
@@ -105,7 +107,7 @@ def without_repeated_lines(docs: DataFrame, rare_documents: int = RARE_DOCUMENTS
     repeat a ``doc_id`` are not compared with each other.
     """
     found = stored(repeated_lines(docs, rare_documents).select(F.col("doc_id").alias("found_id"), "lines"), "repeated-lines")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id")).join(found, F.col("own_id") == F.col("found_id"), "left")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id")).join(broadcast_if_small(found, BROADCAST_DOCUMENTS), F.col("own_id") == F.col("found_id"), "left")
     left = F.filter(F.split("row.text", "\n"), lambda line, at: ~F.array_contains("lines", at.cast("long")))
     text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(F.array_join(left, "\n"))
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
