@@ -18,7 +18,7 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 2048
+BLOCK_IDS = 1024
 SLOTS = 512
 MIX_BITS = 12
 U = np.uint64

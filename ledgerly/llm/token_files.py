@@ -23,9 +23,9 @@ from ledgerly.sources.sinks import run_folder, write_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
-SEGMENT_IDS = 4_000_000
+SEGMENT_IDS = 1_000_000
 # Words whose ids a task keeps at hand.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 FILE_SCHEMA = "part int, first long, doc_ids array<long>, n_tokens array<int>, ids binary"
 
 
