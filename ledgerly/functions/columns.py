@@ -72,10 +72,10 @@ def exact_ratio(num: str | Column, den: str | Column, scale: int = 2, factor: in
     ``input_scale`` is the number of decimal places the inputs carry (4 for
     prices; 0 for counts and integer sums).
 
-    Integer inputs take a 64-bit path whose result is verified exactly
-    (``|num * factor * 10**scale|`` below 2**61); beyond it a decimal quotient
-    with 14 fractional digits is rounded, which is exact for ``|den|`` below
-    10**12.  Inputs with decimals use exact decimal arithmetic throughout.
+    Whole inputs take a 64-bit path whose result is verified exactly
+    (``|num * factor * 10**scale|`` below 2**61).  Everything else, larger
+    numbers and inputs with fractions (up to 6 places), uses exact decimal
+    arithmetic.
     The integer path is kept small so it compiles to fast code per row.  NULL
     when either input is NULL or ``den`` is 0.
     """
@@ -85,8 +85,9 @@ def exact_ratio(num: str | Column, den: str | Column, scale: int = 2, factor: in
         return F.when(_integral_units(den, input_scale) != 0, exact)
     a, b = num.cast("long"), den.cast("long")
     fast, proven = _exact_ratio_long(a, b, scale, factor, precision)
-    wide = F.round(F.try_divide(a.cast("decimal(20,0)") * F.lit(Decimal(factor)), b.cast("decimal(20,0)")), scale)
-    return F.when(b != 0, F.when(proven, fast).otherwise(wide.cast(f"decimal({precision},{scale})")))
+    whole = (a == num) & (b == den)
+    return F.when(den != 0, F.when(whole & proven, fast).otherwise(
+        _exact_ratio_decimal(num, den, scale, factor, 6, precision)))
 
 
 def int_div(num: str | Column, den: str | Column) -> Column:

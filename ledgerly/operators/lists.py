@@ -18,17 +18,18 @@ def explode_ids(df: DataFrame, list_col: str, id_col: str, keep: list[str] | Non
 
 
 def name_lists(df: DataFrame, list_col: str, names: DataFrame, id_col: str, name_col: str,
-               out_col: str, sep: str = ", ") -> DataFrame:
+               out_col: str, sep: str = ", ", unknown: str = "") -> DataFrame:
     """For each distinct text of ``list_col``, the names of its ids joined by ``sep`` in list order.
 
     Works on the distinct list texts, so the explode and the name join see
-    one row per distinct list, however many rows carry it.  Ids without a
-    name are skipped.  Returns (``list_col``, ``out_col``); empty lists are
+    one row per distinct list, however many rows carry it.  An id without a
+    name appears as ``unknown`` and the id.  Returns (``list_col``, ``out_col``); empty lists are
     absent.
     """
     texts = df.select(list_col).filter(F.col(list_col).isNotNull()).distinct()
     items = explode_ids(texts, list_col, id_col, keep=[list_col], with_position=True)
-    named = items.join(names.select(id_col, name_col), id_col, "inner")
+    named = items.join(names.select(id_col, name_col), id_col, "left").withColumn(
+        name_col, F.coalesce(name_col, F.concat(F.lit(unknown), F.col(id_col).cast("string"))))
     return named.groupBy(list_col).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_pos", name_col))),
                                  lambda s: s[name_col]), sep).alias(out_col))

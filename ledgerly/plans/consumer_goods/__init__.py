@@ -194,6 +194,21 @@ def top_discounts(deductions: DataFrame, customers: DataFrame, year: int = 2021,
 
 # --- jobs over a folder of tables -------------------------------------------
 
+def cost_extremes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost extremes over the table of yearly terms; repeated cost rows count once."""
+    t = Tables(spark, tables_dir)
+    costs = (t.fact_yearly_terms.filter(F.col("manufacturing_cost").isNotNull())
+             .select("product_code", F.col("fiscal_year").alias("cost_year"), "manufacturing_cost").distinct())
+    return cost_extremes(costs, t.dim_product)
+
+
+def top_discounts_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    """Top discounts over the agreements in the table of yearly terms."""
+    t = Tables(spark, tables_dir)
+    return top_discounts(t.fact_yearly_terms.filter(F.col("customer_code").isNotNull()), t.dim_customer, **params)
+
+
+
 def customer_markets_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return customer_markets(Tables(spark, tables_dir).dim_customer, **params)
 

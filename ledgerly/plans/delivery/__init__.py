@@ -50,6 +50,11 @@ def _pickup(c: Column) -> Column:
                        .cast("timestamp_ntz")))
 
 
+def _done_orders(trips: DataFrame) -> DataFrame:
+    """Orders whose trip has a duration; reads two columns, and repeated trips don't matter to a semi join."""
+    return trips.filter(leading_int(nullify("duration", ["null"]), "duration").isNotNull()).select("order_id")
+
+
 def clean_trips(trips: DataFrame) -> DataFrame:
     """Typed trips, one per distinct raw row: pickup timestamp, km, minutes, cancellation.
 
@@ -179,18 +184,13 @@ def duration_range(trips: DataFrame) -> DataFrame:
 
 
 def _with_speed(df: DataFrame, out: str = "avg_speed") -> DataFrame:
-    """Add ``out``: km/h to 2 decimals from ``distance`` and ``duration``, rounded exactly from km to 4 places.
-
-    The scaled inputs are projected as columns first: ``exact_ratio`` refers
-    to each input many times, and Spark keeps a projection whose non-trivial
-    expressions are referenced more than once apart, so every row computes
-    them once and the ratio stays small enough for whole-stage code
-    generation.  Built inline, the repeated input expressions made the
-    generated code too large and cost about 4 us per row.
+    """Add ``out``: km/h from ``distance`` and ``duration``, rounded to 2 decimals.
+
+    The quotient keeps 21 decimals of a distance with up to 10, so a value next to
+    half a hundredth is still on its own side when it is rounded.
     """
-    scaled = df.withColumns({"_km4": F.round(F.col("distance") * F.lit(10_000)).cast("long"),
-                             "_min4": F.col("duration").cast("long") * F.lit(10_000)})
-    return scaled.withColumn(out, exact_ratio("_km4", "_min4", 2, factor=60).cast("double")).drop("_km4", "_min4")
+    speed = F.try_divide(F.col("distance").cast("decimal(18,10)") * F.lit(60), F.col("duration").cast("decimal(10,0)"))
+    return df.withColumn(out, F.round(speed, 2).cast("double"))
 
 
 def delivery_speed(lines: DataFrame, trips: DataFrame) -> DataFrame:
@@ -218,6 +218,49 @@ def runner_success_rate(trips: DataFrame, rounded: bool = False) -> DataFrame:
 
 # --- toppings ---------------------------------------------------------------
 
+def ingredient_usage(lines: DataFrame, trips: DataFrame, register: DataFrame) -> DataFrame:
+    """Portions of each registered topping that the delivered pizzas used.
+
+    A pizza uses its recipe without its exclusions, and one more portion of each
+    extra.  Pizzas are counted per (type, exclusions, extras) first, so lists are
+    taken apart once per combination and not per pizza.
+    """
+    entries = register.select("entry_kind", "entry_id", "name", "toppings").distinct()
+    recipes = entries.filter("entry_kind = 'pizza'").select(F.col("entry_id").alias("pizza_id"), F.array_distinct(id_list("toppings")).alias("recipe"))
+    toppings = entries.filter("entry_kind = 'topping'").select(F.col("entry_id").alias("topping_id"), F.col("name").alias("topping_name"))
+    pizzas = (lines.join(_delivered_raw(trips), "order_id", "left_semi")
+              .groupBy(F.col("pizza_id").cast("long").alias("pizza_id"), "exclusions", "extras").agg(F.count(F.lit(1)).alias("n")))
+    none = F.array().cast("array<int>")
+    used = F.concat(F.array_except(F.coalesce("recipe", none), F.coalesce(id_list("exclusions"), none)),
+                    F.array_distinct(F.coalesce(id_list("extras"), none)))
+    portions = (pizzas.join(recipes, "pizza_id", "left").select("n", F.explode(used.cast("array<long>")).alias("topping_id"))
+                .groupBy("topping_id").agg(F.sum("n").alias("portions")))
+    return toppings.join(portions, "topping_id", "left").select(
+        "topping_id", "topping_name", F.coalesce("portions", F.lit(0)).cast("long").alias("portions"))
+
+
+def ingredient_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ingredient_usage(t.customer_orders, t.runner_orders, t.delivery_register)
+
+
+def weekly_runner_signups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sign-ups per week of the runners on file; repeated entries count once, undated ones not at all."""
+    runners = Tables(spark, tables_dir).delivery_register.filter("entry_kind = 'runner' and registration_date is not null")
+    return weekly_runner_signups(runners.select(F.col("entry_id").alias("runner_id"), "registration_date").distinct())
+
+
+def recipe_ingredients_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingredients of every pizza on file."""
+    entries = Tables(spark, tables_dir).delivery_register.select("entry_kind", "entry_id", "name", "toppings").distinct()
+    pizzas, toppings = entries.filter("entry_kind = 'pizza'"), entries.filter("entry_kind = 'topping'")
+    return recipe_ingredients(
+        pizzas.select(F.col("entry_id").alias("pizza_id"), F.array_join(F.array_distinct(id_list("toppings")).cast("array<string>"), ",").alias("toppings")),
+        toppings.select(F.col("entry_id").alias("topping_id"), F.col("name").alias("topping_name")),
+        pizzas.select(F.col("entry_id").alias("pizza_id"), F.col("name").alias("pizza_name")))
+
+
+
 def extra_counts(lines: DataFrame) -> DataFrame:
     return explode_ids(lines, "extras", "topping_id").groupBy("topping_id").agg(
         F.count(F.lit(1)).alias("tally"))
@@ -239,18 +282,20 @@ def line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Data
     """Each line labelled 'Name - Exclude a, b - Extra c' from the lookups, in list order.
 
     Labels are built once per distinct exclusions text and extras text and
-    joined back, so a line costs a lookup, not an explode.
+    joined back, so a line costs a lookup, not an explode.  What the lookups lack
+    is labelled by its id: 'Pizza 3', 'Topping 13'.
     """
     lines = clean_lines(lines)
-    excl = name_lists(lines, "exclusions", toppings, "topping_id", "topping_name", "_excl")
-    extra = name_lists(lines, "extras", toppings, "topping_id", "topping_name", "_extra")
+    excl = name_lists(lines, "exclusions", toppings, "topping_id", "topping_name", "_excl", unknown="Topping ")
+    extra = name_lists(lines, "extras", toppings, "topping_id", "topping_name", "_extra", unknown="Topping ")
     labelled = (lines.join(names.select("pizza_id", "pizza_name"), "pizza_id", "left")
                 .join(excl, "exclusions", "left").join(extra, "extras", "left"))
-    label = F.concat_ws(" - ", F.col("pizza_name"),
+    name = F.coalesce("pizza_name", F.concat(F.lit("Pizza "), F.col("pizza_id").cast("string")))
+    label = F.concat_ws(" - ", name,
                         F.when(F.col("_excl") != "", F.concat(F.lit("Exclude "), F.col("_excl"))),
                         F.when(F.col("_extra") != "", F.concat(F.lit("Extra "), F.col("_extra"))))
     return labelled.select("order_id", "pizza_id", "exclusions", "extras",
-                           F.when(F.col("pizza_name").isNotNull(), label).alias("pizza_type"))
+                           F.when(name.isNotNull(), label).alias("pizza_type"))
 
 
 def add_menu_item(names: DataFrame, recipes: DataFrame, pizza_id: int | None, pizza_name: str,
@@ -280,7 +325,7 @@ def add_menu_item(names: DataFrame, recipes: DataFrame, pizza_id: int | None, pi
 
 def revenue(lines: DataFrame, trips: DataFrame, prices: dict[int, int] | None = None) -> DataFrame:
     """Revenue of delivered pizzas (trip with a duration) at fixed prices per type."""
-    done = clean_trips(trips).filter(F.col("duration").isNotNull()).select("order_id")
+    done = _done_orders(trips)
     delivered = lines.join(done, "order_id", "left_semi")
     return delivered.agg(F.sum(_price(F.col("pizza_id"), prices or PRICES)).cast("long").alias("profit"))
 
@@ -311,8 +356,8 @@ def net_profit(lines: DataFrame, trips: DataFrame, prices: dict[int, int] | None
     per_order = lines.groupBy("order_id").agg(F.sum(price).alias("income"), F.count(F.lit(1)).alias("pizzas"))
     rows = per_order.join(typed, "order_id", "inner")
     carried = F.lit(1) if pay_per_trip else F.col("pizzas")
-    pay = F.col("distance").cast("decimal(20,4)") * F.lit(Decimal(rate_per_km)) * carried
-    total = F.sum("income").cast("decimal(38,4)") - F.sum(pay)
+    pay = F.col("distance").cast("decimal(18,10)") * F.lit(Decimal(rate_per_km)) * carried
+    total = F.sum("income").cast("decimal(20,0)") - F.sum(pay)
     return rows.agg(F.round(total, 2).cast("double").alias("profit"))
 
 
@@ -322,7 +367,9 @@ def _ratings_frame(spark: SparkSession, ratings) -> DataFrame | None:
     if ratings is None:
         return None
     if isinstance(ratings, DataFrame):
-        return ratings.select("order_id", F.col("rating").alias("_given"))
+        return ratings.select("order_id", check_domain("rating", RATING_LABELS, "rating").alias("_given"))
+    if wrong := {k: v for k, v in dict(ratings).items() if str(v) not in RATING_LABELS}:
+        raise ValueError(f"rating outside {list(RATING_LABELS)}: {wrong}")
     return spark.createDataFrame([(int(k), str(v)) for k, v in dict(ratings).items()],
                                  "order_id long, _given string")
 
@@ -331,7 +378,8 @@ def runner_ratings(lines: DataFrame, trips: DataFrame, ratings=None) -> DataFram
     """One rating per order delivered (NULL cancellation): the given label, else '3'.
 
     ``ratings`` maps order_id to a label ('1' to '5'), as a dict or a
-    DataFrame of (order_id, rating).  Any other label fails the job.
+    DataFrame of (order_id, rating).  Any other label fails the job, also one of
+    an order that was not delivered.
     """
     delivered = clean_trips(trips).filter(F.col("cancellation").isNull()).select("order_id", "runner_id")
     customers = lines.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))

@@ -7,21 +7,20 @@ the customer's next row.  Plans: 0 trial, 1 basic monthly, 2 pro monthly,
 Per-customer facts (first trial date, first annual date, state at a date, the
 row right after the first trial) are minima or maxima of a sort key, so they
 are partial aggregates and a customer with many rows never lands whole in one
-task.  ``downgrades`` looks at every consecutive pair of rows with
-``next_value``, which orders rows within a day and days through a per-customer
-table of days, so no window holds all rows of a customer.
+task.  ``downgrades`` looks at consecutive rows of one year in a plain window: after
+repeated rows are dropped, a customer has at most one row per day and plan there.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerly.functions.columns import exact_ratio
 from ledgerly.operators.ranking import rank_from_counts
-from ledgerly.operators.sequences import next_value, state_at
+from ledgerly.operators.sequences import state_at
 from ledgerly.sources.tables import Tables
 
 # Plan names by plan_id.
@@ -172,7 +171,9 @@ def downgrades(subs: DataFrame, from_plan: int = PRO, to_plan: int = BASIC, year
     """Distinct customers with a ``from_plan`` row directly followed by ``to_plan`` within ``year``."""
     rows = _events(subs).filter(F.col("start_date").between(
         F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))))
-    rows = next_value(rows, ["customer_id"], "start_date", [F.col("plan_id").asc_nulls_last()], "plan_id", "_next")
+    # within one year a customer has at most one distinct row per day and plan, so the window stays small
+    in_order = Window.partitionBy("customer_id").orderBy("start_date", F.col("plan_id").asc_nulls_last())
+    rows = rows.withColumn("_next", F.lead("plan_id").over(in_order))
     moved = rows.filter((F.col("plan_id") == from_plan) & (F.col("_next") == to_plan))
     return moved.agg(F.count_distinct("customer_id").alias("customers_downgrade"))
 

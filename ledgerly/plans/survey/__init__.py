@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerly.operators.cleaning import recode_contains
+from ledgerly.sources.tables import Tables
 from ledgerly.sources.sinks import export_csv, store_and_reload
 from ledgerly.sources.tables import read_csv_table
 
@@ -103,3 +104,33 @@ def publish_survey(clean: DataFrame, table_path: str, csv_path: str | None = Non
 def clean_publish_survey(spark: SparkSession, csv_in: str, table_path: str, csv_out: str | None = None) -> DataFrame:
     """Load a raw survey export, clean it, store it and export it; returns the stored table."""
     return publish_survey(clean_survey(load_survey(spark, csv_in)), table_path, csv_out)
+
+
+def survey_profile(answers: DataFrame, key: str = "unique_id") -> DataFrame:
+    """For every question: how many responses answer it, and how many different answers there are."""
+    questions = [c for c in answers.columns if c != key]
+    pairs = answers.select(F.explode(F.array(*[F.struct(F.lit(q.lower()).alias("question"), F.col(q).cast("string").alias("answer")) for q in questions])).alias("p"))
+    counts = pairs.select("p.*").groupBy("question", "answer").agg(F.count("answer").alias("n"))
+    found = counts.groupBy("question").agg(F.sum("n").alias("answered"), F.count("answer").alias("distinct_answers"))
+    every = answers.sparkSession.createDataFrame([(q.lower(),) for q in questions], "question string")
+    return every.join(found, "question", "left").select("question", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("answered", "distinct_answers")])
+
+
+def survey_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return survey_profile(Tables(spark, tables_dir).data_survey)
+
+
+def other_answer_counts(answers: DataFrame, questions: tuple[str, ...] = ("industry", "programming_language")) -> DataFrame:
+    """How often each free text that contains 'other', in any case, was given."""
+    pairs = answers.select(F.explode(F.array(*[F.struct(F.lit(q.lower()).alias("question"), F.col(q).alias("answer")) for q in questions])).alias("p"))
+    return (pairs.select("p.*").filter(F.lower("answer").contains("other"))
+            .groupBy("question", "answer").agg(F.count(F.lit(1)).alias("responses")))
+
+
+def other_answer_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return other_answer_counts(Tables(spark, tables_dir).data_survey)
+
+
+def salary_by_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean salary per country and ethnicity; repeated responses count once."""
+    return salary_by_group(clean_survey(Tables(spark, tables_dir).data_survey.distinct()))

@@ -50,18 +50,13 @@ def reporting_weekdays(clean: DataFrame) -> DataFrame:
 
 
 def missing_weeks(clean: DataFrame, first: int = 1, last: int = 52) -> DataFrame:
-    """Week numbers in ``first..last`` that are NOT IN the reported weeks (SQL semantics).
+    """Week numbers in ``first..last`` that no row reports in any year.
 
-    A single NULL week number empties the result, as ``NOT IN`` does.  The
-    set of reported weeks is at most 53 values.
+    Rows without a date have no week and change nothing.
     """
-    spark = clean.sparkSession
-    weeks = spark.range(first, last + 1).select(F.col("id").cast("int").alias("weeks"))
-    reported = clean.select("week_num").distinct()
-    known = reported.filter(F.col("week_num").isNotNull())
-    unknown = reported.filter(F.col("week_num").isNull())
-    absent = weeks.join(known, weeks["weeks"] == known["week_num"], "left_anti")
-    return absent.join(unknown, how="left_anti")
+    weeks = clean.sparkSession.range(first, last + 1).select(F.col("id").cast("int").alias("weeks"))
+    reported = clean.select(F.col("week_num").alias("weeks")).distinct()
+    return weeks.join(reported, "weeks", "left_anti")
 
 
 def event_week(clean: DataFrame, date: str = "2020-06-15") -> DataFrame:

@@ -1,4 +1,4 @@
--- Weeks 1..52 NOT IN the reported ISO weeks (a NULL week empties the result).
+-- Weeks 1..52 that are no row's ISO week.
 WITH clean AS (
     SELECT CAST(strptime(week_date, '%d/%m/%y') AS DATE) AS to_date,
            CAST(weekofyear(CAST(strptime(week_date, '%d/%m/%y') AS DATE)) AS INTEGER) AS week_num,
@@ -15,4 +15,4 @@ WITH clean AS (
 )
 SELECT CAST(w AS INTEGER) AS weeks
 FROM range(1, 53) t(w)
-WHERE w NOT IN (SELECT week_num FROM clean)
+WHERE w NOT IN (SELECT week_num FROM clean WHERE week_num IS NOT NULL)

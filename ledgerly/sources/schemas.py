@@ -30,6 +30,8 @@ SCHEMAS: dict[str, T.StructType] = {
                                            ("pre_invoice_discount_pct", T.DecimalType(5, 4))),
     "fact_sales_monthly": _schema(("date", _DT), ("product_code", _S), ("customer_code", _L),
                                   ("sold_quantity", _I), ("fiscal_year", _I)),
+    "fact_yearly_terms": _schema(("fiscal_year", _I), ("product_code", _S), ("manufacturing_cost", T.DecimalType(15, 4)),
+                                 ("customer_code", _L), ("pre_invoice_discount_pct", T.DecimalType(5, 4))),
     # restaurant loyalty
     "diner_menu": _schema(("product_id", _L), ("product_name", _S), ("price", _I)),
     "diner_sales": _schema(("customer_id", _S), ("order_date", _DT), ("product_id", _L)),
@@ -44,6 +46,8 @@ SCHEMAS: dict[str, T.StructType] = {
                                ("extras", _S), ("order_time", T.TimestampNTZType())),
     "runner_orders": _schema(("order_id", _L), ("runner_id", _I), ("pickup_time", _S), ("distance", _S),
                              ("duration", _S), ("cancellation", _S)),
+    "delivery_register": _schema(("entry_kind", _S), ("entry_id", _L), ("name", _S), ("toppings", _S),
+                                 ("registration_date", _DT)),
     "runners": _schema(("runner_id", _I), ("registration_date", _DT)),
     "pizza_names": _schema(("pizza_id", _I), ("pizza_name", _S)),
     "pizza_recipes": _schema(("pizza_id", _I), ("toppings", _S)),

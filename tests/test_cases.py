@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerly.functions.columns import exact_ratio
 from ledgerly.plans import consumer_goods as cg
 from ledgerly.plans import delivery as dl
 from ledgerly.plans import hospitals as ho
@@ -110,10 +111,10 @@ def test_clean_weekly_sales_row(spark):
     assert (got[2].to_date, got[2].segment, got[2].demographic) == (None, None, "unknown")
 
 
-def test_missing_weeks_is_empty_when_a_week_is_null(spark):
+def test_missing_weeks_ignores_rows_without_a_date(spark):
     raw = frame(spark, "weekly_sales", [("6/4/20", "EU", "Retail", "C1", "New", 1, 1),
                                         (None, "EU", "Retail", "C1", "New", 1, 1)])
-    assert wr.missing_weeks(wr.clean_weekly_sales(raw)).count() == 0
+    assert wr.missing_weeks(wr.clean_weekly_sales(raw)).count() == 51
     assert wr.missing_weeks(wr.clean_weekly_sales(raw.filter("week_date is not null"))).count() == 51
 
 
@@ -369,3 +370,43 @@ def test_speed_rounds_exactly_half_away_from_zero(spark):
         return float(value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
     assert got == {i + 1: want(km, mins) for i, (km, mins) in enumerate(cases)}
     assert got[1] == 1.01 and got[2] == 2.68
+
+
+def test_ratios_beyond_64_bits_and_of_fractions_are_exact(spark):
+    big = spark.sql("select 120020000000000000L a, 400000000000000001L b")
+    assert str(big.select(exact_ratio("a", "b", 2, factor=100)).first()[0]) == "30.00"
+    parts = spark.sql("select 0.6D a, 1.0D b union all select 1.5D, 2.0D")
+    assert sorted(str(r[0]) for r in parts.select(exact_ratio("a", "b", 2, factor=100)).collect()) == ["60.00", "75.00"]
+
+
+def test_whole_distance_counts_in_speed_and_pay(spark):
+    lines = frame(spark, "customer_orders", [(1, 1, 1, None, None, None)] * 1000)
+    trips = frame(spark, "runner_orders", [(1, 1, "2021-01-01 10:00:00", "1.00005km", "1 minute", None)])
+    assert dl.delivery_speed(lines, trips).first().avg_speed == 60.0
+    assert dl.net_profit(lines, trips).first().profit == pytest.approx(11699.99, abs=1e-9)
+
+
+def test_labels_keep_ids_that_the_lookups_lack(spark):
+    lines = frame(spark, "customer_orders", [(1, 1, 1, "13", None, None), (2, 1, 3, None, "1", None)])
+    names, toppings = (spark.createDataFrame([(1, n)], s) for n, s in (("Meatlovers", "pizza_id int, pizza_name string"), ("Bacon", "topping_id int, topping_name string")))
+    assert {r.pizza_type for r in dl.line_labels(lines, names, toppings).collect()} == {"Meatlovers - Exclude Topping 13", "Pizza 3 - Extra Bacon"}
+
+
+def test_every_rating_label_is_checked(spark):
+    lines = frame(spark, "customer_orders", [(1, 1, 1, None, None, None)])
+    trips = frame(spark, "runner_orders", [(1, 1, "2021-01-01 10:00:00", "1km", "1 minute", None)])
+    with pytest.raises(ValueError, match="rating"):
+        dl.runner_ratings(lines, trips, {999: "9"})
+
+
+def test_ingredient_usage_counts_recipes_less_exclusions_plus_extras(spark):
+    lines = frame(spark, "customer_orders", [(1, 1, 1, "2, 2", "1,1", None), (1, 1, 1, None, "9", None), (2, 1, 1, None, None, None), (3, 1, 7, "1", "1", None)])
+    trips = frame(spark, "runner_orders", [(1, 1, None, None, None, "null"), (1, 1, None, None, None, "null"), (2, 1, None, None, None, "Customer Cancellation"), (3, 1, None, None, None, None)])
+    register = frame(spark, "delivery_register", [("pizza", 1, "P", "1 ,2", None)] * 2 + [("topping", i, f"t{i}", None, None) for i in (1, 2, 3)])
+    assert rows(dl.ingredient_usage(lines, trips, register)) == [(1, "t1", 4), (2, "t2", 1), (3, "t3", 0)]
+
+
+def test_survey_profile_and_other_answers(spark):
+    answers = spark.createDataFrame([("a", "Other: x", 1), ("a", "Other: x", 1), ("b", "", None), ("c", "oTHER: x", 2)], "unique_id string, Industry string, age int")
+    assert rows(sv.survey_profile(answers)) == [("age", 3, 2), ("industry", 4, 3)]
+    assert rows(sv.other_answer_counts(answers, ("Industry",))) == [("industry", "Other: x", 2), ("industry", "oTHER: x", 1)]
