@@ -37,8 +37,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
 
 
 def test_speed_inputs_are_computed_once_per_row(spark, data_root):
-    """The exact speed refers to its scaled inputs many times; they must stay a projection of their own."""
+    """The speed is one decimal division, with each input converted once."""
     from ledgerly.plans import delivery as dl
     plan = physical_plan(dl.delivery_speed_job(spark, os.path.join(data_root, "sf0.001")))
-    assert "AS _km4" in plan and "AS _min4" in plan
-    assert plan.count("round((distance") == 1
+    assert plan.count("as decimal(18,10))") == 1
