@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from ledgerly.sources.sinks import run_folder, write_table
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 SEGMENT_IDS = 1_000_000
-# Words whose ids a task keeps at hand.
-KNOWN_WORDS = 200_000
+# Words whose ids a Python worker keeps at hand, twice: those seen lately and those seen before them.
+KNOWN_WORDS = 150_000
 FILE_SCHEMA = "part int, first long, doc_ids array<long>, n_tokens array<int>, ids binary"
 
 
@@ -43,19 +44,32 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
         words = text.replace("\n", " ").split(" ")
-        new = list(set(words).difference(self.known))
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = list(set(words))
+        missing = set(words).difference(self.known)
+        if len(self.known) + len(missing) > KNOWN_WORDS:
+            self.known, self.earlier = {}, self.known
+            missing = set(words)
+        new = []
+        for word in missing:
+            if word in self.earlier:
+                self.known[word] = self.earlier[word]
+            else:
+                new.append(word)
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """The tokenizer of this Python worker, which Spark uses for one task after another."""
+    return WordTokens(path)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end_id: int = END_ID, segment_ids: int = SEGMENT_IDS) -> None:
     """Tokenize every text, add ``end_id`` to each, and write all ids in ascending order of ``doc_id``.
 
@@ -69,7 +83,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end_id: int
     name, end = os.path.basename(tokenizer), np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, part, first = WordTokens(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
+        tokens, part, first = word_tokens(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         texts: list[bytes] = []
         held = 0
