@@ -21,14 +21,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerly.llm.shared import broadcast_if_small, connected_components, read_table, split_full_groups, stored, whole_text
+from ledgerly.llm.shared import broadcast_if_small, connected_components, few_texts_at_once, read_table, split_full_groups, stored, whole_text
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
 # At an anchor, at most this many fingerprints at home are held at once; a fuller anchor is split.
 HOMES_PER_TASK = 2048
-PAIRS_AT_ONCE = 4_000_000
+PAIRS_AT_ONCE = 1_000_000
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -191,7 +191,8 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_
     Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and
     ``component_id`` (the smallest ``doc_id`` of the group).
     """
-    own = stored(fingerprints(docs, shingle_words), "fingerprints")
+    with few_texts_at_once(docs.sparkSession):
+        own = stored(fingerprints(docs, shingle_words), "fingerprints")
     values = own.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(values, max_distance), "near-duplicate-links")
     named = values.join(roots.select(F.col("node").alias("fingerprint"), "root"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))

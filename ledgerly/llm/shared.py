@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from ledgerly.sources.sinks import run_folder, store_and_reload
 
 # A side of a join is broadcast only when it was counted and has at most this many (short) rows.
 BROADCAST_ROWS = 1_000_000
+# Texts handed to Python at once.
+TEXTS_AT_ONCE = 500
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,6 +31,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return store_and_reload(df, run_folder(df.sparkSession, name))
 
 
+@contextmanager
+def few_texts_at_once(spark: SparkSession, rows: int = TEXTS_AT_ONCE) -> Iterator[None]:
+    """Jobs that run within hand at most ``rows`` rows at a time to Python.
+
+    Spark's own batches of 10,000 rows suit numbers.  With long texts each of them
+    takes some hundred MB, in the JVM and again in Python, for every running task.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``rows`` rows; otherwise Spark joins it by shuffling."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerly.llm.range_coder import decode, encode
-from ledgerly.llm.shared import read_table, whole_text
+from ledgerly.llm.shared import few_texts_at_once, read_table, whole_text
 from ledgerly.sources.sinks import run_folder, write_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -106,7 +106,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, end_id: int
             yield segment()
 
     ordered = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    write_table(ordered.mapInArrow(run, FILE_SCHEMA), path)
+    with few_texts_at_once(docs.sparkSession):
+        write_table(ordered.mapInArrow(run, FILE_SCHEMA), path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

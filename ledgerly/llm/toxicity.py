@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerly.llm.shared import broadcast_if_small, read_table, stored, whole_text
+from ledgerly.llm.shared import broadcast_if_small, few_texts_at_once, read_table, stored, whole_text
 
 # At most this many labelled documents are used as examples, chosen by a hash of their doc_id.
 MAX_EXAMPLES = 20_000
@@ -152,7 +152,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array([list(c) for c in counts], pa.list_(pa.string())),
                                               pa.array([list(c.values()) for c in counts], pa.list_(pa.int64()))], ["doc_id", "toxic", "terms", "counts"])
 
-    counted = stored(examples.mapInArrow(count, "doc_id long, toxic int, terms array<string>, counts array<long>"), "toxicity-terms")
+    with few_texts_at_once(docs.sparkSession):
+        counted = stored(examples.mapInArrow(count, "doc_id long, toxic int, terms array<string>, counts array<long>"), "toxicity-terms")
     total, toxic = counted.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     share = toxic / total if total else 0
     if not 0 < share < 1:
@@ -193,7 +194,9 @@ def toxicity_scores(docs: DataFrame, index: ExampleIndex) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents predicted to be toxic; all columns stay, and so do rows without a ``doc_id``."""
-    toxic = stored(toxicity_scores(docs, fit(docs, labels)).where("predicted = 1").select("doc_id").distinct(), "toxic")
+    scores = toxicity_scores(docs, fit(docs, labels))
+    with few_texts_at_once(docs.sparkSession):
+        toxic = stored(scores.where("predicted = 1").select("doc_id").distinct(), "toxic")
     return docs.join(broadcast_if_small(toxic), "doc_id", "left_anti")
 
 
