@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerly.functions.columns import exact_ratio, fiscal_quarter
 from ledgerly.operators.ranking import ntile_sums, rows_at_extremes, top_k_with_ties
+from ledgerly.sources.sinks import run_folder, store_and_reload, write_table
 from ledgerly.sources.tables import Tables
 
 
@@ -125,6 +126,40 @@ def peak_row_quartile(sales: DataFrame, year: int = 2020, buckets: int = 4) -> D
             .orderBy(F.col("total_sold_quantity").desc_nulls_last(), F.col("quarter").asc()).limit(1))
 
 
+def priced_sales(sales: DataFrame, products: DataFrame, prices: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every sale with its division, price, cost and discount, and whether it can be ``priced``.
+
+    A sale can be priced if it has a quantity and its product is in the
+    catalogue and has a price and a cost in its fiscal year (the highest of
+    several costs).  The discount is the mean over the customer's agreements of
+    that year, 0 without any.
+    """
+    year = ["product_code", "fiscal_year"]
+    costs = terms.filter(F.col("manufacturing_cost").isNotNull()).groupBy(*year).agg(
+        F.max("manufacturing_cost").alias("manufacturing_cost"))
+    pct = F.col("pre_invoice_discount_pct")
+    discounts = terms.filter(F.col("customer_code").isNotNull() & pct.isNotNull()).groupBy("customer_code", "fiscal_year").agg(
+        (F.sum(pct).cast("double") / F.count(pct)).alias("discount"))
+    known = products.select("product_code", "division", F.lit(True).alias("listed"))
+    joined = (sales.join(known, "product_code", "left").join(_unique_prices(prices), year, "left").join(costs, year, "left")
+              .join(discounts, ["customer_code", "fiscal_year"], "left"))
+    priced = (F.col("sold_quantity").isNotNull() & F.col("listed").isNotNull() & F.col("gross_price").isNotNull()
+              & F.col("manufacturing_cost").isNotNull())
+    return joined.select(*sales.columns, "division", "gross_price", "manufacturing_cost",
+                         F.coalesce("discount", F.lit(0.0)).alias("discount"), priced.alias("priced"))
+
+
+def sales_margin(priced: DataFrame) -> DataFrame:
+    """Gross and net sales, cost and margin in percent of net sales, per fiscal year and division of priced sales."""
+    gross = F.col("sold_quantity") * F.col("gross_price")
+    sums = priced.groupBy("fiscal_year", "division").agg(
+        F.sum(gross).cast("decimal(38,4)").alias("gross_sales"),
+        F.sum(gross.cast("double") * (1 - F.col("discount"))).alias("net_sales"),
+        F.sum(F.col("sold_quantity") * F.col("manufacturing_cost")).cast("decimal(38,4)").alias("total_cost"))
+    margin = 100 * (F.col("net_sales") - F.col("total_cost").cast("double"))
+    return sums.withColumn("margin_pct", F.try_divide(margin, F.col("net_sales")))
+
+
 def channel_share(sales: DataFrame, customers: DataFrame, prices: DataFrame, year: int = 2021) -> DataFrame:
     """Gross sales in millions per channel in a fiscal year, with each channel's share of the total."""
     # quantities are summed per customer and product first; the joins and the decimal products then
@@ -243,6 +278,15 @@ def peak_row_quartile_job(spark: SparkSession, tables_dir: str, **params) -> Dat
     return peak_row_quartile(Tables(spark, tables_dir).fact_sales_monthly, **params)
 
 
+def sales_margin_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store the priced sales and those set aside as the tables ``priced`` and ``set_aside``, and report the margins."""
+    t = Tables(spark, tables_dir)
+    path = out_path or run_folder(spark, "sales_margin")
+    sales = priced_sales(t.fact_sales_monthly, t.dim_product, t.fact_gross_price, t.fact_yearly_terms)
+    write_table(sales.filter(~F.col("priced")).drop("priced"), f"{path}/set_aside")
+    return sales_margin(store_and_reload(sales.filter("priced").drop("priced"), f"{path}/priced"))
+
+
 def channel_share_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     t = Tables(spark, tables_dir)
     return channel_share(t.fact_sales_monthly, t.dim_customer, t.fact_gross_price, **params)

@@ -26,6 +26,12 @@ def load_hospital_outcomes_csv(spark: SparkSession, path: str, encoding: str = "
     return read_csv_table(spark, path, "hospital_outcomes", encoding=encoding)
 
 
+def load_hospital_file(spark: SparkSession, path: str, encoding: str = "windows-1251", out_path: str | None = None) -> DataFrame:
+    """Load the published file (CSV with header, line breaks allowed inside quotes) and store it as a typed table."""
+    raw = read_csv_table(spark, path, "hospital_outcomes", encoding=encoding, line_breaks=True)
+    return store_and_reload(raw, out_path or f"{run_folder(spark, 'hospital_file')}/hospital_outcomes")
+
+
 def clean_hospital_outcomes(raw: DataFrame) -> DataFrame:
     """Drop summary and county-less rows, type the hospital id, NULL the 'None' coordinates.
 

@@ -178,6 +178,45 @@ def downgrades(subs: DataFrame, from_plan: int = PRO, to_plan: int = BASIC, year
     return moved.agg(F.count_distinct("customer_id").alias("customers_downgrade"))
 
 
+def _months_reached(start: Column, day: Column) -> Column:
+    """How many monthly marks after ``start`` lie on or before ``day`` (a mark is the same day of a later month)."""
+    months = (F.year(day) - F.year(start)) * 12 + F.month(day) - F.month(start)
+    return months - F.when(F.add_months(start, months) > day, 1).otherwise(0)
+
+
+def cohort_retention(subs: DataFrame) -> DataFrame:
+    """Of the customers who started in each month, how many still subscribe k = 0, 1, 2, ... months later.
+
+    A customer counts at every monthly mark up to the latest date of the log,
+    and is retained there unless the latest plan by then is churn (the highest
+    plan id among rows of one date).  Rows without a date or plan are ignored.
+
+    Plan changes are reduced to one row per customer and monthly mark, so the
+    windows hold at most one row per month; equal spans are counted together
+    before they are spread over their months.
+    """
+    complete = subs.filter(F.col("start_date").isNotNull() & F.col("plan_id").isNotNull())
+    daily = complete.groupBy("customer_id", "start_date").agg(F.max("plan_id").alias("plan_id"))
+    customer = Window.partitionBy("customer_id")
+    began = daily.withColumn("began", F.min("start_date").over(customer))
+    # the first mark that sees a change is the one after the last mark before its day
+    seen_from = _months_reached(F.col("began"), F.date_sub("start_date", 1)) + 1
+    states = (began.withColumn("since", F.when(F.col("start_date") == F.col("began"), 0).otherwise(seen_from))
+              .groupBy("customer_id", "began", "since").agg(F.max(F.struct("start_date", "plan_id")).alias("state"))
+              .withColumn("end", complete.agg(F.max("start_date")).scalar())
+              .withColumn("last", _months_reached(F.col("began"), F.col("end"))))
+    until = F.coalesce(F.lead("since").over(customer.orderBy("since")) - 1, F.col("last"))
+    spans = (states.select(F.trunc("began", "month").alias("cohort"), "since", F.least(until, "last").alias("until"),
+                           (F.col("state.plan_id") != CHURN).alias("stays"))
+             .filter(F.col("since") <= F.col("until"))
+             .groupBy("cohort", "since", "until", "stays").agg(F.count(F.lit(1)).alias("n")))
+    months = spans.select("cohort", F.explode(F.sequence("since", "until")).alias("month_number"), "stays", "n")
+    counts = months.groupBy("cohort", "month_number").agg(
+        F.sum("n").alias("customers"), F.sum(F.when(F.col("stays"), F.col("n")).otherwise(0)).alias("retained"))
+    return counts.select("cohort", F.col("month_number").cast("int").alias("month_number"), "customers", "retained",
+                         exact_ratio("retained", "customers", 2, factor=100, precision=10).alias("retention_pct"))
+
+
 # --- jobs over a folder of tables -------------------------------------------
 
 def _subs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,5 +271,9 @@ def days_to_annual_bins_job(spark: SparkSession, tables_dir: str, **params) -> D
     return days_to_annual_bins(_subs(spark, tables_dir), **params)
 
 
+def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort_retention(_subs(spark, tables_dir))
+
+
 def downgrades_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return downgrades(_subs(spark, tables_dir), **params)

@@ -66,6 +66,13 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("difficulty_getting_to_data", _S), ("new_job_requirements", _S),
                            ("gender", _S), ("age", _I), ("country", _S), ("educational_attainment", _S),
                            ("ethnicity", _S)),
+    # dashboard sources: one feed of listings, bookings, transactions and feedback
+    "dashboard_feed": _schema(("record_kind", _S), ("record_id", _L), ("property_id", _L), ("property_name", _S),
+                              ("city", _S), ("postcode", _S), ("room_type", _S), ("rooms", _I),
+                              ("nightly_price", T.DecimalType(10, 2)), ("listing_id", _L), ("booking_platform", _S),
+                              ("check_in", _DT), ("check_out", _DT), ("booking_status", _S), ("rating", _I),
+                              ("revenue_cents", _L), ("account_id", _L), ("posted_on", _DT), ("category", _S),
+                              ("amount_cents", _L), ("airline", _S), ("sentiment", _S), ("message", _S)),
     # shared star-schema tables used by the dashboard metrics
     "orders": _schema(("o_orderkey", _L), ("o_custkey", _L), ("o_orderstatus", _S), ("o_totalprice", _D),
                       ("o_orderdate", T.TimestampNTZType()), ("o_orderpriority", _S)),

@@ -17,14 +17,15 @@ def read_parquet_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def read_csv_table(spark: SparkSession, path: str, name: str, *, sep: str = ",",
                    header: bool = True, encoding: str = "UTF-8", strict: bool = True,
-                   as_strings: bool = False) -> DataFrame:
+                   as_strings: bool = False, line_breaks: bool = False) -> DataFrame:
     """Load a delimited text file by position with the table's declared schema.
 
     ``strict`` fails the job on a malformed record instead of turning it into
     NULLs.  A quoted empty field stays an empty string; only an unquoted empty
     field is NULL.  ``encoding`` accepts any charset Java knows, such as
     ``windows-1251``; for one outside Spark's short list the session's
-    ``spark.sql.legacy.javaCharsets`` switch is turned on.
+    ``spark.sql.legacy.javaCharsets`` switch is turned on.  ``line_breaks`` allows
+    them inside quoted texts; each file is then read by a single task.
     """
     if encoding.lower() not in STANDARD_CHARSETS:
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
@@ -36,7 +37,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str, *, sep: str = ",",
             .option("encoding", encoding)
             .option("quote", '"')
             .option("escape", '"')
-            .option("multiLine", False)
+            .option("multiLine", line_breaks)
             .option("nullValue", "\\N")
             .option("mode", "FAILFAST" if strict else "PERMISSIVE")
             .csv(path))
