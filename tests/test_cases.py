@@ -9,6 +9,7 @@ from ledgerly.functions.columns import exact_ratio
 from ledgerly.plans import consumer_goods as cg
 from ledgerly.plans import delivery as dl
 from ledgerly.plans import hospitals as ho
+from ledgerly.plans import hotels as ht
 from ledgerly.plans import loyalty as ly
 from ledgerly.plans import subscriptions as sb
 from ledgerly.plans import survey as sv
@@ -410,3 +411,22 @@ def test_survey_profile_and_other_answers(spark):
     answers = spark.createDataFrame([("a", "Other: x", 1), ("a", "Other: x", 1), ("b", "", None), ("c", "oTHER: x", 2)], "unique_id string, Industry string, age int")
     assert rows(sv.survey_profile(answers)) == [("age", 3, 2), ("industry", 4, 3)]
     assert rows(sv.other_answer_counts(answers, ("Industry",))) == [("industry", "Other: x", 2), ("industry", "oTHER: x", 1)]
+
+
+# --- retention and hotels ---------------------------------------------------
+
+def test_retention_marks_fall_on_the_last_day_of_short_months(spark):
+    subs = frame(spark, "subscriptions", [(1, 0, D(2020, 1, 31)), (1, 4, D(2020, 2, 29)), (2, 0, D(2020, 1, 5)),
+                                          (2, 4, D(2020, 2, 6)), (2, 1, D(2020, 3, 5)), (3, None, D(2020, 5, 1))])
+    assert rows(sb.cohort_retention(subs)) == [(D(2020, 1, 1), 0, 2, 2, Decimal("100.00")), (D(2020, 1, 1), 1, 2, 1, Decimal("50.00")),
+                                               (D(2020, 1, 1), 2, 1, 1, Decimal("100.00"))]
+
+
+def test_a_stay_over_a_weekend_counts_in_both_weeks(spark):
+    empty = dict.fromkeys(schema_of("dashboard_feed").names)
+    listing = empty | {"record_kind": "listing", "record_id": 7, "property_id": 1, "city": "Oslo", "rooms": 2}
+    stay = empty | {"record_kind": "booking", "record_id": 7, "listing_id": 7, "check_in": D(2022, 1, 8), "check_out": D(2022, 1, 11),
+                    "booking_status": "Checked Out", "rating": 4, "revenue_cents": 30050}
+    feed = frame(spark, "dashboard_feed", [tuple(r.values()) for r in (listing, listing, stay, stay)])
+    got = rows(ht.property_kpis(feed), "week_start", "revenue", "occupancy_pct", "avg_rating")
+    assert got == [(D(2022, 1, 3), Decimal("300.50"), pytest.approx(200 / 14), 4.0), (D(2022, 1, 10), Decimal("0.00"), pytest.approx(100 / 14), None)]
