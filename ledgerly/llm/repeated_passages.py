@@ -5,6 +5,12 @@ further at sentence ends; whatever stands around a copied passage, the parts
 inside it stay the same.  Parts whose MinHash bands collide are compared by the
 exact Jaccard similarity of their word shingles, similar parts form components,
 and neighbouring repeated parts of a document are joined to passages again.
+
+A copy may also begin and end inside a sentence, or consist of short ones.  So
+runs of equal words are found as well, wherever they stand: of every few
+neighbouring runs of eight words the one with the smallest hash is kept
+(winnowing), which chooses the same runs in both copies, and each is extended
+word by word.
 """
 
 from __future__ import annotations
@@ -29,6 +35,8 @@ MIN_PART_WORDS = 8
 MAX_GAP_WORDS = 8
 MIN_PASSAGE_WORDS = 25
 PARTS_PER_TASK = 2048
+# Of so many neighbouring runs of RUN_WORDS words one is kept; copies of RUN_WORDS + RUN_WINDOW - 1 words share one at least.
+RUN_WORDS, RUN_WINDOW = 8, 9
 
 PART_END = re.compile(r"\n|(?<=[.!?。])\s+")
 FACTORS = np.random.default_rng(1).integers(1, 1 << 63, (2, BANDS * HASHES_PER_BAND), dtype=np.uint64) | np.uint64(1)
@@ -126,14 +134,83 @@ def similar_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], ["a", "b"])
 
 
+def chosen_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places and hashes of the runs kept of a text, and the hashes of all its words.
+
+    A run that overlaps an equal one before it, as in a word said over and over, is left out.
+    """
+    words = np.array([xxhash.xxh3_64_intdigest(w) for w in text.lower().split()], dtype=np.uint64)
+    if len(words) < RUN_WORDS + RUN_WINDOW - 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), words
+    rolled = words[:len(words) - RUN_WORDS + 1].copy()
+    for k in range(1, RUN_WORDS):
+        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + words[k:len(rolled) + k]
+    rolled = (rolled ^ (rolled >> np.uint64(29))) * FACTORS[0, 0]
+    rolled ^= rolled >> np.uint64(32)
+    least = np.lib.stride_tricks.sliding_window_view(rolled, RUN_WINDOW).argmin(axis=1)
+    least += np.arange(len(least))
+    at = least[np.concatenate([[True], least[1:] != least[:-1]])]
+    hashes = rolled[at]
+    new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (np.diff(at) >= RUN_WORDS)])
+    return at[new], hashes[new].view(np.int64), words
+
+
+def run_hashes(docs: DataFrame) -> DataFrame:
+    """``run``, the hash of every run kept."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([chosen_runs(t.as_py())[1] for t in batch.column(0)[at:at + 500]]))], ["run"])
+    return docs.select(whole_text().alias("text")).mapInArrow(run, "run long")
+
+
+def runs(docs: DataFrame) -> DataFrame:
+    """Every run kept with its document, place and ``around``: 16 bits for each of the words next to it, nearest first, 0 beyond the text."""
+    side = RUN_WINDOW - 1
+    steps = np.concatenate([-1 - np.arange(side), RUN_WORDS + np.arange(side)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                some, found = batch.slice(start, 500), []
+                for text in some.column(1):
+                    at, hashes, words = chosen_runs(text.as_py())
+                    short = np.pad(np.maximum(words >> np.uint64(48), 1).astype(np.uint16), side)
+                    found.append((at, hashes, short[at[:, None] + steps + side]))
+                places, hashes, around = (np.concatenate(c) for c in zip(*found, strict=True))
+                owners = some.column(0).take(pa.array(np.repeat(np.arange(len(some)), [len(at) for at, *_ in found])))
+                near = pa.Array.from_buffers(pa.binary(4 * side), len(around), [None, pa.py_buffer(around.tobytes())]).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([owners, pa.array(places), pa.array(hashes), near], ["doc_id", "at", "run", "around"])
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(run, "doc_id long, at long, run long, around binary")
+
+
+def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs with the equal words next to them and next to the first run like them."""
+    side = RUN_WINDOW - 1
+    for batch in batches:
+        mine, first = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, 2, side) for k in (2, 3))
+        more = np.logical_and.accumulate((mine == first) & (mine != 0), axis=2).sum(axis=2)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(batch.column(1).to_numpy() - more[:, 0]), pa.array(RUN_WORDS + more.sum(axis=1)), batch.column(4)], ["doc_id", "at", "n_words", "source"])
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Runs of equal words that stand earlier already: ``doc_id``, ``at``, ``n_words`` and ``source``, the document that has them first."""
+    shared = stored(run_hashes(docs).groupBy("run").count().where("count > 1").select("run"), "shared-runs")
+    members = stored(runs(docs).join(broadcast_if_small(shared), "run", "left_semi"), "repeated-runs")
+    first = members.groupBy("run").agg(F.min(F.struct("doc_id", "at", "around")).alias("first"))
+    later = members.join(first, "run").where(~F.struct("doc_id", "at").eqNullSafe(F.struct("first.doc_id", "first.at")))
+    return later.select("doc_id", "at", "around", F.col("first.around").alias("first"), F.col("first.doc_id").alias("source")).mapInArrow(extended, "doc_id long, at long, n_words long, source long")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """The passages that stand earlier in the corpus already, one row each.
 
     A part of at least ``MIN_PART_WORDS`` words repeats another if five-word
     shingles of both have a Jaccard similarity of 0.8 or more, directly or through
     parts between them.  The first of such a group (smallest ``doc_id``, then
-    place) stays, the others are repeated; repeated parts with at most
-    ``MAX_GAP_WORDS`` words between them make a passage, which counts from
+    place) stays, the others are repeated, and so are runs of equal words that
+    stand earlier, wherever they begin and end.  Repeated parts and runs with at
+    most ``MAX_GAP_WORDS`` words between them make a passage, which counts from
     ``MIN_PASSAGE_WORDS`` words on.
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  Null texts are
@@ -157,13 +234,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     roots = connected_components(links, "similar-parts").withColumnRenamed("node", "content")
     placed = members.drop("words").join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
     first = placed.groupBy("root").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).where("n > 1")
-    repeated = placed.join(first, "root").where(~F.struct("doc_id", "at").eqNullSafe(F.col("first")))
+    similar = placed.join(first, "root").where(~F.struct("doc_id", "at").eqNullSafe(F.col("first")))
+    repeated = similar.select("doc_id", "at", "n_words", F.col("first.doc_id").alias("source")).unionByName(repeated_runs(docs))
 
-    in_order = Window.partitionBy("doc_id").orderBy("at")
     end = F.col("at") + F.col("n_words")
-    gap = F.col("at") - F.lag(end).over(in_order) > MAX_GAP_WORDS
-    passages = (repeated.withColumn("new", F.coalesce(gap, F.lit(True)).cast("int")).withColumn("passage", F.sum("new").over(in_order))
-                .groupBy("doc_id", "passage").agg(F.min("at").alias("first_word"), (F.max(end) - 1).alias("last_word"), F.sort_array(F.collect_set("first.doc_id")).alias("source_ids")))
+    in_order = Window.partitionBy("doc_id").orderBy("at", F.desc("n_words"), "source")
+    reach = repeated.withColumn("reach", F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    new = F.coalesce(F.col("at") - F.col("reach") > MAX_GAP_WORDS, F.lit(True)).cast("int")
+    # What lies within an earlier piece adds no words, and so no source.
+    source = F.when(F.col("reach").isNull() | (end > F.col("reach")), F.col("source"))
+    passages = (reach.withColumn("new", new).withColumn("passage", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+                .groupBy("doc_id", "passage").agg(F.min("at").alias("first_word"), (F.max(end) - 1).alias("last_word"), F.sort_array(F.collect_set(source)).alias("source_ids")))
     return (passages.withColumn("n_words", F.col("last_word") - F.col("first_word") + 1).where(F.col("n_words") >= MIN_PASSAGE_WORDS)
             .select("doc_id", "first_word", "last_word", "n_words", "source_ids"))
 

@@ -49,6 +49,16 @@ def test_finds_copied_passages_inside_other_texts_and_nothing_else(spark):
         assert r.source_ids == [copied[r.doc_id // 3 % 8][0]] and r.first_word >= 30 and r.n_words >= 25
 
 
+def test_finds_copies_cut_anywhere_and_of_short_sentences(spark):
+    rng = random.Random(5)
+    long_line, dialogue = sentence(rng, 400)[:-1].split(), " ".join(sentence(rng, 4) for _ in range(14)).split()
+    rows = [(1, " ".join(long_line)), (2, f"{sentence(rng, 30)} {' '.join(dialogue)} {sentence(rng, 30)}"),
+            (3, f"{sentence(rng, 40)[:-1]} {' '.join(long_line[100:155])} {sentence(rng, 40)}"), (4, f"{sentence(rng, 20)} {' '.join(dialogue)} {sentence(rng, 20)}"),
+            (5, f"{sentence(rng, 40)[:-1]} {' '.join(long_line[200:225])} {sentence(rng, 40)}"), (6, f"{sentence(rng, 40)} {' '.join(long_line[300:312])} {sentence(rng, 40)}")]
+    found = sorted(tuple(r) for r in repeated_passages(frame(spark, rows)).collect())
+    assert found == [(3, 40, 94, 55, [1]), (4, 20, 75, 56, [2]), (5, 40, 64, 25, [1])]
+
+
 def test_a_full_band_is_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr("ledgerly.llm.repeated_passages.PARTS_PER_TASK", 3)
     rng = random.Random(3)
