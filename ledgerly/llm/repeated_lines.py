@@ -1,8 +1,8 @@
 """Line de-duplication: documents that share rare lines are aligned, and common blocks go from the later one.
 
-A line that few documents hold points to an overlap by itself.  A frequent line
-may be a mere phrase; it points to an overlap together with the lines around
-it, so that large groups of copies are found as well.  Each document is aligned
+A long line, and one that few documents hold, points to an overlap by itself.  A
+short frequent line may be a mere phrase; it points to an overlap together with
+a line next to it, so that large groups of copies are found as well.  Each document is aligned
 with the first document that holds each of its lines (or lines in context), not
 with all others, so the number of alignments grows with the text only.
 """
@@ -13,13 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerly.llm.shared import broadcast_if_small, read_table, stored, whole_text
 
 # A line is rare if at most this many documents hold it.
 RARE_DOCUMENTS = 20
+# From so many characters on a line is no mere phrase, however many documents hold it.
+LONG_LINE = 40
 # The removed lines of at most this many documents are broadcast to the texts.
 BROADCAST_DOCUMENTS = 250_000
 
@@ -66,23 +68,34 @@ def common_blocks(earlier: np.ndarray, later: np.ndarray) -> list[tuple[int, int
     return [(int(x), int(y) - 1) for x, y in edges.reshape(-1, 2)]
 
 
+def line_hash(line: Column) -> Column:
+    """A hash of the line without the white space around it, odd for long lines only."""
+    trimmed = F.trim(line, F.lit(" \t\r\x0b\x0c"))
+    return F.shiftleft(F.xxhash64(trimmed), 1).bitwiseOR((F.length(trimmed) >= LONG_LINE).cast("long"))
+
+
 def repeated_lines(docs: DataFrame, rare_documents: int = RARE_DOCUMENTS) -> DataFrame:
     """The lines of each document that an earlier one has in an aligned block: ``doc_id`` and ``lines`` (from 0, ascending).
 
     Documents without such lines don't appear.  Lines are compared without the
     white space around them.
     """
-    trimmed = F.transform(F.split(whole_text(), "\n"), lambda line: F.xxhash64(F.trim(line, F.lit(" \t\r\x0b\x0c"))))
-    texts = stored(docs.where("doc_id is not null").select("doc_id", trimmed.alias("hashes")), "line-hashes")
-    empty = F.xxhash64(F.lit(""))
+    texts = stored(docs.where("doc_id is not null").select("doc_id", F.transform(F.split(whole_text(), "\n"), line_hash).alias("hashes")), "line-hashes")
+    empty = line_hash(F.lit(""))
+    lines = texts.select("doc_id", F.explode(F.array_distinct("hashes")).alias("line")).where(F.col("line") != empty)
+    holders = lines.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
+    telling = holders.where((F.col("n") <= rare_documents) | (F.col("line").bitwiseAND(1) == 1))
+    by_line = lines.join(telling, "line").where("doc_id > first").select("doc_id", "first")
+
     around = texts.select("doc_id", F.posexplode("hashes").alias("at", "line"), F.col("hashes")).where(F.col("line") != empty)
     places = around.select("doc_id", "line", F.xxhash64(F.get("hashes", F.col("at") - 1), "line", F.get("hashes", F.col("at") + 1), F.col("at") == 0).alias("context"))
-    holders = places.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-    rare = holders.where(F.col("n").between(2, rare_documents))
-    frequent = holders.where(F.col("n") > rare_documents).select("line")
-    by_line = places.join(rare, "line").where("doc_id > first").select("doc_id", "first")
-    contexts = places.join(frequent, "line", "left_semi").select("doc_id", "context")
-    by_context = contexts.join(contexts.groupBy("context").agg(F.min("doc_id").alias("first")), "context").where("doc_id > first").select("doc_id", "first")
+    contexts = places.join(holders.where(F.col("n") > rare_documents).select("line"), "line", "left_semi").select("doc_id", "context")
+    filled = texts.select("doc_id", F.filter("hashes", lambda line: line != empty).alias("filled"))
+    following = F.zip_with("filled", F.slice("filled", 2, F.size("filled")), lambda line, after: F.when(after.isNotNull(), F.xxhash64(line, after)))
+    neighbours = filled.select("doc_id", F.explode(F.array_distinct(following)).alias("context")).where("context is not null")
+    contexts = contexts.union(neighbours)
+    firsts = contexts.groupBy("context").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("last > first")
+    by_context = contexts.join(firsts, "context").where("doc_id > first").select("doc_id", "first")
     pairs = stored(by_line.union(by_context).distinct(), "overlapping-documents")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

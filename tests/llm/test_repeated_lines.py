@@ -55,6 +55,14 @@ def test_frequent_lines_count_in_context_only(spark):
     assert {found[100 + i] for i in range(1, 30)} == {found[200 + i] for i in range(1, 30)} == {""}
 
 
+def test_frequent_copies_go_between_any_neighbours(spark):
+    long_line = "a line of many words that nobody would write twice by chance"
+    rows = [(i, f"own {i}\n{long_line}\nend {i}") for i in range(30)] + [(100 + i, f"own {100 + i}\nfirst\n\nsecond\nend {100 + i}") for i in range(30)]
+    found = dict(cleaned(spark, rows, rare_documents=5))
+    assert [found[k] for k in (0, 100)] == [rows[0][1], rows[30][1]]
+    assert all(found[i] == f"own {i}\nend {i}" for i in [*range(1, 30), *range(101, 130)])
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "\n\n"), (None, "a\nb"), (4, "a\nb"), (4, "a\nb"), (5, "x\n" * 50_000 + "a\nb"), (6, None)]
     found = cleaned(spark, rows)
