@@ -4,12 +4,15 @@ Known notices are joined in one generalised suffix automaton over their words.
 Reading a text through it gives, at every word, the length of the longest run
 ending there that occurs in some notice.  Long runs, chained over small gaps,
 are the passages of the text that come from a notice, however they were cut.
+Whole licence texts are read in the same way; as they hold much common legal
+language, only longer passages of them count.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +36,27 @@ NOTICES = {
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "cc-by-nc": "Licensed under CC BY-NC 4.0. This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "cc-by-sa": "Licensed under CC BY-SA 4.0. This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "cc-by-nd": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "cc-by-nc-sa": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    "cc-by-nc-nd": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    "odbl": "This work is licensed under the Open Database License.",
+    "gpl-2": "This work is licensed under the GNU General Public License, version 2. This program is free software; you can redistribute it and/or modify it "
+             "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or any later version.",
+    "lgpl-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1. This library is free software; you can redistribute it and/or modify it "
+                "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or any later version.",
+    "lgpl-3": "This work is licensed under the GNU Lesser General Public License, version 3. This library is free software: you can redistribute it and/or modify it "
+              "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
+    "agpl-3": "This work is licensed under the GNU Affero General Public License, version 3. This program is free software: you can redistribute it and/or modify it "
+              "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
 }
+# Whole licence texts, one file each, named by label.
+TEXTS = Path(__file__).parent / "licence_texts"
 # A run counts from so many words on; runs of one notice are chained over gaps of up to so many words.
 MIN_RUN = 5
 MAX_GAP = 3
+# A passage that nothing sets apart from other licences counts from so many words on, one of a whole licence text from so many.
+MIN_SHARED, MIN_TEXT = 10, 20
 
 
 def words_of(text: str) -> list[str]:
@@ -118,8 +138,11 @@ class NoticeAutomaton:
         if size >= MIN_RUN:
             yield len(words) - size, len(words) - 1, self.labels[state]
 
-    def spans(self, words: list[str]) -> list[tuple[int, int, str]]:
-        """The passages that come from notices: runs of one notice, chained over small gaps."""
+    def spans(self, words: list[str], least: int = MIN_RUN) -> list[tuple[int, int, str]]:
+        """The passages of ``least`` or more words that come from notices: runs of one notice, chained over small gaps.
+
+        One that several notices share has the labels of all.
+        """
         spans: list[list] = []
         open_: dict[str, list] = {}
         for start, end, labels in self.runs(words):
@@ -127,10 +150,16 @@ class NoticeAutomaton:
                 span = open_.get(label)
                 if span and start <= span[1] + MAX_GAP + 1:
                     span[1] = max(span[1], end)
+                    span[3] |= len(labels) == 1
                 else:
-                    open_[label] = [start, end, label]
+                    open_[label] = [start, end, label, len(labels) == 1]
                     spans.append(open_[label])
-        return [tuple(s) for s in spans]
+        return [(a, b, label) for a, b, label, apart in spans if b - a + 1 >= (least if apart else max(least, MIN_SHARED))]
+
+
+def outermost(spans: set[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """The passages, in order, that don't lie within a longer one: the longer one tells related licences apart."""
+    return sorted((a, b, label) for a, b, label in spans if not any(x <= a and b <= y and y - x > b - a for x, y, _ in spans))
 
 
 def phrase_places(words: list[str], phrases: dict[tuple[str, ...], str]) -> list[tuple[int, str]]:
@@ -163,14 +192,17 @@ def licence_mentions(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices
     otherwise the longest quoted passage against 20 words) and ``spans`` (quoted
     passages: first and last word, label).
     """
+    whole = {path.stem: path.read_text(encoding="utf-8") for path in sorted(TEXTS.glob("*.txt"))}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = NoticeAutomaton((label, words_of(text)) for label, text in whole.items())
         automaton = NoticeAutomaton((label, words_of(text)) for label, text in notices.items())
         known = {tuple(words_of(phrase)): label for phrase, label in phrases.items()}
         for batch in batches:
             rows = []
             for text in batch.column(1):
                 words = words_of(text.as_py())
-                places, spans = phrase_places(words, known), automaton.spans(words)
+                places, spans = phrase_places(words, known), outermost({*automaton.spans(words), *texts.spans(words, MIN_TEXT)})
                 base = {label for _, label in places}
                 longest = max((end - start + 1 for start, end, _ in spans), default=0)
                 rows.append((len(words), len(places), places[0][0] if places else None, places[-1][0] if places else None, ",".join(sorted(base)),

@@ -1,7 +1,7 @@
 import random
 import re
 
-from ledgerly.llm.licences import MIN_RUN, NOTICES, PHRASES, NoticeAutomaton, licence_mentions, phrase_places, words_of
+from ledgerly.llm.licences import MIN_RUN, NOTICES, PHRASES, TEXTS, NoticeAutomaton, licence_mentions, phrase_places, words_of
 
 
 def test_matching_statistics_equal_brute_force():
@@ -39,3 +39,12 @@ def test_documents_with_odd_rows(spark):
     assert "gpl-3" in quoted.labels.split(",") and 0 < quoted.score <= 1 and quoted.spans[0].last - quoted.spans[0].first > 14
     assert all(set(r.base_labels.split(",")) <= set(r.labels.split(",")) for r in found if r.base_labels) and set(PHRASES.values()) <= set(NOTICES)
     assert licence_mentions(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_later_parts_and_related_licences_have_their_own_labels(spark):
+    later = {k: " ".join((TEXTS / f"{k}.txt").read_text().split()[-90:]) for k in ("mit", "bsd", "isc")}
+    later["apache-2"] = " ".join((TEXTS / "apache-2.txt").read_text().split()[700:800])
+    named = {k: NOTICES[k] for k in ("cc-by-sa", "cc-by", "gpl-2", "lgpl-2.1", "agpl-3", "odbl")}
+    rows = [*later.items(), *named.items(), ("", "This work is licensed under the terms that we agreed on.")]
+    found = licence_mentions(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")).collect()
+    assert {rows[r.doc_id][0]: r.labels for r in found} == {k: k for k, _ in rows}
