@@ -31,10 +31,11 @@ def store_and_reload(df: DataFrame, path: str, *, partition_by: list[str] | None
     """Write ``df`` as a table at ``path`` and return the stored table.
 
     Reading it back cuts the lineage: later jobs start from the stored files,
-    and a lost executor costs a re-read, not a recomputation.
+    and a lost executor costs a re-read, not a recomputation.  The columns keep
+    their order, although Spark itself puts partition columns last.
     """
     write_table(df, path, partition_by=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 def export_csv(df: DataFrame, path: str, *, mode: str = "errorifexists", sep: str = ",") -> None:
