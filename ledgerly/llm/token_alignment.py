@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 
@@ -27,6 +27,7 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Texts aligned at once, in characters; a longer text is aligned alone.
 CHARACTERS_AT_ONCE = 2_000_000
+NO_IDS = np.zeros(0, np.uint32)
 ALIGNED = ("doc_id {doc_id}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, groups string, "
            "pairs array<long>, times array<long>")
 
@@ -54,7 +55,10 @@ class ByteTokens:
         self.bytes = [b""] * (max(model["vocab"].values()) + 1)
         for token, i in ranks.items():
             self.bytes[i] = token
-        self.encode = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.tokenizer = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.tokenizer.encode_to_numpy(text, disallowed_special=())
 
 
 class PieceTokens:
@@ -94,19 +98,23 @@ class Aligner:
         self.written = [f"{i}{mark}" for i in range(len(self.a.bytes)) for mark in ",|"]
         self.written += [f"{i}{mark}" for i in range(len(self.b.bytes)) for mark in (",", ";", "")]
 
-    def ids(self, text: str) -> tuple[Sequence[int], Sequence[int]]:
-        """The ids of both tokenizers; none if one of them changes the text."""
-        if not text:
-            return [], []
-        a, b, whole = self.a.encode(" " + text), self.b.encode(text), (" " + text).encode()
-        same = all(b"".join(map(x.bytes.__getitem__, ids)) == whole for x, ids in ((self.a, a), (self.b, b)))
-        return (a, b) if same else ([], [])
+    def ids(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The ids of A and of B for each text; none if one of them changes the text."""
+        # one tokenizer after the other: taking turns, they would push each other's tables out of the processor's cache
+        all_a = [self.a.encode(" " + text) if text else NO_IDS for text in texts]
+        all_b = [np.array(self.b.encode(text), np.uint32) if text else NO_IDS for text in texts]
+        for i, text in enumerate(texts):
+            whole = (" " + text).encode()
+            # A takes its tokens from the text as it is, so it can only have left something out
+            if self.lengths_a[all_a[i]].sum() != len(whole) or b"".join(map(self.b.bytes.__getitem__, all_b[i].tolist())) != whole:
+                all_a[i] = all_b[i] = NO_IDS
+        return all_a, all_b
 
     def align(self, texts: list[str], keep_groups: bool) -> list[pa.Array]:
         """The columns of ``ALIGNED`` after ``doc_id``."""
-        ids = [self.ids(text) for text in texts]
-        n_a, n_b = (np.array([len(x[side]) for x in ids], np.int64) for side in (0, 1))
-        a, b = (np.fromiter((i for x in ids for i in x[side]), np.int64, n.sum()) for side, n in ((0, n_a), (1, n_b)))
+        ids = self.ids(texts)
+        n_a, n_b = (np.array([len(x) for x in side], np.int64) for side in ids)
+        a, b = (np.concatenate([NO_IDS, *side]).astype(np.int64) for side in ids)
         del ids
         ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
         docs_a, docs_b = np.cumsum(n_a), np.cumsum(n_b)

@@ -24,7 +24,7 @@ def spans(ids, vocabulary):
     ends = [0]
     for i in ids:
         ends.append(ends[-1] + len(vocabulary[i]))
-    return list(zip(ids, ends, ends[1:]))
+    return list(zip(map(int, ids), ends, ends[1:]))
 
 
 def expected(rows, paths):
@@ -32,7 +32,7 @@ def expected(rows, paths):
     both = ta.Aligner(*paths)
     docs, held = [], Counter()
     for doc_id, text in rows:
-        a, b = (spans(ids, x.bytes) for ids, x in zip(both.ids(text), (both.a, both.b)))
+        a, b = (spans(ids[0], x.bytes) for ids, x in zip(both.ids([text or ""]), (both.a, both.b)))
         links = [(i, j) for i, s, e in a for j, t, f in b if s < f and t < e]
         cuts = sorted({e for _, _, e in a} & {e for _, _, e in b})
         groups = ["|".join(",".join(str(i) for i, s, e in side if start <= s < end) for side in (a, b)) for start, end in zip([0, *cuts], cuts)]
@@ -64,7 +64,7 @@ def test_ids_are_those_of_the_tokenizers_library(paths):
     tokenizer.encode_special_tokens = True
     tokens = ta.ByteTokens(paths[0])
     for text in [t for _, t in corpus() if t]:
-        assert tokens.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+        assert tokens.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_counts_beyond_the_broadcast_limit_give_the_same(spark):
