@@ -9,9 +9,14 @@ from ledgerly.functions.columns import id_list
 
 
 def explode_ids(df: DataFrame, list_col: str, id_col: str, keep: list[str] | None = None,
-                with_position: bool = False) -> DataFrame:
-    """One row per id in a packed list column ('1, 4'); empty markers give no rows."""
+                with_position: bool = False, once: bool = False) -> DataFrame:
+    """One row per id in a packed list column ('1, 4'); empty markers give no rows.
+
+    ``once`` takes an id only once from a list that repeats it.
+    """
     keep = keep or []
+    if once:
+        return df.select(*keep, F.explode(F.array_distinct(id_list(list_col))).alias(id_col))
     if with_position:
         return df.select(*keep, F.posexplode(id_list(list_col)).alias("_pos", id_col))
     return df.select(*keep, F.explode(id_list(list_col)).alias(id_col))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerly.operators.running_totals import running_totals
+
 
 def _order(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -47,47 +49,28 @@ def rank_where(flag: Column, partition_by: Sequence[str], order_by: Sequence[str
     return F.when(flag, F.rank().over(w).cast("int"))
 
 
-def ntile_sums(df: DataFrame, n: int, coarse_keys: Sequence[str], fine_keys: Sequence[str],
-               value_col: str, bucket_col: str = "bucket", total_col: str = "total") -> DataFrame:
-    """Sum of ``value_col`` per ``ntile(n)`` bucket over the order ``coarse_keys, fine_keys``.
+def ntile_sums(df: DataFrame, n: int, order_by: Sequence[str], value_col: str, bucket_col: str = "bucket",
+               total_col: str = "total") -> DataFrame:
+    """Sum of ``value_col`` per ``ntile(n)`` bucket over the order ``order_by``.
 
     Equivalent to numbering all rows 1..N in that order (NULLs first), cutting
     them into ``n`` runs of consecutive rows whose sizes differ by at most one
     (the first ``N mod n`` runs get the extra row) and summing each run, but
-    without a global sort of the rows:
+    no task orders all rows, or all rows of one day or product:
 
-    1. rows are counted per distinct full key (a partial aggregate; rows
-       with equal keys are interchangeable);
-    2. run offsets are prefix sums, computed per coarse group over the small
-       table of coarse-group sizes and within each coarse group over its keys;
-    3. each key group adds ``value * overlap`` to every bucket it overlaps.
+    1. rows are counted per distinct key (a partial aggregate; rows with equal
+       keys are interchangeable);
+    2. each key's place is a running total over range partitions;
+    3. each key adds ``value * overlap`` to every bucket it overlaps.
 
-    ``coarse_keys`` (at least one) must have a bounded number of distinct
-    values, such as month and product: that small table is the only one
-    ordered as a whole.
     One row per bucket that holds rows; ``total_col`` is NULL for a bucket
     whose values are all NULL.
     """
-    keys = [*coarse_keys, *fine_keys]
-    if not coarse_keys:
-        raise ValueError("ntile_sums needs at least one coarse key")
-    if value_col not in keys:
+    if value_col not in order_by:
         raise ValueError("value_col must be one of the ordering keys, so equal keys carry equal values")
-    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
-    within = Window.partitionBy(*coarse_keys).orderBy(*[F.col(k).asc_nulls_first() for k in fine_keys]) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    groups = groups.withColumn("_off", F.sum("_c").over(within) - F.col("_c"))
-    # the groups are now partitioned by the coarse keys, so their sizes need no further shuffle
-    coarse = groups.groupBy(*coarse_keys).agg(F.sum("_c").alias("_cc"))
-    whole = Window.partitionBy(F.lit(0))
-    upto = Window.partitionBy(F.lit(0)).orderBy(*[F.col(k).asc_nulls_first() for k in coarse_keys]) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    coarse = coarse.select(*[F.col(k).alias(f"_ck_{k}") for k in coarse_keys],
-                           (F.sum("_cc").over(upto) - F.col("_cc")).alias("_coff"),
-                           F.sum("_cc").over(whole).alias("_n"))
-    placed = groups.join(coarse, [groups[k].eqNullSafe(coarse[f"_ck_{k}"]) for k in coarse_keys], "inner")
-    start = F.col("_coff") + F.col("_off") + 1
-    end = F.col("_coff") + F.col("_off") + F.col("_c")
+    keys = running_totals(df.groupBy(*order_by).agg(F.count(F.lit(1)).alias("_c")), order_by, {"_before": "_c"})
+    rows = keys.agg(F.sum("_c")).scalar()
+    start, end = F.col("_before") + 1, F.col("_before") + F.col("_c")
     base, rem = F.floor(F.col("_n") / n), F.col("_n") % n
     sums = []
     for k in range(1, n + 1):
@@ -98,7 +81,7 @@ def ntile_sums(df: DataFrame, n: int, coarse_keys: Sequence[str], fine_keys: Seq
             F.lit(k).alias(bucket_col),
             F.sum(F.when(overlap > 0, overlap * F.col(value_col))).alias(total_col),
             F.sum(overlap).alias("_rows")))
-    per_bucket = placed.agg(F.array(*sums).alias("_b")).select(F.explode("_b").alias("_b")).select("_b.*")
+    per_bucket = keys.withColumn("_n", rows).agg(F.array(*sums).alias("_b")).select(F.explode("_b").alias("_b")).select("_b.*")
     return per_bucket.filter(F.col("_rows") > 0).drop("_rows")
 
 

@@ -116,12 +116,12 @@ def peak_row_quartile(sales: DataFrame, year: int = 2020, buckets: int = 4) -> D
 
     Rows are ordered by date, product_code, customer_code, sold_quantity
     (NULLs first).  The runs are computed by ``ntile_sums`` without a global
-    sort; months and products form the coarse level of the ordering.
+    sort.
     """
     rows = sales.filter(F.col("fiscal_year") == year).select(
         "date", "product_code", "customer_code", "sold_quantity")
-    totals = ntile_sums(rows, buckets, ["date", "product_code"], ["customer_code", "sold_quantity"],
-                        "sold_quantity", bucket_col="quarter", total_col="total_sold_quantity")
+    totals = ntile_sums(rows, buckets, ["date", "product_code", "customer_code", "sold_quantity"], "sold_quantity",
+                        bucket_col="quarter", total_col="total_sold_quantity")
     return (totals.select(F.col("quarter").cast("int"), F.col("total_sold_quantity").cast("long"))
             .orderBy(F.col("total_sold_quantity").desc_nulls_last(), F.col("quarter").asc()).limit(1))
 
@@ -162,13 +162,11 @@ def sales_margin(priced: DataFrame) -> DataFrame:
 
 def channel_share(sales: DataFrame, customers: DataFrame, prices: DataFrame, year: int = 2021) -> DataFrame:
     """Gross sales in millions per channel in a fiscal year, with each channel's share of the total."""
-    # quantities are summed per customer and product first; the joins and the decimal products then
-    # see one row per pair, bounded by the dimensions rather than by the sales rows
-    quantities = (sales.filter(F.col("fiscal_year") == year)
-                  .groupBy("customer_code", "product_code", "fiscal_year").agg(F.sum("sold_quantity").alias("q")))
-    priced = (quantities.join(customers.select("customer_code", "channel"), "customer_code", "inner")
-              .join(_unique_prices(prices).filter(F.col("fiscal_year") == year),
-                    ["product_code", "fiscal_year"], "inner"))
+    # customers are few and become channels first; quantities are then summed per channel and product, so
+    # prices and decimal products meet a few thousand rows however many sales there are
+    quantities = (sales.filter(F.col("fiscal_year") == year).join(customers.select("customer_code", "channel"), "customer_code", "inner")
+                  .groupBy("channel", "product_code", "fiscal_year").agg(F.sum("sold_quantity").alias("q")))
+    priced = quantities.join(_unique_prices(prices).filter(F.col("fiscal_year") == year), ["product_code", "fiscal_year"], "inner")
     per_channel = priced.groupBy("channel").agg(F.sum(F.col("q") * F.col("gross_price")).alias("amount"))
     per_channel = per_channel.withColumn("_grand", F.sum("amount").over(Window.partitionBy(F.lit(0))))
     return per_channel.select(

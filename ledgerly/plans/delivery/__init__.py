@@ -18,13 +18,14 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from ledgerly.functions.columns import (exact_ratio, id_list, int_div, is_empty_list, leading_int,
                                         minutes_between, nullify, number_before_unit, padded_weekday,
                                         safe_corr, week_from_jan1)
 from ledgerly.operators.cleaning import check_domain
 from ledgerly.operators.lists import explode_ids, name_lists
-from ledgerly.sources.sinks import run_folder, store_and_reload
+from ledgerly.sources.sinks import run_folder, store_and_reload, store_in_buckets
 from ledgerly.sources.tables import Tables
 
 PICKUP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -52,24 +53,34 @@ def _pickup(c: Column) -> Column:
 
 def _done_orders(trips: DataFrame) -> DataFrame:
     """Orders whose trip has a duration; reads two columns, and repeated trips don't matter to a semi join."""
-    return trips.filter(leading_int(nullify("duration", ["null"]), "duration").isNotNull()).select("order_id")
+    duration = F.col("duration") if _are_clean(trips) else leading_int(nullify("duration", ["null"]), "duration")
+    return trips.filter(duration.isNotNull()).select("order_id")
 
 
-def clean_trips(trips: DataFrame) -> DataFrame:
+def _are_clean(trips: DataFrame) -> bool:
+    return isinstance(trips.schema["duration"].dataType, IntegerType)
+
+
+def clean_trips(trips: DataFrame, *columns: str) -> DataFrame:
     """Typed trips, one per distinct raw row: pickup timestamp, km, minutes, cancellation.
 
     'null' and NULL give NULL in pickup_time, distance and duration;
     distance is the number before an optional 'km'; duration the leading
     digits ('105 mins' is 105); cancellation '' and 'null' become NULL.
+
+    Only ``columns`` are read and returned, all by default.  Trips that are clean
+    already, such as the stored table, are taken as they are, so every report can start from either.
     """
-    # a hash aggregate on the whole row: its partial step collapses copies before the shuffle, so an
+    columns = columns or ("order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation")
+    if _are_clean(trips):
+        return trips.select(*columns)
+    typed = {"pickup_time": lambda: _pickup(F.col("pickup_time")),
+             "distance": lambda: number_before_unit(nullify("distance", ["null"]), "km", "distance"),
+             "duration": lambda: leading_int(nullify("duration", ["null"]), "duration"),
+             "cancellation": lambda: nullify("cancellation")}
+    # a hash aggregate on the row: its partial step collapses copies before the shuffle, so an
     # order id repeated in a third of the rows leaves each task as one row
-    return trips.distinct().select(
-        "order_id", "runner_id",
-        _pickup(F.col("pickup_time")).alias("pickup_time"),
-        number_before_unit(nullify("distance", ["null"]), "km", "distance").alias("distance"),
-        leading_int(nullify("duration", ["null"]), "duration").alias("duration"),
-        nullify("cancellation").alias("cancellation"))
+    return trips.select(*columns).distinct().select(*[typed[c]().alias(c) if c in typed else c for c in columns])
 
 
 def _per_order(lines: DataFrame) -> DataFrame:
@@ -155,7 +166,7 @@ def weekday_volume(lines: DataFrame) -> DataFrame:
 
 def _picked_up_orders(lines: DataFrame, trips: DataFrame) -> DataFrame:
     """Delivered orders with lines: runner, pickup, first order time and size."""
-    picked = clean_trips(trips).filter(F.col("cancellation").isNull() & F.col("pickup_time").isNotNull())
+    picked = clean_trips(trips, "order_id", "runner_id", "pickup_time", "cancellation").filter(F.col("cancellation").isNull() & F.col("pickup_time").isNotNull())
     return picked.join(_per_order(lines), "order_id", "inner").withColumn(
         "wait", minutes_between("order_time", "pickup_time"))
 
@@ -172,14 +183,14 @@ def size_prep_correlation(lines: DataFrame, trips: DataFrame) -> DataFrame:
 
 def customer_distance(lines: DataFrame, trips: DataFrame) -> DataFrame:
     """Mean trip distance per customer over their pizzas; cancelled orders left out."""
-    typed = clean_trips(trips).select("order_id", "distance", "cancellation")
+    typed = clean_trips(trips, "order_id", "distance", "cancellation")
     kept = lines.select("order_id", "customer_id").join(typed, "order_id", "left").filter(
         F.col("cancellation").isNull())
     return kept.groupBy("customer_id").agg(F.avg("distance").alias("avg_distance"))
 
 
 def duration_range(trips: DataFrame) -> DataFrame:
-    done = clean_trips(trips).filter(F.col("cancellation").isNull() & F.col("duration").isNotNull())
+    done = clean_trips(trips, "duration", "cancellation").filter(F.col("cancellation").isNull() & F.col("duration").isNotNull())
     return done.agg((F.max("duration") - F.min("duration")).cast("int").alias("diff"))
 
 
@@ -195,7 +206,7 @@ def _with_speed(df: DataFrame, out: str = "avg_speed") -> DataFrame:
 
 def delivery_speed(lines: DataFrame, trips: DataFrame) -> DataFrame:
     """Every trip with a duration: its pizza count and average speed."""
-    done = clean_trips(trips).filter(F.col("duration").isNotNull())
+    done = clean_trips(trips, "order_id", "runner_id", "distance", "duration").filter(F.col("duration").isNotNull())
     counts = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("pizza_count"))
     joined = done.join(counts, "order_id", "left")
     return _with_speed(joined).select(
@@ -208,7 +219,7 @@ def runner_success_rate(trips: DataFrame, rounded: bool = False) -> DataFrame:
     Truncated to a whole number (2 of 3 is 66); ``rounded=True`` rounds half
     away from zero instead (67).
     """
-    typed = clean_trips(trips)
+    typed = clean_trips(trips, "order_id", "runner_id", "duration")
     done = F.col("duration").isNotNull() & (F.col("duration") != 0)
     per_runner = typed.groupBy("runner_id").agg(F.count_if(done).alias("_done"), F.count(F.lit(1)).alias("_all"))
     pct = exact_ratio("_done", "_all", 0, factor=100).cast("long") if rounded else \
@@ -262,12 +273,14 @@ def recipe_ingredients_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extra_counts(lines: DataFrame) -> DataFrame:
-    return explode_ids(lines, "extras", "topping_id").groupBy("topping_id").agg(
+    """How many pizzas have each topping as an extra; one listed twice for a pizza counts once."""
+    return explode_ids(lines, "extras", "topping_id", once=True).groupBy("topping_id").agg(
         F.count(F.lit(1)).alias("tally"))
 
 
 def exclusion_counts(lines: DataFrame) -> DataFrame:
-    return explode_ids(lines, "exclusions", "topping_id").groupBy("topping_id").agg(
+    """How many pizzas leave each topping out; one listed twice for a pizza counts once."""
+    return explode_ids(lines, "exclusions", "topping_id", once=True).groupBy("topping_id").agg(
         F.count(F.lit(1)).alias("count_exclusion"))
 
 
@@ -351,7 +364,7 @@ def net_profit(lines: DataFrame, trips: DataFrame, prices: dict[int, int] | None
     pizza.  Computed in decimals, so the result is exact before its final
     rounding.
     """
-    typed = clean_trips(trips).filter(F.col("distance").isNotNull()).select("order_id", "distance")
+    typed = clean_trips(trips, "order_id", "distance").filter(F.col("distance").isNotNull())
     price = _price(F.col("pizza_id"), prices or PRICES)
     per_order = lines.groupBy("order_id").agg(F.sum(price).alias("income"), F.count(F.lit(1)).alias("pizzas"))
     rows = per_order.join(typed, "order_id", "inner")
@@ -381,7 +394,7 @@ def runner_ratings(lines: DataFrame, trips: DataFrame, ratings=None) -> DataFram
     DataFrame of (order_id, rating).  Any other label fails the job, also one of
     an order that was not delivered.
     """
-    delivered = clean_trips(trips).filter(F.col("cancellation").isNull()).select("order_id", "runner_id")
+    delivered = clean_trips(trips, "order_id", "runner_id", "cancellation").filter(F.col("cancellation").isNull()).select("order_id", "runner_id")
     customers = lines.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
     rated = delivered.join(customers, "order_id", "left")
     given = _ratings_frame(lines.sparkSession, ratings)
@@ -444,6 +457,19 @@ def clean_runner_orders_job(spark: SparkSession, tables_dir: str, out_path: str
     return store_and_reload(clean_trips(Tables(spark, tables_dir).runner_orders), path)
 
 
+def store_delivery_tables(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                          buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store the clean order lines and trips, both in buckets of orders; returns the two tables.
+
+    Every report that joins orders and trips takes them in place of the raw tables, and then
+    needs no shuffle for the join: rows of one order lie in the same bucket of both.
+    """
+    path = out_path or run_folder(spark, "delivery_tables")
+    lines, trips = _tables(spark, tables_dir)
+    return (store_in_buckets(clean_lines(lines), f"{path}/customer_orders", "order_id", buckets),
+            store_in_buckets(clean_trips(trips), f"{path}/runner_orders", "order_id", buckets))
+
+
 def order_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_counts(_tables(spark, tables_dir)[0])
 

@@ -5,19 +5,21 @@ purchases), ``diner_menu`` (a small price list) and ``diner_members`` (join
 date per member; a repeated member row is an exact copy).
 
 Sales are heavily skewed toward a few customers and items.  Every per-customer
-result is therefore a partial aggregate, per-customer extremes are found by
-aggregate plus semi join, and ranks come from counts per (customer, date)
-instead of one sorted window per customer.  The menu is joined after it has
+result is therefore a partial aggregate, and per-customer extremes are found by
+aggregate plus semi join.  Where purchases meet the members, they are first
+counted per customer, day and item.  A customer with a third of all sales then brings
+a few thousand counts to the join (days times menu items), and jobs that
+return every purchase repeat the rows afterwards, spread over all tasks.  The menu is joined after it has
 been reduced to the columns used; Spark broadcasts it when its size
 estimate is below the broadcast threshold and shuffles otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerly.operators.ranking import rank_from_counts
+from ledgerly.operators.repeats import repeat_rows
 from ledgerly.operators.sequences import rows_at_group_extreme
 from ledgerly.sources.tables import Tables
 
@@ -64,8 +66,13 @@ def favourite_items(sales: DataFrame, menu: DataFrame) -> DataFrame:
     return top.select(F.col("customer_id").alias("id"), F.col("product_name").alias("name"))
 
 
+def purchase_counts(sales: DataFrame) -> DataFrame:
+    """How many of each item (``n``) each customer bought on each day."""
+    return sales.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
+
+
 def _member_purchases(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    return (sales.join(_members(members), "customer_id", "inner")
+    return (purchase_counts(sales).join(_members(members), "customer_id", "inner")
             .join(_menu(menu), "product_id", "inner"))
 
 
@@ -73,14 +80,14 @@ def first_after_joining(sales: DataFrame, menu: DataFrame, members: DataFrame) -
     """Purchases on each member's first order date strictly after joining; a bag."""
     after = _member_purchases(sales, menu, members).filter(F.col("order_date") > F.col("join_date"))
     first = rows_at_group_extreme(after, ["customer_id"], "order_date")
-    return first.select(F.col("customer_id").alias("id"), F.col("product_name").alias("name"))
+    return repeat_rows(first.select(F.col("customer_id").alias("id"), F.col("product_name").alias("name"), "n"), "n")
 
 
 def last_before_joining(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Purchases on each member's last order date strictly before joining; a bag."""
     before = _member_purchases(sales, menu, members).filter(F.col("order_date") < F.col("join_date"))
     last = rows_at_group_extreme(before, ["customer_id"], "order_date", latest=True)
-    return last.select(F.col("customer_id").alias("id"), F.col("product_name").alias("name"))
+    return repeat_rows(last.select(F.col("customer_id").alias("id"), F.col("product_name").alias("name"), "n"), "n")
 
 
 def spend_before_joining(sales: DataFrame, menu: DataFrame, members: DataFrame,
@@ -90,9 +97,9 @@ def spend_before_joining(sales: DataFrame, menu: DataFrame, members: DataFrame,
     ``count_items=True`` counts every item bought instead of distinct item names.
     """
     before = _member_purchases(sales, menu, members).filter(F.col("order_date") < F.col("join_date"))
-    orders = F.count(F.lit(1)) if count_items else F.count_distinct("product_name")
+    orders = F.sum("n") if count_items else F.count_distinct("product_name")
     return before.groupBy(F.col("customer_id").alias("id")).agg(
-        orders.alias("total_orders"), F.sum("price").cast("long").alias("total_spent"))
+        orders.alias("total_orders"), F.sum(F.col("n") * F.col("price")).alias("total_spent"))
 
 
 def loyalty_points(sales: DataFrame, menu: DataFrame, bonus_item: str = "ramen bowl",
@@ -117,28 +124,35 @@ def promo_points(sales: DataFrame, menu: DataFrame, members: DataFrame, bonus_it
     """
     window = (F.col("order_date") <= F.lit(until).cast("date")) if until is not None else \
         (F.month("order_date") == month)
-    rows = (sales.filter(window)
+    rows = (purchase_counts(sales.filter(window))
             .join(_members(members), "customer_id", "inner")
             .join(_menu(menu), "product_id", "left"))
     in_promo = F.col("order_date").between(F.col("join_date"), F.date_add("join_date", promo_days))
     per_dollar = (F.when(in_promo, bonus_rate).when(F.col("product_name") == bonus_item, bonus_rate)
                   .otherwise(rate))
-    return rows.groupBy("customer_id").agg(F.sum(F.col("price") * per_dollar).cast("long").alias("total_pts"))
+    return rows.groupBy("customer_id").agg(F.sum(F.col("n") * F.col("price") * per_dollar).alias("total_pts"))
 
 
-def member_ledger(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Every purchase with its item, price and 'Y' when the buyer was a member that day."""
-    rows = (sales.join(_members(members), "customer_id", "left")
+def _counted_ledger(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    rows = (purchase_counts(sales).join(_members(members), "customer_id", "left")
             .join(_menu(menu), "product_id", "left"))
     member = F.when(F.col("join_date").isNotNull() & (F.col("order_date") >= F.col("join_date")), "Y") \
         .otherwise("N")
-    return rows.select("customer_id", "order_date", "product_name", "price", member.alias("member"))
+    return rows.select("customer_id", "order_date", "product_name", "price", member.alias("member"), "n")
+
+
+def member_ledger(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Every purchase with its item, price and 'Y' when the buyer was a member that day."""
+    return repeat_rows(_counted_ledger(sales, menu, members), "n")
 
 
 def ranked_member_ledger(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """The member ledger with the date rank of each member purchase within its customer (1, 1, 3)."""
-    ledger = member_ledger(sales, menu, members)
-    return rank_from_counts(ledger, ["customer_id"], "order_date", "ranking", where=F.col("member") == "Y")
+    # the purchases of all earlier days, counted over one row per day and item
+    earlier = Window.partitionBy("customer_id", "member").orderBy(F.unix_date("order_date")).rangeBetween(Window.unboundedPreceding, -1)
+    rank = F.when(F.col("member") == "Y", F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1).cast("int")
+    ledger = _counted_ledger(sales, menu, members).withColumn("ranking", rank)
+    return repeat_rows(ledger, "n")
 
 
 def monthly_buyers_approx(sales: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerly.session import shared_dir
 
@@ -38,6 +39,29 @@ def store_and_reload(df: DataFrame, path: str, *, partition_by: list[str] | None
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
+def store_in_buckets(df: DataFrame, path: str, by: str, buckets: int | None = None) -> DataFrame:
+    """Write ``df`` at ``path`` in ``buckets`` files by a hash of ``by``, sorted by it, and return the stored table.
+
+    Tables in equally many buckets of the same key are joined and grouped by it without a
+    shuffle.  Default: one bucket per shuffle partition.  What the buckets are is kept in the session's
+    catalogue; ``open_buckets`` enters them again in another session.
+    """
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    name = f"buckets_{uuid.uuid4().hex}"
+    (df.repartition(buckets, by).write.format("parquet").bucketBy(buckets, by).sortBy(by)
+       .option("path", path).saveAsTable(name))
+    return df.sparkSession.table(name)
+
+
+def open_buckets(spark: SparkSession, path: str, schema: StructType, by: str, buckets: int) -> DataFrame:
+    """A table that ``store_in_buckets`` wrote in another session, with its buckets."""
+    name = f"buckets_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{by}`) SORTED BY (`{by}`) INTO {buckets} BUCKETS "
+              f"LOCATION '{path}'")
+    return spark.table(name)
+
+
 def export_csv(df: DataFrame, path: str, *, mode: str = "errorifexists", sep: str = ",") -> None:
     """Hand a table to a BI tool as CSV with a header; one file per task."""
     (df.write.mode(mode)

@@ -18,7 +18,7 @@ def _rows(seed, n=400):
 def test_ntile_sums_equals_ntile_window(spark):
     for seed, n in [(1, 400), (2, 7), (3, 1), (4, 9)]:
         df = spark.createDataFrame(_rows(seed, n), "d int, p string, c int, q int")
-        got = {r.bucket: r.total for r in ntile_sums(df, 4, ["d", "p"], ["c", "q"], "q").collect()}
+        got = {r.bucket: r.total for r in ntile_sums(df, 4, ["d", "p", "c", "q"], "q").collect()}
         order = [F.col(c).asc_nulls_first() for c in ["d", "p", "c", "q"]]
         brute = (df.withColumn("bucket", F.ntile(4).over(Window.orderBy(*order)))
                  .groupBy("bucket").agg(F.sum("q").alias("total")))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ledgerly.plans import loyalty as ly
 from ledgerly.sources.schemas import schema_of
 
-SKEW_CONF = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+SKEW_CONF = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
              "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -67,6 +68,26 @@ def test_first_purchases_after_joining_with_a_hot_customer(spark, skewed):
     assert _bag(got) == _bag(want)
 
 
+@pytest.mark.parametrize("job", [ly.member_ledger, ly.ranked_member_ledger])
+def test_no_task_gets_all_rows_of_a_hot_customer(spark, skewed, job):
+    """With broadcasts off, the join sees counts only, and the repeated rows are spread over the tasks."""
+    sales, menu, members = skewed
+    hot = F.col("customer_id") == "HOT"
+    bought = sales.filter(hot).count()
+    counted = ly.purchase_counts(sales.unionAll(sales).unionAll(sales)).filter(hot)
+    assert counted.count() == sales.filter(hot).distinct().count() < bought
+    tasks = job(sales, menu, members).filter(hot).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == bought and max(r["count"] for r in tasks) < bought / 2
+
+
+def test_copies_of_one_row_are_made_by_several_tasks(spark, skewed):
+    from ledgerly.operators.repeats import repeat_rows
+    df = spark.createDataFrame([("a", 95), ("b", 1), ("c", 0), (None, 3), ("d", None)], "k string, n long")
+    got = repeat_rows(df, "n", at_once=10)
+    assert {r.k: r["count"] for r in got.groupBy("k").count().collect()} == {"a": 95, "b": 1, None: 3}
+    assert got.filter("k = 'a'").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_trips_with_a_hot_order_id(spark, skewed):
     from ledgerly.plans import delivery as dl
     rows = [(i, 1 + i % 4, "2021-01-01 18:10:00", f"{i % 20}km", f"{10 + i % 30} mins", "") for i in range(1, 400)]
