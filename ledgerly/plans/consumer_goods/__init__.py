@@ -12,10 +12,11 @@ shuffled data is bounded by products and customers rather than by sales rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerly.functions.columns import exact_ratio, fiscal_quarter
+from ledgerly.operators.forecasts import seasonal_forecast
 from ledgerly.operators.ranking import ntile_sums, rows_at_extremes, top_k_with_ties
 from ledgerly.sources.sinks import run_folder, store_and_reload, write_table
 from ledgerly.sources.tables import Tables
@@ -160,6 +161,39 @@ def sales_margin(priced: DataFrame) -> DataFrame:
     return sums.withColumn("margin_pct", F.try_divide(margin, F.col("net_sales")))
 
 
+def sales_change_breakdown(sales: DataFrame, products: DataFrame, prices: DataFrame, before: int = 2020, after: int = 2021) -> DataFrame:
+    """What changed gross sales between two fiscal years, per division: volume, price, new and dropped products.
+
+    Sales of catalogue products with a price in their year count.  Volume is valued at
+    the old prices and the price change at the new volume, so the four effects add up to the change exactly.
+    """
+    sold = (sales.filter(F.col("fiscal_year").isin(before, after) & F.col("sold_quantity").isNotNull())
+            .groupBy("product_code", "fiscal_year").agg(F.sum("sold_quantity").alias("q")))
+    priced = sold.join(_unique_prices(prices), ["product_code", "fiscal_year"])
+
+    def of(year: int, column: str) -> Column:
+        return F.max(F.when(F.col("fiscal_year") == year, F.col(column)))
+    both = priced.groupBy("product_code").agg(of(before, "q").alias("q0"), of(after, "q").alias("q1"),
+                                              of(before, "gross_price").alias("p0"), of(after, "gross_price").alias("p1"))
+    q0, q1, p0, p1 = map(F.col, ("q0", "q1", "p0", "p1"))
+    parts = {"sales_before": q0 * p0, "volume_effect": (q1 - q0) * p0, "price_effect": (p1 - p0) * q1,
+             "new_products": F.when(q0.isNull(), q1 * p1), "dropped_products": F.when(q1.isNull(), -q0 * p0), "sales_after": q1 * p1}
+    return both.join(products.select("product_code", "division"), "product_code").groupBy("division").agg(
+        *[F.coalesce(F.sum(part), F.lit(0)).cast("decimal(38,4)").alias(name) for name, part in parts.items()])
+
+
+def monthly_demand(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Quantity sold per division and month; products that the catalogue lacks are left out."""
+    per_product = sales.groupBy("date", "product_code").agg(F.sum("sold_quantity").alias("q"))
+    return (per_product.join(products.select("product_code", "division"), "product_code")
+            .groupBy("division", F.col("date").alias("month")).agg(F.sum("q").alias("quantity")))
+
+
+def demand_forecast(sales: DataFrame, products: DataFrame, months: int = 12) -> DataFrame:
+    """The quantity that each division will sell in each of the next ``months`` months, with a range for 19 of 20 cases."""
+    return seasonal_forecast(monthly_demand(sales, products), "division", "month", "quantity", months)
+
+
 def channel_share(sales: DataFrame, customers: DataFrame, prices: DataFrame, year: int = 2021) -> DataFrame:
     """Gross sales in millions per channel in a fiscal year, with each channel's share of the total."""
     # customers are few and become channels first; quantities are then summed per channel and product, so
@@ -242,6 +276,16 @@ def top_discounts_job(spark: SparkSession, tables_dir: str, **params) -> DataFra
 
 
 
+def sales_change_breakdown_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sales_change_breakdown(t.fact_sales_monthly, t.dim_product, t.fact_gross_price, **params)
+
+
+def demand_forecast_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return demand_forecast(t.fact_sales_monthly, t.dim_product, **params)
+
+
 def customer_markets_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return customer_markets(Tables(spark, tables_dir).dim_customer, **params)
 

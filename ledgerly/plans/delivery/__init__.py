@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -162,6 +162,29 @@ def weekday_volume(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pizza_sold"))
 
 
+def active_customers(lines: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """For every day, how many different customers ordered in the last 1, 7 and 28 days (``active_1``, ...).
+
+    A customer counts from each day with an order until the span is over or their next day with an order
+    begins, so these stretches never overlap.  Their beginnings and ends are counted per day and added
+    up over the calendar: orders are read once, and no day's customers are held in one place.
+    """
+    day = F.to_date("order_time")
+    days = lines.select("customer_id", day.alias("day")).filter(F.col("day").isNotNull()).distinct()
+    following = days.withColumn("next", F.lead("day").over(Window.partitionBy("customer_id").orderBy("day")))
+
+    def change(at: Column, **counts: int) -> Column:
+        return F.struct(at.alias("day"), *[F.lit(counts.get(f"active_{s}", 0)).alias(f"active_{s}") for s in spans])
+    begins = change(F.col("day"), **{f"active_{s}": 1 for s in spans})
+    ends = [change(F.least(F.date_add("day", s), "next"), **{f"active_{s}": -1}) for s in spans]
+    names = [f"active_{s}" for s in spans]
+    changes = (following.select(F.explode(F.array(begins, *ends)).alias("c")).select("c.*")
+               .groupBy("day").agg(*[F.sum(n).alias(n) for n in names]))
+    calendar = days.agg(F.min("day").alias("a"), F.max("day").alias("b")).filter("a is not null").select(F.explode(F.sequence("a", "b")).alias("day"))
+    upto = Window.partitionBy(F.lit(0)).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return calendar.join(changes, "day", "left").select("day", *[F.coalesce(F.sum(n).over(upto), F.lit(0)).cast("long").alias(n) for n in names])
+
+
 # --- timing and distance ----------------------------------------------------
 
 def _picked_up_orders(lines: DataFrame, trips: DataFrame) -> DataFrame:
@@ -506,6 +529,10 @@ def weekday_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekday_volume(_tables(spark, tables_dir)[0])
 
 
+def active_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return active_customers(_tables(spark, tables_dir)[0])
+
+
 def pickup_delay_by_runner_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pickup_delay_by_runner(*_tables(spark, tables_dir))
 

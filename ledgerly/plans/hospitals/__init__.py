@@ -26,9 +26,14 @@ def load_hospital_outcomes_csv(spark: SparkSession, path: str, encoding: str = "
     return read_csv_table(spark, path, "hospital_outcomes", encoding=encoding)
 
 
-def load_hospital_file(spark: SparkSession, path: str, encoding: str = "windows-1251", out_path: str | None = None) -> DataFrame:
-    """Load the published file (CSV with header, line breaks allowed inside quotes) and store it as a typed table."""
-    raw = read_csv_table(spark, path, "hospital_outcomes", encoding=encoding, line_breaks=True)
+def load_hospital_file(spark: SparkSession, path: str, encoding: str = "windows-1251", out_path: str | None = None,
+                       line_breaks: bool = True) -> DataFrame:
+    """Load the published file (CSV with header) and store it as a typed table.
+
+    Quoted texts may hold line breaks; for that, a single task reads each file.  A
+    large file without them is read by many tasks with ``line_breaks=False``.
+    """
+    raw = read_csv_table(spark, path, "hospital_outcomes", encoding=encoding, line_breaks=line_breaks)
     return store_and_reload(raw, out_path or f"{run_folder(spark, 'hospital_file')}/hospital_outcomes")
 
 
@@ -61,6 +66,23 @@ def yearly_death_stats(clean: DataFrame) -> DataFrame:
         F.max("death_count").alias("max_death_yearly"))
 
 
+def hospital_mortality_ratio(clean: DataFrame) -> DataFrame:
+    """Each hospital's deaths against those expected for its cases, over all years.
+
+    Expected are the deaths that its cases would have had at the general rate of their year and
+    condition, so a hospital isn't blamed for its size or for hard cases.  Above 1 means more deaths than expected.
+    """
+    grain = ["incident_year", "procedure_condition"]
+    full = clean.filter(F.col("death_count").isNotNull() & F.col("cases").isNotNull())
+    sums = full.groupBy("hospital_id", *grain).agg(F.min("hospital").alias("hospital"), F.sum("cases").alias("cases"), F.sum("death_count").alias("deaths"))
+    general = sums.groupBy(*grain).agg(F.coalesce(F.try_divide(F.sum("deaths").cast("double"), F.sum("cases").cast("double")), F.lit(0.0)).alias("rate"))
+    same = [F.col(f"h.{c}").eqNullSafe(F.col(f"g.{c}")) for c in grain]
+    rated = sums.filter(F.col("hospital_id").isNotNull()).alias("h").join(general.alias("g"), same)
+    total = rated.groupBy("hospital_id").agg(F.min("hospital").alias("hospital"), F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"),
+                                             F.sum(F.col("cases") * F.col("rate")).alias("expected_deaths"))
+    return total.withColumn("mortality_ratio", F.try_divide(F.col("deaths").cast("double"), F.col("expected_deaths")))
+
+
 def deaths_by_year(clean: DataFrame) -> DataFrame:
     return clean.groupBy("incident_year").agg(F.sum("death_count").cast("long").alias("total_deaths"))
 
@@ -163,6 +185,10 @@ def yearly_death_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly_death_stats(_clean(spark, tables_dir))
 
 
+def hospital_mortality_ratio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hospital_mortality_ratio(_clean(spark, tables_dir))
+
+
 def deaths_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deaths_by_year(_clean(spark, tables_dir))
 

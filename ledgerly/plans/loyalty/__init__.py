@@ -155,6 +155,27 @@ def ranked_member_ledger(sales: DataFrame, menu: DataFrame, members: DataFrame)
     return repeat_rows(ledger, "n")
 
 
+def items_bought_together(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Pairs of menu items bought on one visit (customer and day), and how much more often than by chance.
+
+    ``lift`` compares the visits with both items to those expected if customers chose them independently.
+    Visits with the same items are counted first, and only these combinations are taken apart into pairs.
+    """
+    known = sales.join(_menu(menu), "product_id", "left_semi")
+    visits = known.groupBy("customer_id", "order_date").agg(F.sort_array(F.collect_set("product_id")).alias("items"))
+    baskets = visits.groupBy("items").agg(F.count(F.lit(1)).alias("n"))
+    single = baskets.select("n", F.explode("items").alias("product_id")).groupBy("product_id").agg(F.sum("n").alias("visits"))
+    firsts = baskets.select("n", "items", F.posexplode("items").alias("at", "product_id_a"))
+    pairs = (firsts.select("n", "product_id_a", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("product_id_b"))
+             .groupBy("product_id_a", "product_id_b").agg(F.sum("n").alias("visits_together")))
+    named = single.join(menu.select("product_id", "product_name"), "product_id")
+    for side in "ab":
+        pairs = pairs.join(named.select(*[F.col(c).alias(f"{c}_{side}") for c in named.columns]), f"product_id_{side}")
+    every = baskets.agg(F.sum("n")).scalar()
+    lift = F.col("visits_together").cast("double") * every / (F.col("visits_a").cast("double") * F.col("visits_b"))
+    return pairs.select("product_id_a", "product_name_a", "product_id_b", "product_name_b", "visits_together", lift.alias("lift"))
+
+
 def monthly_buyers_approx(sales: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct buyers per month (HyperLogLog++; standard error ``relative_error``).
 
@@ -226,5 +247,10 @@ def ranked_member_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked_member_ledger(t.diner_sales, t.diner_menu, t.diner_members)
 
 
+def items_bought_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return items_bought_together(t.diner_sales, t.diner_menu)
+
+
 def monthly_buyers_approx_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return monthly_buyers_approx(Tables(spark, tables_dir).diner_sales, **params)

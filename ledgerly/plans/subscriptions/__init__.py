@@ -21,10 +21,14 @@ from pyspark.sql import functions as F
 from ledgerly.functions.columns import exact_ratio
 from ledgerly.operators.ranking import rank_from_counts
 from ledgerly.operators.sequences import state_at
+from ledgerly.sources.sinks import run_folder, store_and_reload
 from ledgerly.sources.tables import Tables
 
 # Plan names by plan_id.
 PLAN_NAMES = {0: "trial", 1: "basic monthly", 2: "pro monthly", 3: "pro annual", 4: "churn"}
+# Prices of the plans that are paid every month and every year.
+MONTHLY_PRICES = {1: "9.90", 2: "19.90"}
+YEARLY_PRICES = {3: "199.00"}
 TRIAL, BASIC, PRO, ANNUAL, CHURN = 0, 1, 2, 3, 4
 
 
@@ -217,12 +221,37 @@ def cohort_retention(subs: DataFrame) -> DataFrame:
                          exact_ratio("retained", "customers", 2, factor=100, precision=10).alias("retention_pct"))
 
 
+def subscription_payments(subs: DataFrame, monthly: dict[int, str] | None = None, yearly: dict[int, str] | None = None) -> DataFrame:
+    """Every payment that subscribers owe: on the first day of a plan and then each month or year while it holds.
+
+    ``monthly`` and ``yearly`` map plans to prices.  A plan holds until the day before the
+    customer's next one, and the last one until the latest date in the log.  Where a month lacks the day, its last day is
+    taken.  Rows without a plan or a date are ignored, and of several plans from one day the highest counts.
+    """
+    prices = {plan: (price, months) for table, months in ((monthly or MONTHLY_PRICES, 1), (yearly or YEARLY_PRICES, 12)) for plan, price in table.items()}
+    changes = (subs.filter(F.col("plan_id").isNotNull() & F.col("start_date").isNotNull())
+               .groupBy("customer_id", "start_date").agg(F.max("plan_id").alias("plan_id")))
+    following = F.lead("start_date").over(Window.partitionBy("customer_id").orderBy("start_date"))
+    held = changes.withColumn("until", F.coalesce(F.date_sub(following, 1), changes.agg(F.max("start_date")).scalar()))
+    price, every = (F.coalesce(*[F.when(F.col("plan_id") == plan, F.lit(value[i])) for plan, value in prices.items()]) for i in (0, 1))
+    months = (F.year("until") - F.year("start_date")) * 12 + F.month("until") - F.month("start_date")
+    due = held.withColumns({"amount": price.cast("decimal(10,2)"), "every": every}).filter(F.col("amount").isNotNull()).withColumn(
+        "payment_date", F.explode(F.transform(F.sequence(F.lit(0), months, F.col("every")), lambda m: F.add_months("start_date", m))))
+    return due.filter(F.col("payment_date") <= F.col("until")).select("customer_id", "payment_date", "plan_id", "amount")
+
+
 # --- jobs over a folder of tables -------------------------------------------
 
 def _subs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).subscriptions
 
 
+def subscription_payments_job(spark: SparkSession, tables_dir: str, out_path: str | None = None, **params) -> DataFrame:
+    """Store all payments owed; returns the stored table."""
+    payments = subscription_payments(Tables(spark, tables_dir).subscriptions, **params)
+    return store_and_reload(payments, out_path or f"{run_folder(spark, 'subscription_payments')}/payments")
+
+
 def customer_journeys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_journeys(_subs(spark, tables_dir))
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ledgerly.functions.columns import day_first_date, exact_ratio, padded_weekday, week_from_jan1
 from ledgerly.operators.cleaning import decode_by_char
-from ledgerly.sources.sinks import run_folder, store_and_reload
-from ledgerly.sources.tables import Tables
+from ledgerly.sources.schemas import schema_of
+from ledgerly.sources.sinks import replace_partitions, run_folder, store_and_reload
+from ledgerly.sources.tables import Tables, load_csv_table
 
 AGE_BANDS = {"1": "Young Adults", "2": "Middle Aged", "3": "Retirees", "4": "Retirees"}
 DEMOGRAPHICS = {"C": "Couples", "F": "Families"}
@@ -153,10 +154,36 @@ def before_after_by_year(clean: DataFrame, years: tuple[int, ...] = (2018, 2019,
                        exact_ratio(diff, "before_change", 2, factor=100, precision=30).alias("pct"))
 
 
+# --- the stored clean table --------------------------------------------------
+
+def open_clean_weekly_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The clean table that ``clean_weekly_sales_job`` stored; filters on calendar_year read those years only."""
+    schema = clean_weekly_sales(spark.createDataFrame([], schema_of("weekly_sales"))).schema
+    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
+
+
+def correct_weekly_sales(spark: SparkSession, clean_table: str, file_path: str, out_path: str | None = None) -> DataFrame:
+    """Apply a delivered file of corrected weeks to the stored clean table, and return the table.
+
+    The file has the columns of the raw weekly sales.  Its records replace all stored rows of the same
+    weeks (``to_date``); only the partitions of their years are written again.  Damaged records are
+    set aside in a table of their own under ``out_path`` and replace nothing.  Applying a file twice is the same as once.
+    """
+    loaded = load_csv_table(spark, file_path, "weekly_sales", f"{out_path or run_folder(spark, 'correct_weekly_sales')}/delivered")
+    delivered = clean_weekly_sales(loaded.records).filter(F.col("to_date").isNotNull())
+    years = [r.calendar_year for r in delivered.select("calendar_year").distinct().collect()]
+    if years:
+        stored = open_clean_weekly_sales(spark, clean_table).filter(F.col("calendar_year").isin(years))
+        kept = stored.join(delivered.select("to_date").distinct(), "to_date", "left_anti")
+        replace_partitions(kept.unionByName(delivered), clean_table, ["calendar_year"])
+    return open_clean_weekly_sales(spark, clean_table)
+
+
 # --- jobs over a folder of tables -------------------------------------------
 
-def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_weekly_sales(Tables(spark, tables_dir).weekly_sales)
+def _clean(spark: SparkSession, tables_dir: str, clean_table: str | None = None) -> DataFrame:
+    """The clean rows: those of the stored table ``clean_table`` if given, else cleaned from the raw table."""
+    return open_clean_weekly_sales(spark, clean_table) if clean_table else clean_weekly_sales(Tables(spark, tables_dir).weekly_sales)
 
 
 def clean_weekly_sales_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -169,49 +196,49 @@ def clean_weekly_sales_job(spark: SparkSession, tables_dir: str, out_path: str |
     return store_and_reload(_clean(spark, tables_dir), path, partition_by=["calendar_year"])
 
 
-def reporting_weekdays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reporting_weekdays(_clean(spark, tables_dir))
+def reporting_weekdays_job(spark: SparkSession, tables_dir: str, clean_table: str | None = None) -> DataFrame:
+    return reporting_weekdays(_clean(spark, tables_dir, clean_table))
 
 
-def missing_weeks_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    return missing_weeks(_clean(spark, tables_dir), **params)
+def missing_weeks_job(spark: SparkSession, tables_dir: str, clean_table: str | None = None, **params) -> DataFrame:
+    return missing_weeks(_clean(spark, tables_dir, clean_table), **params)
 
 
-def event_week_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    return event_week(_clean(spark, tables_dir), **params)
+def event_week_job(spark: SparkSession, tables_dir: str, clean_table: str | None = None, **params) -> DataFrame:
+    return event_week(_clean(spark, tables_dir, clean_table), **params)
 
 
-def yearly_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return yearly_transactions(_clean(spark, tables_dir))
+def yearly_transactions_job(spark: SparkSession, tables_dir: str, clean_table: str | None = None) -> DataFrame:
+    return yearly_transactions(_clean(spark, tables_dir, clean_table))
 
 
-def region_month_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return region_month_sales(_clean(spark, tables_dir))
+def region_month_sales_job(spark: SparkSession, tables_dir: str, clean_table: str | None = None) -> DataFrame:
+    return region_month_sales(_clean(spark, tables_dir, clean_table))
 
 
-def platform_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return platform_transactions(_clean(spark, tables_dir))
+def platform_transactions_job(spark: SparkSession, tables_dir: str, clean_table: str | None = None) -> DataFrame:
+    return platform_transactions(_clean(spark, tables_dir, clean_table))
 
 
-def platform_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return platform_share(_clean(spark, tables_dir))
+def platform_share_job(spark: SparkSession, tables_dir: str, clean_table: str | None = None) -> DataFrame:
+    return platform_share(_clean(spark, tables_dir, clean_table))
 
 
-def demographic_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return demographic_share(_clean(spark, tables_dir))
+def demographic_share_job(spark: SparkSession, tables_dir: str, clean_table: str | None = None) -> DataFrame:
+    return demographic_share(_clean(spark, tables_dir, clean_table))
 
 
-def segment_contribution_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    return segment_contribution(_clean(spark, tables_dir), **params)
+def segment_contribution_job(spark: SparkSession, tables_dir: str, clean_table: str | None = None, **params) -> DataFrame:
+    return segment_contribution(_clean(spark, tables_dir, clean_table), **params)
 
 
-def transaction_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transaction_value(_clean(spark, tables_dir))
+def transaction_value_job(spark: SparkSession, tables_dir: str, clean_table: str | None = None) -> DataFrame:
+    return transaction_value(_clean(spark, tables_dir, clean_table))
 
 
-def before_after_change_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    return before_after_change(_clean(spark, tables_dir), **params)
+def before_after_change_job(spark: SparkSession, tables_dir: str, clean_table: str | None = None, **params) -> DataFrame:
+    return before_after_change(_clean(spark, tables_dir, clean_table), **params)
 
 
-def before_after_by_year_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
-    return before_after_by_year(_clean(spark, tables_dir), **params)
+def before_after_by_year_job(spark: SparkSession, tables_dir: str, clean_table: str | None = None, **params) -> DataFrame:
+    return before_after_by_year(_clean(spark, tables_dir, clean_table), **params)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerly.session import shared_dir
@@ -21,13 +22,29 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
-    """Store ``df`` as Parquet.  The write is the action that runs the plan."""
+    """Store ``df`` as Parquet.  The write is the action that runs the plan.
+
+    With ``partition_by`` the rows are first brought together by those columns, in
+    portions of the advisory size, so that each partition gets a few files and not one from every task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` in place of those partitions of the table at ``path`` for which it has rows.
+
+    Spark writes to a folder aside and exchanges the partitions when all tasks have ended, so
+    ``df`` may be read from the same table, and a run that fails before that changes nothing.
+    """
+    (df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
+
+
 def store_and_reload(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a table at ``path`` and return the stored table.
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ledgerly.sources.schemas import all_strings, schema_of
 
@@ -27,20 +31,46 @@ def read_csv_table(spark: SparkSession, path: str, name: str, *, sep: str = ",",
     ``spark.sql.legacy.javaCharsets`` switch is turned on.  ``line_breaks`` allows
     them inside quoted texts; each file is then read by a single task.
     """
+    schema = all_strings(name) if as_strings else schema_of(name)
+    return _csv_reader(spark, sep, header, encoding, line_breaks).schema(schema).option("mode", "FAILFAST" if strict else "PERMISSIVE").csv(path)
+
+
+def _csv_reader(spark: SparkSession, sep: str, header: bool, encoding: str, line_breaks: bool) -> DataFrameReader:
     if encoding.lower() not in STANDARD_CHARSETS:
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    schema = all_strings(name) if as_strings else schema_of(name)
     return (spark.read
-            .schema(schema)
             .option("header", header)
             .option("sep", sep)
             .option("encoding", encoding)
             .option("quote", '"')
             .option("escape", '"')
             .option("multiLine", line_breaks)
-            .option("nullValue", "\\N")
-            .option("mode", "FAILFAST" if strict else "PERMISSIVE")
-            .csv(path))
+            .option("nullValue", "\\N"))
+
+
+class LoadedFile(NamedTuple):
+    """The typed records of a text file, those that are damaged (``record``, as they stand in the file), and their number."""
+
+    records: DataFrame
+    damaged: DataFrame
+    n_damaged: int
+
+
+def load_csv_table(spark: SparkSession, path: str, name: str, out_path: str, *, sep: str = ",", header: bool = True,
+                   encoding: str = "UTF-8", line_breaks: bool = False) -> LoadedFile:
+    """Load a delivered text file and set damaged records aside instead of failing on the first.
+
+    A record is damaged if a value doesn't fit its declared type or the number of values is wrong.  One pass
+    stores both kinds under ``out_path``, in folders of their own, and counts the damaged ones.
+    """
+    typed = schema_of(name)
+    schema = StructType([*typed.fields, StructField("record", StringType())])
+    rows = (_csv_reader(spark, sep, header, encoding, line_breaks).schema(schema).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "record").csv(path).withColumn("damaged", F.col("record").isNotNull()))
+    seen = Observation()
+    rows.observe(seen, F.count_if("damaged").alias("damaged")).write.partitionBy("damaged").parquet(out_path)
+    stored = spark.read.schema(StructType([*schema.fields, StructField("damaged", BooleanType())])).parquet(out_path)
+    return LoadedFile(stored.filter(~F.col("damaged")).select(typed.fieldNames()), stored.filter("damaged").select("record"), seen.get["damaged"])
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
