@@ -54,7 +54,7 @@ def test_a_corrected_week_replaces_its_rows_in_one_partition(spark, table):
     assert sales(wr.correct_weekly_sales(spark, table, path, out)) == want
     untouched = {f for f in before if "calendar_year=2020" not in f}
     assert len(untouched) == 2 and {f for f in files(table) if "calendar_year=2020" not in f} == untouched
-    damaged = spark.read.parquet(f"{out}/delivered").filter("damaged").select("record")
+    damaged = spark.read.parquet(f"{out}/delivered").filter("damaged = 'true'").select("record")
     assert sorted(r.record for r in damaged.collect()) == ["15/6/20,NORTH,Retail,C3,New,4,1.5", "15/6/20,NORTH,Retail,C3,New,4,n/a"]
     assert sales(wr.correct_weekly_sales(spark, table, path)) == want
 
