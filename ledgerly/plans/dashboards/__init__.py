@@ -1,21 +1,23 @@
-"""Dashboard metrics: weekly revenue with change, category shares and monthly cash flow.
+"""Dashboard metrics: revenue and occupancy of hotels, category shares and monthly cash flow.
 
 Generic building blocks that take the column names to use, plus
-``dashboard_metrics``, which feeds them from the sales tables and returns one
+``dashboard_metrics``, which feeds them from ``dashboard_feed`` and returns one
 long table (metric, period, grp, value) that a BI tool can pivot.  Every
 metric is an aggregate at a calendar grain; windows run only over the
-aggregated rows.
+aggregated rows, and each aggregate is computed once for all metrics taken from it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerly.functions.columns import exact_ratio
 from ledgerly.operators.sequences import rows_at_group_extreme
+from ledgerly.plans.hotels import feed_records, property_kpis
+from ledgerly.sources.tables import Tables
 
 
 def _window(by: Sequence[str]) -> Window:
@@ -54,58 +56,43 @@ def cash_flow(income: DataFrame, spend: DataFrame, date_col: str, amount_col: st
     return flow.withColumn("net", F.coalesce("income", F.lit(0)) - F.coalesce("spend", F.lit(0)))
 
 
-def property_kpis(bookings: DataFrame, capacity: DataFrame, by: Sequence[str], nights_col: str = "nights",
-                  revenue_col: str = "revenue", rating_col: str = "rating",
-                  capacity_col: str = "capacity_nights") -> DataFrame:
-    """Revenue, occupancy (booked over available nights, percent, 2 dp) and mean rating per group.
+def as_metrics(df: DataFrame, period: str, grp: Column, **values: str) -> DataFrame:
+    """One row per row of ``df`` and metric: ``values`` names each metric's column; missing values are left out."""
+    each = F.array(*[F.struct(F.lit(name).alias("metric"), F.col(column).cast("double").alias("value")) for name, column in values.items()])
+    rows = df.select(F.col(period).alias("period"), grp.cast("string").alias("grp"), F.inline(each))
+    return rows.filter(F.col("value").isNotNull()).select("metric", "period", "grp", "value")
 
-    Bookings and capacity are each aggregated to the group before they are
-    joined, so the join is one row per group on each side.
-    """
-    booked = bookings.groupBy(*by).agg(F.sum(revenue_col).alias("revenue"), F.sum(nights_col).alias("_booked"),
-                                       F.avg(rating_col).alias("avg_rating"))
-    available = capacity.groupBy(*by).agg(F.sum(capacity_col).alias("_available"))
-    return booked.join(available, list(by), "left").select(
-        *by, "revenue", exact_ratio("_booked", "_available", 2, factor=100).alias("occupancy_pct"), "avg_rating")
-
-
-def listing_summary(listings: DataFrame, by: Sequence[str], price_col: str) -> DataFrame:
-    """Listings and mean price per group."""
-    return listings.groupBy(*by).agg(F.count(F.lit(1)).alias("listings"), F.avg(price_col).alias("avg_price"))
 
-
-def dashboard_metrics(weekly_clean: DataFrame, lines: DataFrame, sales: DataFrame, prices: DataFrame,
-                      costs: DataFrame, products: DataFrame) -> DataFrame:
+def dashboard_metrics(feed: DataFrame) -> DataFrame:
     """The dashboard figures as one long table: metric, period, grp, value.
 
-    * ``weekly_revenue`` / ``weekly_revenue_change``: weekly retail sales per platform;
-    * ``pizza_share_pct``: share of pizzas per pizza type in each month;
-    * ``gross_income`` / ``cost_of_goods`` / ``net_margin``: consumer-goods gross sales
-      and manufacturing cost per month; ``top_cost_category`` names the
-      category with the largest cost (value is its cost).
+    * ``weekly_revenue``, ``weekly_revenue_change``, ``occupancy_pct`` and ``avg_rating`` per week and hotel property (its id);
+    * ``platform_share_pct``: share of each platform in the bookings that check in in a month;
+    * ``sentiment_share_pct``: share of each sentiment in an airline's feedback ('airline: sentiment'; no period);
+    * ``income``, ``spend`` and ``net`` of all accounts per month, and ``top_spend``, the largest spend, with its category.
+
+    Repeated records count once, undated ones not at all.
     """
-    rev = weekly_revenue(weekly_clean.filter(F.col("to_date").isNotNull()), "to_date", "sales", ["platform"])
-    revenue_rows = rev.select(F.lit("weekly_revenue").alias("metric"), F.col("week").alias("period"),
-                              F.col("platform").alias("grp"), F.col("revenue").cast("double").alias("value"))
-    change_rows = rev.filter(F.col("change").isNotNull()).select(
-        F.lit("weekly_revenue_change"), "week", "platform", F.col("change").cast("double"))
-    pizzas = lines.withColumn("month", F.trunc(F.to_date("order_time"), "month"))
-    share = category_share(pizzas, ["month"], "pizza_id")
-    share_rows = share.select(F.lit("pizza_share_pct"), "month", F.col("pizza_id").cast("string"),
-                              F.col("pct").cast("double"))
-    # quantities per month and product first; prices and costs then meet one row per (month, product)
-    quantities = sales.groupBy("date", "product_code", "fiscal_year").agg(F.sum("sold_quantity").alias("q"))
-    priced = quantities.join(prices.dropDuplicates(["product_code", "fiscal_year"]), ["product_code", "fiscal_year"])
-    income = priced.select("date", (F.col("q") * F.col("gross_price")).alias("amount"))
-    costed = (quantities.join(costs.withColumnRenamed("cost_year", "fiscal_year")
-                              .dropDuplicates(["product_code", "fiscal_year"]), ["product_code", "fiscal_year"])
-              .join(products.select("product_code", "category"), "product_code", "left"))
-    spend = costed.select("date", "category", (F.col("q") * F.col("manufacturing_cost")).alias("amount"))
-    flow = cash_flow(income, spend, "date", "amount", "category")
-    flow_rows = [flow.select(F.lit(name), "month", F.lit(None).cast("string"), F.col(col).cast("double"))
-                 for name, col in (("gross_income", "income"), ("cost_of_goods", "spend"), ("net_margin", "net"))]
-    per_cat_top = flow.select(F.lit("top_cost_category"), "month", "top_category", F.col("top_amount").cast("double"))
-    out = revenue_rows
-    for part in [change_rows, share_rows, *flow_rows]:
-        out = out.unionByName(part.toDF("metric", "period", "grp", "value"))
-    return out.unionByName(per_cat_top.toDF("metric", "period", "grp", "value"))
+    kpis = property_kpis(feed)
+    before = F.lag("revenue").over(Window.partitionBy("city", "property_id", "property_name").orderBy("week_start"))
+    hotels = as_metrics(kpis.withColumn("change", F.col("revenue") - before), "week_start", F.col("property_id"), weekly_revenue="revenue",
+                        weekly_revenue_change="change", occupancy_pct="occupancy_pct", avg_rating="avg_rating")
+    bookings = feed_records(feed, "booking", "booking_platform", "check_in").filter(F.col("check_in").isNotNull())
+    platforms = category_share(bookings.withColumn("month", F.trunc("check_in", "month")), ["month"], "booking_platform")
+    answers = category_share(feed_records(feed, "feedback", "airline", "sentiment"), ["airline"], "sentiment")
+    moved = feed_records(feed, "transaction", "posted_on", "category", "amount_cents").filter(F.col("posted_on").isNotNull())
+    amount = F.col("amount_cents") / 100
+    flow = cash_flow(moved.filter("amount_cents > 0").withColumn("amount", amount), moved.filter("amount_cents < 0").withColumn("amount", -amount),
+                     "posted_on", "amount", "category")
+    nothing = F.lit(None)
+    parts = [as_metrics(platforms, "month", F.col("booking_platform"), platform_share_pct="pct"),
+             as_metrics(answers.withColumn("period", nothing.cast("date")), "period", F.concat_ws(": ", "airline", "sentiment"), sentiment_share_pct="pct"),
+             as_metrics(flow, "month", nothing, income="income", spend="spend", net="net"),
+             as_metrics(flow, "month", F.col("top_category"), top_spend="top_amount")]
+    for part in parts:
+        hotels = hotels.union(part)
+    return hotels
+
+
+def dashboard_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard_metrics(Tables(spark, tables_dir).dashboard_feed)

@@ -14,6 +14,7 @@ joins.  "Delivered" is defined per report, as each one states.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +25,7 @@ from ledgerly.functions.columns import (exact_ratio, id_list, int_div, is_empty_
                                         minutes_between, nullify, number_before_unit, padded_weekday,
                                         safe_corr, week_from_jan1)
 from ledgerly.operators.cleaning import check_domain
+from ledgerly.operators.distinct_counts import count_ids, id_bitmaps
 from ledgerly.operators.lists import explode_ids, name_lists
 from ledgerly.sources.sinks import run_folder, store_and_reload, store_in_buckets
 from ledgerly.sources.tables import Tables
@@ -105,8 +107,21 @@ def _price(pizza: Column, prices: dict[int, int], default: int = 0) -> Column:
 # --- counts and volumes -----------------------------------------------------
 
 def order_counts(lines: DataFrame) -> DataFrame:
-    return lines.agg(F.count(F.lit(1)).alias("pizzas"), F.count_distinct("order_id").alias("orders"),
-                     F.count_distinct("customer_id").alias("customers"))
+    # one distinct count at a time: two in one aggregate would write every row once for each of them
+    counts = lines.agg(F.count(F.lit(1)).alias("pizzas"), F.count_distinct("order_id").alias("orders"))
+    return counts.withColumn("customers", lines.agg(F.count_distinct("customer_id")).scalar())
+
+
+def customer_bitmaps(lines: DataFrame) -> DataFrame:
+    """The customers of every month as bitmaps, to be stored and merged to any longer period."""
+    dated = lines.filter(F.col("order_time").isNotNull()).select("customer_id", F.to_date(F.date_trunc("month", "order_time")).alias("month"))
+    return id_bitmaps(dated, "customer_id", ["month"])
+
+
+def customers_per_period(bitmaps: DataFrame) -> DataFrame:
+    """How many different customers ordered in each month, quarter and year, from the bitmaps of the months."""
+    periods = F.array(*[F.struct(F.lit(p).alias("period"), F.trunc("month", p).alias("starts")) for p in ("month", "quarter", "year")])
+    return count_ids(bitmaps.select("bucket", "ids", F.inline(periods)), ["period", "starts"], "customers")
 
 
 def delivered_orders_by_runner(trips: DataFrame) -> DataFrame:
@@ -284,14 +299,27 @@ def weekly_runner_signups_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return weekly_runner_signups(runners.select(F.col("entry_id").alias("runner_id"), "registration_date").distinct())
 
 
+def menu_on_file(register: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pizza names, recipes and topping names of the register; repeated entries count once."""
+    def entries(kind: str, *columns: Column) -> DataFrame:
+        return register.filter(F.col("entry_kind") == kind).select(F.col("entry_id").alias(f"{kind}_id"), *columns).distinct()
+    return (entries("pizza", F.col("name").alias("pizza_name")), entries("pizza", F.col("toppings")),
+            entries("topping", F.col("name").alias("topping_name")))
+
+
 def recipe_ingredients_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ingredients of every pizza on file."""
-    entries = Tables(spark, tables_dir).delivery_register.select("entry_kind", "entry_id", "name", "toppings").distinct()
-    pizzas, toppings = entries.filter("entry_kind = 'pizza'"), entries.filter("entry_kind = 'topping'")
-    return recipe_ingredients(
-        pizzas.select(F.col("entry_id").alias("pizza_id"), F.array_join(F.array_distinct(id_list("toppings")).cast("array<string>"), ",").alias("toppings")),
-        toppings.select(F.col("entry_id").alias("topping_id"), F.col("name").alias("topping_name")),
-        pizzas.select(F.col("entry_id").alias("pizza_id"), F.col("name").alias("pizza_name")))
+    """The ingredients of every pizza on file; one that a recipe lists twice appears once."""
+    names, recipes, toppings = menu_on_file(Tables(spark, tables_dir).delivery_register)
+    once = F.array_join(F.array_distinct(id_list("toppings")).cast("array<string>"), ",")
+    return recipe_ingredients(recipes.withColumn("toppings", once), toppings, names)
+
+
+def add_menu_item_job(spark: SparkSession, tables_dir: str, pizza_name: str = "Supreme Pizza",
+                      topping_ids: Sequence[int] = tuple(range(1, 13))) -> DataFrame:
+    """The menu on file with a new pizza under the next free id; a pizza without a recipe has an empty list."""
+    names, recipes, _ = menu_on_file(Tables(spark, tables_dir).delivery_register)
+    names, recipes = add_menu_item(names, recipes, None, pizza_name, list(topping_ids))
+    return names.join(recipes, "pizza_id")
 
 
 
@@ -346,7 +374,7 @@ def add_menu_item(names: DataFrame, recipes: DataFrame, pizza_id: int | None, pi
     spark = names.sparkSession
     packed = ", ".join(str(t) for t in topping_ids)
     if pizza_id is None:
-        new_id = names.agg((F.coalesce(F.max("pizza_id"), F.lit(0)) + 1).cast("int").alias("pizza_id"))
+        new_id = names.agg((F.coalesce(F.max("pizza_id"), F.lit(0)) + 1).alias("pizza_id"))
         new_name = new_id.select("pizza_id", F.lit(pizza_name).alias("pizza_name"))
         new_recipe = new_id.select("pizza_id", F.lit(packed).alias("toppings"))
     else:
@@ -529,6 +557,12 @@ def weekday_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekday_volume(_tables(spark, tables_dir)[0])
 
 
+def customers_per_period_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store the monthly bitmaps at ``out_path`` and count the customers of every month, quarter and year."""
+    bitmaps = customer_bitmaps(_tables(spark, tables_dir)[0])
+    return customers_per_period(store_and_reload(bitmaps, out_path or f"{run_folder(spark, 'customer_bitmaps')}/bitmaps"))
+
+
 def active_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return active_customers(_tables(spark, tables_dir)[0])
 
@@ -588,8 +622,8 @@ def net_profit_job(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
 
 
 def line_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerly.plans.delivery.menu import pizza_names, pizza_toppings
-    return line_labels(_tables(spark, tables_dir)[0], pizza_names(spark), pizza_toppings(spark))
+    names, _, toppings = menu_on_file(Tables(spark, tables_dir).delivery_register)
+    return line_labels(_tables(spark, tables_dir)[0], names, toppings)
 
 
 def runner_ratings_job(spark: SparkSession, tables_dir: str, ratings=None, out_path: str | None = None) -> DataFrame:

@@ -1,9 +1,8 @@
--- Each order line labelled 'Name - Exclude a, b - Extra c' from the published menu lookups, in list order.
-WITH names(pizza_id, pizza_name) AS (
-    VALUES (1, 'Meatlovers'), (2, 'Vegetarian')
-), toppings(topping_id, topping_name) AS (
-    VALUES (1, 'Bacon'), (2, 'BBQ Sauce'), (3, 'Beef'), (4, 'Cheese'), (5, 'Chicken'), (6, 'Mushrooms'),
-           (7, 'Onions'), (8, 'Pepperoni'), (9, 'Peppers'), (10, 'Salami'), (11, 'Tomatoes'), (12, 'Tomato Sauce')
+-- Each order line labelled 'Name - Exclude a, b - Extra c' with the names on file, in list order.
+WITH names AS (
+    SELECT DISTINCT entry_id AS pizza_id, name AS pizza_name FROM delivery_register WHERE entry_kind = 'pizza'
+), toppings AS (
+    SELECT DISTINCT entry_id AS topping_id, name AS topping_name FROM delivery_register WHERE entry_kind = 'topping'
 ), lines AS (
     SELECT order_id, pizza_id,
            CASE WHEN exclusions IN ('', 'null') THEN NULL ELSE exclusions END AS exclusions,
@@ -18,12 +17,12 @@ WITH names(pizza_id, pizza_name) AS (
     FROM lists, unnest(string_split(trim(list), ',')) WITH ORDINALITY AS u(x, pos)
     WHERE trim(x) <> ''
 ), named AS (
-    SELECT i.list, string_agg(t.topping_name, ', ' ORDER BY i.pos) AS names
-    FROM items i JOIN toppings t ON t.topping_id = i.topping_id
+    SELECT i.list, string_agg(coalesce(t.topping_name, 'Topping ' || i.topping_id), ', ' ORDER BY i.pos) AS names
+    FROM items i LEFT JOIN toppings t ON t.topping_id = i.topping_id
     GROUP BY i.list
 )
 SELECT l.order_id, l.pizza_id, l.exclusions, l.extras,
-       CASE WHEN n.pizza_name IS NOT NULL THEN concat_ws(' - ', n.pizza_name,
+       CASE WHEN l.pizza_id IS NOT NULL THEN concat_ws(' - ', coalesce(n.pizza_name, 'Pizza ' || l.pizza_id),
             CASE WHEN ex.names <> '' THEN 'Exclude ' || ex.names END,
             CASE WHEN et.names <> '' THEN 'Extra ' || et.names END) END AS pizza_type
 FROM lines l

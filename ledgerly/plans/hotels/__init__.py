@@ -18,7 +18,8 @@ from ledgerly.sources.tables import Tables
 PROPERTY = ["city", "property_id", "property_name"]
 
 
-def _records(feed: DataFrame, kind: str, *columns: str) -> DataFrame:
+def feed_records(feed: DataFrame, kind: str, *columns: str) -> DataFrame:
+    """The records of one kind, each once."""
     return feed.filter(F.col("record_kind") == kind).select("record_id", *columns).distinct()
 
 
@@ -37,8 +38,8 @@ def property_kpis(feed: DataFrame) -> DataFrame:
     checked out occupies a room every night from check-in to the day before
     check-out, in each week that it touches.  Weeks without either don't appear.
     """
-    listings = _records(feed, "listing", *PROPERTY, "rooms")
-    bookings = _records(feed, "booking", "listing_id", "check_in", "check_out", "booking_status", "rating",
+    listings = feed_records(feed, "listing", *PROPERTY, "rooms")
+    bookings = feed_records(feed, "booking", "listing_id", "check_in", "check_out", "booking_status", "rating",
                         "revenue_cents").filter(F.col("check_in").isNotNull() & F.col("listing_id").isNotNull())
     stayed = (F.col("booking_status") == "Checked Out") & (F.col("check_out") > F.col("check_in"))
     last_night = F.when(stayed, F.date_sub("check_out", 1)).otherwise(F.col("check_in"))
@@ -70,8 +71,8 @@ def listing_summary(feed: DataFrame) -> DataFrame:
     Revenue covers all bookings whatever their status; listings that were
     never booked add their rooms and price all the same.
     """
-    listings = _records(feed, "listing", "postcode", "room_type", "rooms", "nightly_price")
-    earned = (_records(feed, "booking", "listing_id", "revenue_cents").groupBy("listing_id")
+    listings = feed_records(feed, "listing", "postcode", "room_type", "rooms", "nightly_price")
+    earned = (feed_records(feed, "booking", "listing_id", "revenue_cents").groupBy("listing_id")
               .agg(F.sum("revenue_cents").alias("cents")))
     sums = (listings.join(earned, listings["record_id"] == earned["listing_id"], "left").groupBy("postcode", "room_type")
             .agg(F.count(F.lit(1)).alias("listings"), F.sum("nightly_price").cast("double").alias("prices"),

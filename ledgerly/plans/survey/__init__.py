@@ -102,8 +102,8 @@ def publish_survey(clean: DataFrame, table_path: str, csv_path: str | None = Non
 
 
 def clean_publish_survey(spark: SparkSession, csv_in: str, table_path: str, csv_out: str | None = None) -> DataFrame:
-    """Load a raw survey export, clean it, store it and export it; returns the stored table."""
-    return publish_survey(clean_survey(load_survey(spark, csv_in)), table_path, csv_out)
+    """Load a raw survey export, clean it, store it and export it; returns the stored table.  Repeated responses count once."""
+    return publish_survey(clean_survey(load_survey(spark, csv_in).distinct()), table_path, csv_out)
 
 
 def survey_profile(answers: DataFrame, key: str = "unique_id") -> DataFrame:

@@ -96,14 +96,17 @@ def delivered_trips_table(spark: SparkSession, table_path: str) -> DataFrame:
     return current_values(spark, table_path, ["runner_id"]).select("runner_id", "delivered", "km")
 
 
-def _run_to_end(spark: SparkSession, tables_dir: str, job: str, table: str, starter, reader) -> DataFrame:
-    """Stream one table of ``tables_dir`` to its end into a new run folder and return the result table.
+def _run_to_end(spark: SparkSession, tables_dir: str, run_dir: str | None, job: str, table: str, starter, reader) -> DataFrame:
+    """Stream one table of ``tables_dir`` to its end and return the result table.
+
+    ``run_dir`` keeps the result and the progress: with the folder of an earlier run, only files that came since
+    are read.  Without it, a new run starts in a folder of its own.
 
     A table stored as a folder of Parquet files is streamed from that folder;
     a table stored as one file is streamed from ``tables_dir`` with a file
     name filter.
     """
-    run = run_folder(spark, job)
+    run = run_dir or run_folder(spark, job)
     path = f"{tables_dir.rstrip('/')}/{table}.parquet"
     if is_directory(spark, path):
         query = starter(spark, path, f"{run}/table", f"{run}/checkpoint")
@@ -113,13 +116,13 @@ def _run_to_end(spark: SparkSession, tables_dir: str, job: str, table: str, star
     return reader(spark, f"{run}/table")
 
 
-def order_volume_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream all order lines of ``tables_dir`` through the hourly count and return the final table."""
-    return _run_to_end(spark, tables_dir, "order_volume_stream", "customer_orders", start_order_volume,
+def order_volume_stream_job(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Stream the order lines of ``tables_dir`` through the hourly count and return the table; ``run_dir`` resumes a run."""
+    return _run_to_end(spark, tables_dir, run_dir, "order_volume_stream", "customer_orders", start_order_volume,
                        order_volume_table)
 
 
-def delivered_trips_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream all trips of ``tables_dir`` through the delivered counts and return the final table."""
-    return _run_to_end(spark, tables_dir, "delivered_trips_stream", "runner_orders", start_delivered_trips,
+def delivered_trips_stream_job(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Stream the trips of ``tables_dir`` through the delivered counts and return the table; ``run_dir`` resumes a run."""
+    return _run_to_end(spark, tables_dir, run_dir, "delivered_trips_stream", "runner_orders", start_delivered_trips,
                        delivered_trips_table)

@@ -313,13 +313,8 @@ def test_dashboard_building_blocks(spark):
     from ledgerly.plans import dashboards as db
     bookings = spark.createDataFrame([("Paris", 3, 300.0, 4.0), ("Paris", 2, 250.0, 5.0), ("Rome", 1, 90.0, None)],
                                      "city string, nights int, revenue double, rating double")
-    capacity = spark.createDataFrame([("Paris", 10), ("Rome", 4), ("Rome", 4)], "city string, capacity_nights int")
-    got = rows(db.property_kpis(bookings, capacity, ["city"]))
-    assert got == [("Paris", 550.0, Decimal("50.00"), 4.5), ("Rome", 90.0, Decimal("12.50"), None)]
     share = rows(db.category_share(bookings, [], "city"), "city", "n", "pct")
     assert share == [("Paris", 2, Decimal("66.67")), ("Rome", 1, Decimal("33.33"))]
-    listings = rows(db.listing_summary(bookings, ["city"], "revenue"))
-    assert listings == [("Paris", 2, 275.0), ("Rome", 1, 90.0)]
     income = spark.createDataFrame([(D(2021, 1, 3), 100.0), (D(2021, 2, 1), 50.0)], "d date, amount double")
     spend = spark.createDataFrame([(D(2021, 1, 9), 30.0, "rent"), (D(2021, 1, 9), 30.0, "food"),
                                    (D(2021, 1, 10), 5.0, "food")], "d date, amount double, cat string")
