@@ -38,11 +38,11 @@ def repetitions(key: pd.Series, rate: pd.Series) -> pd.Series:
     """How often a document with this 64-bit hash appears at a mean of ``rate`` times."""
     keys, rates = key.to_numpy().astype(np.int64).view(np.uint64), rate.to_numpy(dtype=np.float64)
     total = np.zeros(len(keys), dtype=np.int64)
-    draws = max(1, int(np.ceil(rates.max(initial=0) / RATE_PER_DRAW)))
-    for draw in range(draws):
+    draws = np.maximum(1, np.ceil(rates / RATE_PER_DRAW))
+    for draw in range(int(draws.max(initial=0))):
         mixed = (keys ^ np.uint64(draw)) * np.uint64(0x9E3779B97F4A7C15)
         mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        total += poisson_counts((mixed >> np.uint64(11)) * 2.0**-53, rates / draws)
+        total += poisson_counts((mixed >> np.uint64(11)) * 2.0**-53, np.where(draw < draws, rates / draws, 0.0))
     return pd.Series(total)
 
 

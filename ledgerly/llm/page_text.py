@@ -25,16 +25,19 @@ MIN_PAGES = 10
 MIN_IMPORTANCE = 0.3
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-                   r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+                   r"|<(/?)([a-z][a-z0-9:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>", re.I | re.S)
+ATTRIBUTE = re.compile(r"([^\s=/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements that end an open one of the same kind.
 CLOSES_SAME = frozenset("p li dt dd tr td th option".split())
 CONTENT = frozenset(["article", "main"])
+NAMING = frozenset(["class", "id", "role"])
 KEPT_WHATEVER_ITS_CLASS = CONTENT | {"html", "body"}
 DROPPED_TAGS = frozenset("head title nav footer aside form button select dialog menu".split())
+# Branches of the style tree.  What else stands in them (paragraphs, headings, words in bold) is never judged by itself.
+BRANCHES = frozenset("center details div dl fieldset figure footer header hgroup ol section table td ul".split())
 # Words in a class, id or role that name a part which isn't the article.
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
@@ -42,16 +45,24 @@ DROPPED_NAMES = frozenset(
     "respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
 
 
-def read_page(html: str, low: frozenset[str] = frozenset()) -> tuple[list[str], dict[str, tuple[list[str], list[str]]]]:
-    """The text blocks of a page's main part, and the page's places with their texts and child elements.
 
-    ``low`` are places of the site's template to leave out.
+def branch_place(above: int, tag: str, names: list[str] | tuple[str, ...] = ()) -> int:
+    """The place in the site's tree of a branch under the place ``above`` (0: the page), whatever numbers its names hold."""
+    looks = re.sub(r"\d+", "0", " ".join([tag, *names]))
+    return xxhash.xxh64_intdigest(f"{above} {looks}") - (1 << 63)
+
+
+def read_page(html: str, low: frozenset[int] = frozenset()) -> tuple[list[str], dict[int, tuple[int, int]]]:
+    """The text blocks of a page's main part, and a hash of the text and one of the looks of each branch that has text.
+
+    ``low`` are branches of the site's tree to leave out whole.
     """
     blocks: list[str] = []
     pieces: list[str] = []
-    places: dict[str, tuple[list[str], list[str]]] = {}
-    # Open elements: tag, place, whether it is left out, whether only because of its names, whether in the article.
-    stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
+    # Texts, child elements and child branches of every branch; a branch comes after the one it is in.
+    tree: dict[int, tuple[list[str], list[str], dict[int, None]]] = {0: ([], [], {})}
+    # Open elements: tag, branch, whether it is left out, whether only because of its names, whether in the article.
+    stack: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
     at = 0
 
     def end_block() -> None:
@@ -59,15 +70,12 @@ def read_page(html: str, low: frozenset[str] = frozenset()) -> tuple[list[str],
             text = " ".join(unescape("".join(pieces)).split())
             if text:
                 blocks.append(text)
+                tree[stack[-1][1]][0].append(text)
             pieces.clear()
 
     for token in TOKEN.finditer(html):
-        if token.start() > at:
-            text = html[at:token.start()]
-            if not stack[-1][2] and stack[-1][1] not in low:
-                pieces.append(text)
-            if not stack[-1][4] and not text.isspace():
-                places.setdefault(stack[-1][1], ([], []))[0].append(text)
+        if token.start() > at and not stack[-1][2]:
+            pieces.append(html[at:token.start()])
         at = token.end()
         tag = token[3]
         if not tag:
@@ -86,22 +94,33 @@ def read_page(html: str, low: frozenset[str] = frozenset()) -> tuple[list[str],
                 del stack[depth:]
         if tag in VOID or token[4].endswith("/") and tag not in INLINE and tag != "p":
             continue
-        _, above, out, by_name, inside = stack[-1]
-        names = [next(filter(None, found), "").lower() for found in NAMES.findall(token[4])] if token[4] else []
-        place = f"{above}/{tag}" + "".join("." + re.sub(r"\d+", "0", name) for name in names) if not inside else above
-        if not inside:
-            places.setdefault(above, ([], []))[1].append(tag)
+        _, branch, out, by_name, inside = stack[-1]
+        names = [(a or b or c).lower() for name, a, b, c in ATTRIBUTE.findall(token[4]) if name.lower() in NAMING] if token[4] else []
         if tag in CONTENT and (not out or by_name):
             out, by_name, inside = False, False, True
         elif not out:
             by_name = tag not in KEPT_WHATEVER_ITS_CLASS and any(word in DROPPED_NAMES for name in names for word in re.split(r"[^a-z]+", name))
             out = by_name or tag in DROPPED_TAGS and not (inside and tag == "menu") or tag == "header" and not inside
             by_name = by_name and tag not in DROPPED_TAGS
-        stack.append((tag, place, out, by_name, inside))
-    if at < len(html) and not stack[-1][2] and stack[-1][1] not in low:
+        if not out:
+            tree[branch][1].append(tag)
+            if tag in BRANCHES:
+                place = branch_place(branch, tag, names)
+                tree[branch][2][place] = None
+                tree.setdefault(place, ([], [], {}))
+                branch, out = place, place in low
+        stack.append((tag, branch, out, by_name, inside))
+    if at < len(html) and not stack[-1][2]:
         pieces.append(html[at:])
     end_block()
-    return blocks, places
+
+    hashes: dict[int, tuple[int, int]] = {}
+    for place, (texts, tags, below) in reversed(tree.items()):
+        within = [hashes[b] for b in below if b in hashes]
+        if texts or within:
+            hashes[place] = tuple(xxhash.xxh64_intdigest(repr((own, [h[k] for h in within]))) - (1 << 63) for k, own in enumerate((texts, tags)))
+    hashes.pop(0, None)
+    return blocks, hashes
 
 
 def host_of(url: Column) -> Column:
@@ -110,10 +129,10 @@ def host_of(url: Column) -> Column:
 
 
 def place_importance(pages: DataFrame) -> DataFrame:
-    """``host``, ``place`` and ``importance`` (0 to 1) of every place with text of its own that enough pages have.
+    """``host``, ``place`` and ``importance`` (0 to 1) of every branch of a site's tree that enough pages have.
 
-    Places inside a marked article aren't judged.  A branch without text of its
-    own is as important as the places in it.
+    A branch is as important as all that stands in it varies from page to page, in its text or in
+    its elements, whichever varies more.  Branches inside an article are judged like any other.
 
     Pages of equal text count once, so copies of a page don't make it look like a template.
     """
@@ -121,13 +140,13 @@ def place_importance(pages: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                blocks, places = read_page(html.as_py())
+                blocks, branches = read_page(html.as_py())
                 page = xxhash.xxh64_intdigest("\n".join(blocks)) - (1 << 63)
-                rows += [(host, place, page, xxhash.xxh64_intdigest(" ".join(texts)) - (1 << 63), xxhash.xxh64_intdigest(" ".join(tags)) - (1 << 63)) for place, (texts, tags) in places.items() if texts]
+                rows += [(host, place, page, text, looks) for place, (text, looks) in branches.items()]
             columns = zip(*rows, strict=True) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, [pa.string()] * 2 + [pa.int64()] * 3, strict=True)], ["host", "place", "page", "text", "looks"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, [pa.string()] + [pa.int64()] * 4, strict=True)], ["host", "place", "page", "text", "looks"])
 
-    seen = pages.select(host_of(F.col("url")).alias("host"), whole_text("html").alias("html")).mapInArrow(run, "host string, place string, page long, text long, looks long").distinct()
+    seen = pages.select(host_of(F.col("url")).alias("host"), whole_text("html").alias("html")).mapInArrow(run, "host string, place long, page long, text long, looks long").distinct()
     counts = seen.select("host", "place", F.explode(F.array(F.struct(F.lit("text").alias("kind"), F.col("text").alias("value")), F.struct(F.lit("looks").alias("kind"), F.col("looks").alias("value")))).alias("node"))
     counts = counts.groupBy("host", "place", "node.kind", "node.value").agg(F.count("*").alias("n"))
     total = F.sum("n")
@@ -141,8 +160,9 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     Left out are menus, headers, footers, sidebars, notices, adverts, forms,
     scripts, styles and reader comments.  Inside a block, character references are
-    decoded and white space is one space.  A marked article is never judged by
-    the site's template, and neither is a page of a host with few pages.
+    decoded and white space is one space.  Branches that a site repeats from page to page go
+    whole, also from articles; paragraphs and headings that stand elsewhere stay, and a page
+    of a host with few pages is not judged by its site.
 
     Takes ``page_id``, ``url`` and ``html``; other columns are ignored.  Null or
     empty pages have an empty text, pages without a URL form one site.  Every row

@@ -2,9 +2,10 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from ledgerly.llm.mixing import mix_sources, poisson_counts, source_rates
+from ledgerly.llm.mixing import mix_sources, poisson_counts, repetitions, source_rates
 
 SCHEMA = "doc_id long, text string, source string, key int, row string, times int"
 
@@ -35,6 +36,13 @@ def test_sources_reach_their_weights(spark):
     assert Counter(order) == Counter(r.doc_id for r in mix_sources(docs.repartition(7), {"big": 1.0, "small": 3.0}).collect())
 
 
+def test_counts_depend_on_the_own_rate_only():
+    keys, rates = pd.Series(np.random.default_rng(1).integers(-(2**63), 2**63, 2001)), pd.Series([1.5] * 2000 + [1800.0])
+    together = repetitions.func(keys, rates)
+    assert together[:2000].tolist() == repetitions.func(keys[:2000], rates[:2000]).tolist()
+    assert together[2000] == repetitions.func(keys[2000:], rates[2000:]).iloc[0] and abs(together[2000] - 1800) < 250
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "", "empty"), (None, "abc", "a"), (3, "y" * 100_000, "a"), (4, "z", "b"), (4, "z", "b")]
     docs = frame(spark, rows)

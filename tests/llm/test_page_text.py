@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerly.llm.page_text import page_texts, place_importance, read_page
+from ledgerly.llm.page_text import branch_place, page_texts, place_importance, read_page
 
 # Made-up pages for the tests.
 SCHEMA = "page_id long, url string, html string, text string, low int"
@@ -22,7 +22,9 @@ def text_of(html):
     ("<div id=sidebar>S</div><div class='cookie-notice'>C</div><form>F<input></form><main>Text<aside>A</aside>more</main>", "Text\nmore"),
     ("<div class='page menu-left'><article>Kept</article></div><!-- <p>no</p> --><p title='a > b'>Yes</p>", "Kept\nYes"),
     ("<nav>Unclosed menu<div><p>x</div>", ""),
-], ids=range(8))
+    ("<article><p title=it's>hello world</p><p>we don't stop</p><p>end</p></article>", "hello world\nwe don't stop\nend"),
+    ("<p title='class=ad' data-class='ad'>Kept</p><p class = \"ad\">Left out</p><p \">\"Quoted\"</p>", 'Kept\n"Quoted"'),
+], ids=range(10))
 def test_blocks(html, text):
     assert text_of(html) == text
 
@@ -39,12 +41,29 @@ def test_template_text_is_found_by_its_entropy(spark):
     assert found == {**{i: f"Story {i} of the day" for i in range(40)}, **{100 + i: "The same page" for i in range(40)}, **{200 + i: f"Welcome\n{i}" for i in range(3)}}
 
 
+def test_sentences_and_headings_stay_whole_whatever_repeats(spark):
+    rows = [(i, "http://a.example/", f"<p>Story {i}: the <b>Ministry</b> said 21 people came.</p><h2>Background</h2>") for i in range(30)]
+    found = {r.page_id: r.text for r in page_texts(pages(spark, rows)).collect()}
+    assert found == {i: f"Story {i}: the Ministry said 21 people came.\nBackground" for i in range(30)}
+
+
+def test_the_site_is_judged_inside_articles_too(spark):
+    box = "<section class='box'><h3>Our offer</h3><ul><li>One<li>Two</ul></section>"
+    rows = [(i, "http://a.example/", f"<article><div>Text {i}</div><div class='s{i}'>{box}</div><p>End</p></article>") for i in range(30)]
+    assert {r.text for r in page_texts(pages(spark, rows)).collect()} == {f"Text {i}\nEnd" for i in range(30)}
+    assert text_of(rows[0][2]) == "Text 0\nOur offer\nOne\nTwo\nEnd"
+
+
 def test_importance_is_the_larger_entropy(spark):
     texts = [f"t{i % 4}" for i in range(32)]
-    rows = [(i, "http://a.example/", f"<div><span>{t}</span></div><p>{i}</p>") for i, t in enumerate(texts)]
+    rows = [(i, "http://a.example/", f"<div><ul><li>{t}</ul></div><section>{i}</section><dl>{'<h3></h3>' * (i % 2)}x</dl>") for i, t in enumerate(texts)]
     found = {r.place: r.importance for r in place_importance(pages(spark, rows)).collect()}
-    entropy = -sum(n / 32 * math.log(n / 32) for n in Counter(texts).values()) / math.log(32)
-    assert found["/div/span"] == pytest.approx(entropy) and "/div" not in found and found["/p"] == pytest.approx(1)
+
+    def entropy(values):
+        return -sum(n / 32 * math.log(n / 32) for n in Counter(values).values()) / math.log(32)
+    div = branch_place(0, "div")
+    assert found == pytest.approx({div: entropy(texts), branch_place(div, "ul"): entropy(texts), branch_place(0, "section"): 1.0,
+                                   branch_place(0, "dl"): entropy(i % 2 for i in range(32))})
 
 
 def test_odd_rows(spark):
