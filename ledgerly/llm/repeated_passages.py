@@ -21,10 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerly.llm.shared import broadcast_if_small, connected_components, read_table, split_full_groups, stored, whole_text
+from ledgerly.llm.shared import broadcast_hash_map, broadcast_if_small, connected_components, in_hash_map, read_table, split_full_groups, stored, whole_text
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -38,6 +39,9 @@ PARTS_PER_TASK = 2048
 # Of so many neighbouring runs of RUN_WORDS words one is kept; copies of RUN_WORDS + RUN_WINDOW - 1 words share one at least.
 RUN_WORDS, RUN_WINDOW = 8, 9
 
+# Bits of the maps of repeated parts and runs (16 MB each), by which Python workers drop what stands nowhere else.
+MAP_BITS = 2 ** 27
+
 PART_END = re.compile(r"\n|(?<=[.!?。])\s+")
 FACTORS = np.random.default_rng(1).integers(1, 1 << 63, (2, BANDS * HASHES_PER_BAND), dtype=np.uint64) | np.uint64(1)
 
@@ -94,14 +98,25 @@ def part_bands(docs: DataFrame) -> DataFrame:
     return docs.select(whole_text().alias("text")).mapInArrow(run, "band long, content long")
 
 
-def parts(docs: DataFrame) -> DataFrame:
-    """Every part with its document, place, content hash and words."""
+def text_key(text: str) -> int:
+    """Tells texts apart that share a ``doc_id``."""
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
+def parts(docs: DataFrame, known: Broadcast[np.ndarray]) -> DataFrame:
+    """The parts whose content may be in the map ``known``, with their document, place, content hash and words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, at, len(words), content_hash(words), " ".join(words)) for i, t in zip(batch.column(0).to_pylist(), batch.column(1), strict=True) for at, words in parts_of(t.as_py())]
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, [pa.int64()] * 4 + [pa.string()], strict=True)], ["doc_id", "at", "n_words", "content", "words"])
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(run, "doc_id long, at long, n_words long, content long, words string")
+            rows = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                text = text.as_py()
+                found = list(parts_of(text))
+                contents = np.array([content_hash(words) for _, words in found], dtype=np.int64)
+                kept, key = np.flatnonzero(in_hash_map(known.value, contents)).tolist(), text_key(text)
+                rows += [(doc_id, key, found[k][0], len(found[k][1]), int(contents[k]), " ".join(found[k][1])) for k in kept]
+            columns = zip(*rows, strict=True) if rows else [[]] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, [pa.int64()] * 5 + [pa.string()], strict=True)], ["doc_id", "text_key", "at", "n_words", "content", "words"])
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(run, "doc_id long, text_key long, at long, n_words long, content long, words string")
 
 
 def similar_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,42 +179,45 @@ def run_hashes(docs: DataFrame) -> DataFrame:
     return docs.select(whole_text().alias("text")).mapInArrow(run, "run long")
 
 
-def runs(docs: DataFrame) -> DataFrame:
-    """Every run kept with its document, place and ``around``: 16 bits for each of the words next to it, nearest first, 0 beyond the text."""
+def runs(docs: DataFrame, known: Broadcast[np.ndarray]) -> DataFrame:
+    """The runs kept that may be in the map ``known``, with their document, place and ``around``: 16 bits for each of the words next to it, nearest first, 0 beyond the text."""
     side = RUN_WINDOW - 1
     steps = np.concatenate([-1 - np.arange(side), RUN_WORDS + np.arange(side)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 500):
-                some, found = batch.slice(start, 500), []
-                for text in some.column(1):
-                    at, hashes, words = chosen_runs(text.as_py())
+                some, found, keys = batch.slice(start, 500), [], []
+                for text in some.column(1).to_pylist():
+                    at, hashes, words = chosen_runs(text)
+                    may_repeat = in_hash_map(known.value, hashes)
+                    at, hashes = at[may_repeat], hashes[may_repeat]
+                    keys.append(text_key(text))
                     short = np.pad(np.maximum(words >> np.uint64(48), 1).astype(np.uint16), side)
                     found.append((at, hashes, short[at[:, None] + steps + side]))
                 places, hashes, around = (np.concatenate(c) for c in zip(*found, strict=True))
-                owners = some.column(0).take(pa.array(np.repeat(np.arange(len(some)), [len(at) for at, *_ in found])))
+                owners = np.repeat(np.arange(len(some)), [len(at) for at, *_ in found])
                 near = pa.Array.from_buffers(pa.binary(4 * side), len(around), [None, pa.py_buffer(around.tobytes())]).cast(pa.binary())
-                yield pa.RecordBatch.from_arrays([owners, pa.array(places), pa.array(hashes), near], ["doc_id", "at", "run", "around"])
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(run, "doc_id long, at long, run long, around binary")
+                yield pa.RecordBatch.from_arrays([some.column(0).take(pa.array(owners)), pa.array(np.array(keys)[owners]), pa.array(places), pa.array(hashes), near], ["doc_id", "text_key", "at", "run", "around"])
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(run, "doc_id long, text_key long, at long, run long, around binary")
 
 
 def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs with the equal words next to them and next to the first run like them."""
     side = RUN_WINDOW - 1
     for batch in batches:
-        mine, first = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, 2, side) for k in (2, 3))
+        mine, first = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, 2, side) for k in (3, 4))
         more = np.logical_and.accumulate((mine == first) & (mine != 0), axis=2).sum(axis=2)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(batch.column(1).to_numpy() - more[:, 0]), pa.array(RUN_WORDS + more.sum(axis=1)), batch.column(4)], ["doc_id", "at", "n_words", "source"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(batch.column(2).to_numpy() - more[:, 0]), pa.array(RUN_WORDS + more.sum(axis=1)), batch.column(5)], ["doc_id", "text_key", "at", "n_words", "source"])
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Runs of equal words that stand earlier already: ``doc_id``, ``at``, ``n_words`` and ``source``, the document that has them first."""
+    """Runs of equal words that stand earlier already: ``doc_id``, ``text_key``, ``at``, ``n_words`` and ``source``, the document that has them first."""
     shared = stored(run_hashes(docs).groupBy("run").count().where("count > 1").select("run"), "shared-runs")
-    members = stored(runs(docs).join(broadcast_if_small(shared), "run", "left_semi"), "repeated-runs")
-    first = members.groupBy("run").agg(F.min(F.struct("doc_id", "at", "around")).alias("first"))
-    later = members.join(first, "run").where(~F.struct("doc_id", "at").eqNullSafe(F.struct("first.doc_id", "first.at")))
-    return later.select("doc_id", "at", "around", F.col("first.around").alias("first"), F.col("first.doc_id").alias("source")).mapInArrow(extended, "doc_id long, at long, n_words long, source long")
+    members = stored(runs(docs, broadcast_hash_map(shared, "run", MAP_BITS)).join(broadcast_if_small(shared), "run", "left_semi"), "repeated-runs")
+    first = members.groupBy("run").agg(F.min(F.struct("doc_id", "text_key", "at", "around")).alias("first"))
+    later = members.join(first, "run").where(~F.struct("doc_id", "text_key", "at").eqNullSafe(F.struct("first.doc_id", "first.text_key", "first.at")))
+    return later.select("doc_id", "text_key", "at", "around", F.col("first.around").alias("first"), F.col("first.doc_id").alias("source")).mapInArrow(extended, "doc_id long, text_key long, at long, n_words long, source long")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -214,8 +232,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``MIN_PASSAGE_WORDS`` words on.
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  Null texts are
-    empty and have no parts.  Rows that repeat a ``doc_id`` repeat each other's
-    passages; rows without one come first.  An empty table gives an empty result.
+    empty and have no parts.  Different texts that share a ``doc_id`` are
+    documents of their own, and rows that are equal in both count once; rows without a ``doc_id`` come first.  An empty table gives an empty result.
 
     Returns ``doc_id``, ``first_word``, ``last_word`` (words from 0), ``n_words``
     and ``source_ids`` (documents in which its parts stand first).
@@ -225,7 +243,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = stored(sizes.where("copies > 1"), "shared-bands")
     near = stored(buckets.select("band", "content").join(broadcast_if_small(shared.where("contents > 1").select("band")), "band", "left_semi"), "near-parts")
     found = shared.select(F.explode(F.array("least", "most")).alias("content")).union(near.select("content")).distinct()
-    members = stored(parts(docs).join(broadcast_if_small(stored(found, "shared-parts")), "content", "left_semi"), "repeated-parts")
+    found = stored(found, "shared-parts")
+    members = stored(parts(docs, broadcast_hash_map(found, "content", MAP_BITS)).join(broadcast_if_small(found), "content", "left_semi"), "repeated-parts")
 
     texts = members.groupBy("content").agg(F.min("words").alias("words"))
     dealt = split_full_groups(near.withColumn("home", F.lit(True)), "band", "content", PARTS_PER_TASK).join(texts, "content")
@@ -233,18 +252,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
              .mapInArrow(similar_parts, "a long, b long"))
     roots = connected_components(links, "similar-parts").withColumnRenamed("node", "content")
     placed = members.drop("words").join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
-    first = placed.groupBy("root").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).where("n > 1")
-    similar = placed.join(first, "root").where(~F.struct("doc_id", "at").eqNullSafe(F.col("first")))
-    repeated = similar.select("doc_id", "at", "n_words", F.col("first.doc_id").alias("source")).unionByName(repeated_runs(docs))
+    first = placed.groupBy("root").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "at")).alias("first")).where("n > 1")
+    similar = placed.join(first, "root").where(~F.struct("doc_id", "text_key", "at").eqNullSafe(F.col("first")))
+    repeated = similar.select("doc_id", "text_key", "at", "n_words", F.col("first.doc_id").alias("source")).unionByName(repeated_runs(docs))
 
     end = F.col("at") + F.col("n_words")
-    in_order = Window.partitionBy("doc_id").orderBy("at", F.desc("n_words"), "source")
+    in_order = Window.partitionBy("doc_id", "text_key").orderBy("at", F.desc("n_words"), "source")
     reach = repeated.withColumn("reach", F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
     new = F.coalesce(F.col("at") - F.col("reach") > MAX_GAP_WORDS, F.lit(True)).cast("int")
     # What lies within an earlier piece adds no words, and so no source.
     source = F.when(F.col("reach").isNull() | (end > F.col("reach")), F.col("source"))
     passages = (reach.withColumn("new", new).withColumn("passage", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-                .groupBy("doc_id", "passage").agg(F.min("at").alias("first_word"), (F.max(end) - 1).alias("last_word"), F.sort_array(F.collect_set(source)).alias("source_ids")))
+                .groupBy("doc_id", "text_key", "passage").agg(F.min("at").alias("first_word"), (F.max(end) - 1).alias("last_word"), F.sort_array(F.collect_set(source)).alias("source_ids")))
     return (passages.withColumn("n_words", F.col("last_word") - F.col("first_word") + 1).where(F.col("n_words") >= MIN_PASSAGE_WORDS)
             .select("doc_id", "first_word", "last_word", "n_words", "source_ids"))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,26 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def broadcast_hash_map(df: DataFrame, column: str, bits: int) -> Broadcast[np.ndarray]:
+    """A map of ``bits`` bits (a power of two) in which the last bits of every hash in ``column`` are marked.
+
+    Its size is fixed, however many hashes there are, so Python workers can drop most rows that
+    have no partner before a join.  The more hashes, the more other rows come through; none is lost.
+    """
+    bit = F.col(column).bitwiseAND(bits - 1)
+    cells = df.groupBy(F.shiftright(bit, 6).alias("cell")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))).alias("marks")).toArrow()
+    marks = np.zeros(bits // 64, np.int64)
+    marks[cells["cell"].to_numpy()] = cells["marks"].to_numpy()
+    return df.sparkSession.sparkContext.broadcast(marks.view(np.uint64))
+
+
+def in_hash_map(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each 64-bit hash may be one of those in the map."""
+    bit = hashes.view(np.uint64) & np.uint64(len(marks) * 64 - 1)
+    return (marks[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def connected_components(links: DataFrame, name: str = "components") -> DataFrame:
     """The smallest node that each linked node can reach.
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerly.llm.shared import few_texts_at_once, read_table, stored
+from ledgerly.llm.shared import broadcast_hash_map, few_texts_at_once, in_hash_map, read_table, stored
 
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
 SYMBOLS = 8
@@ -109,16 +109,6 @@ def add_reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("code", pa.array(codes.view(np.int64)))
 
 
-def known_codes(vocabulary: DataFrame) -> np.ndarray:
-    """A map of ``MAP_BITS`` bits, in which the last bits of each ``code`` of the vocabulary are marked."""
-    bit = F.col("code").bitwiseAND(MAP_BITS - 1)
-    cells = vocabulary.groupBy(F.shiftright(bit, 6).alias("cell")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))).alias("bits")).toArrow()
-    known = np.zeros(MAP_BITS // 64, np.int64)
-    known[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return known.view(np.uint64)
-
-
 def known_neighbours(known):
     """A function that lists, for each word, the neighbours that the broadcast map ``known`` may hold."""
 
@@ -126,8 +116,7 @@ def known_neighbours(known):
         for batch in batches:
             for places, letters in by_length(batch["word"]):
                 codes = neighbours(letters)
-                bit = codes & np.uint64(MAP_BITS - 1)
-                row, column = np.nonzero(known.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+                row, column = np.nonzero(in_hash_map(known.value, codes))
                 code = codes[row, column]
                 order = np.lexsort((code, row))
                 row, code = row[order], code[order]
@@ -144,7 +133,7 @@ def near_words(words: DataFrame) -> DataFrame:
     Returns ``word``, ``near`` and ``near_n``, each pair in both directions.
     """
     vocabulary = stored(words.select("word", "n").mapInArrow(add_reduced, "word string, n long, code long"), "reduced-words")
-    known = words.sparkSession.sparkContext.broadcast(known_codes(vocabulary))
+    known = broadcast_hash_map(vocabulary, "code", MAP_BITS)
     listed = vocabulary.select("word").mapInArrow(known_neighbours(known), "word string, code long")
     one_apart = (F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)
     return listed.join(vocabulary.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("code").alias("near_code")),

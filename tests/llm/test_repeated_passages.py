@@ -67,6 +67,15 @@ def test_a_full_band_is_split_without_losing_links(spark, monkeypatch):
     assert {r.doc_id for r in repeated_passages(frame(spark, rows)).collect()} == set(range(1, 40))
 
 
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    rng = random.Random(6)
+    a, b, long = sentence(rng, 14), sentence(rng, 14), sentence(rng, 40)
+    rows = [(1, a), (2, b), (7, a), (7, b)]
+    assert repeated_passages(frame(spark, rows)).collect() == []
+    found = sorted(tuple(r) for r in repeated_passages(frame(spark, [*rows, (7, long), (7, long), (8, f"{a} {long}"), (7, f"own. {long}")])).collect())
+    assert [r for r in found if r[0] == 8] == [(8, 0, 53, 54, [1, 7])] and [r[1:4] for r in found if r[0] == 7] in ([(1, 40, 40)], [(0, 39, 40)])
+
+
 def test_odd_rows(spark):
     rng = random.Random(4)
     text = " ".join(sentence(rng, 12) for _ in range(4))
