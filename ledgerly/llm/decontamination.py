@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerly.llm.shared import broadcast_if_small, read_table, stored, whole_text
+from ledgerly.llm.shared import read_table, stored, whole_text, with_row_keys, without_rows
 
 # Five words each.  Together they have a window free of replaced words in every passage of 12 to 25
 # words of which up to a fifth are replaced.
@@ -96,10 +96,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, *, masks: tuple[st
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options: object) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage; all columns stay as they are.
 
-    Rows without a ``doc_id`` stay.
+    Rows without a ``doc_id`` are compared like any other.
     """
-    found = stored(benchmark_overlaps(docs, benchmark, **options).select("doc_id").distinct(), "contaminated")
-    return docs.join(broadcast_if_small(found), "doc_id", "left_anti")
+    found = stored(benchmark_overlaps(with_row_keys(docs), benchmark, **options).select("doc_id").distinct(), "contaminated")
+    return without_rows(docs, found)
 
 
 def benchmark_overlaps_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,17 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of ``docs`` with a 64-bit hash of both in place of ``doc_id``, which rows without an id have too."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+
+
+def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key, as given by ``with_row_keys``, is in the column ``doc_id`` of ``keys``."""
+    found = broadcast_if_small(keys.select(F.col("doc_id").alias("found_key")))
+    return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("found_key"), "left_anti")
+
+
 def broadcast_hash_map(df: DataFrame, column: str, bits: int) -> Broadcast[np.ndarray]:
     """A map of ``bits`` bits (a power of two) in which the last bits of every hash in ``column`` are marked.
 

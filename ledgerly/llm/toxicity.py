@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerly.llm.shared import broadcast_if_small, few_texts_at_once, read_table, stored, whole_text
+from ledgerly.llm.shared import few_texts_at_once, read_table, stored, whole_text, with_row_keys, without_rows
 
 # At most this many labelled documents are used as examples, chosen by a hash of their doc_id.
 MAX_EXAMPLES = 20_000
@@ -193,11 +193,11 @@ def toxicity_scores(docs: DataFrame, index: ExampleIndex) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents predicted to be toxic; all columns stay, and so do rows without a ``doc_id``."""
-    scores = toxicity_scores(docs, fit(docs, labels))
+    """``docs`` without the documents predicted to be toxic; all columns stay.  Rows without a ``doc_id`` are judged like any other."""
+    scores = toxicity_scores(with_row_keys(docs), fit(docs, labels))
     with few_texts_at_once(docs.sparkSession):
         toxic = stored(scores.where("predicted = 1").select("doc_id").distinct(), "toxic")
-    return docs.join(broadcast_if_small(toxic), "doc_id", "left_anti")
+    return without_rows(docs, toxic)
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
