@@ -76,21 +76,26 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, *, masks: tuple[st
                .select("doc_id", "words", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words"), F.lit(1)) - 1)).alias("at"))
                .select("*", F.explode(seed_hashes("words", "at", masks)).alias("seed")))
     start = F.col("at") - F.col("before")
-    equal = F.aggregate(F.zip_with(F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("around")), "around", lambda x, y: F.when(x == y, 1).otherwise(0)),
-                        F.lit(0), lambda total, one: total + one)
-    hits = []
-    for k in range(passes):
-        part = seeds.where(F.pmod("seed", F.lit(passes)) == k) if passes > 1 else seeds
-        hits.append(windows.join(F.broadcast(part), "seed")
-                    .select("doc_id", "item_id", start.alias("start"), (start + F.size("around") - 1).alias("end"),
-                            F.when(start >= 0, equal / F.size("around")).alias("share")))
-    # The threshold applies after the aggregate: a filter on the word comparison would move into the join
-    # and keep the lookup of all windows out of generated code.
+    # One term per word instead of a higher-order function: so Spark looks up, compares and aggregates the windows in one
+    # generated loop. Otherwise it keeps every hit of a document, each with all its words, until the document is done.
+    equal = reduce(Column.__add__, [F.when(F.get("words", start + i) == F.get("around", F.lit(i)), 1).otherwise(0) for i in range(compared)])
     counts = F.col("share") >= similarity
-    return (reduce(DataFrame.unionByName, hits).groupBy("doc_id", "item_id")
-            .agg(F.min(F.when(counts, F.col("start"))).alias("first_word"), F.max(F.when(counts, F.col("end"))).alias("last_word"),
-                 F.max("share").alias("similarity"))
-            .where(F.col("similarity") >= similarity))
+
+    def overlaps(part: DataFrame) -> DataFrame:
+        return (windows.join(F.broadcast(part), "seed")
+                .select("doc_id", "item_id", start.alias("start"), (start + F.size("around") - 1).alias("end"),
+                        F.when(start >= 0, equal / F.size("around")).alias("share"))
+                .groupBy("doc_id", "item_id")
+                .agg(F.min(F.when(counts, F.col("start"))).alias("first_word"), F.max(F.when(counts, F.col("end"))).alias("last_word"),
+                     F.max("share").alias("similarity"))
+                .where(F.col("similarity") >= similarity))
+
+    if passes == 1:
+        return overlaps(seeds)
+    # One after another, so that only one part of the benchmark is in memory.
+    found = [stored(overlaps(seeds.where(F.pmod("seed", F.lit(passes)) == k)), "benchmark-overlaps") for k in range(passes)]
+    return (reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id")
+            .agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"), F.max("similarity").alias("similarity")))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options: object) -> DataFrame:

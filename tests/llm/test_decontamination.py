@@ -70,6 +70,12 @@ def test_odd_rows(spark):
     assert run(spark, [], items).collect() == [] and run(spark, docs, []).collect() == []
 
 
+def test_a_long_text_that_quotes_an_item_over_and_over_goes(spark):
+    passage = "one two three four five six seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(1, " ".join([passage] * 2_500), 1, "s"), (2, "clean", 1, "s")], DOCS)
+    assert [r.doc_id for r in without_benchmark(docs, spark.createDataFrame([(7, passage, "w")], ITEMS)).collect()] == [2]
+
+
 def test_contaminated_documents_go_and_columns_stay(spark):
     passage = "one two three four five six seven eight nine ten eleven twelve"
     docs = spark.createDataFrame([(1, passage, 1, "s"), (2, "clean", 2, "t"), (None, "no id", 3, "u")], DOCS)
