@@ -70,6 +70,13 @@ def test_odd_rows(spark):
     assert run(spark, [], items).collect() == [] and run(spark, docs, []).collect() == []
 
 
+def test_overlaps_of_a_long_text_that_quotes_an_item_over_and_over(spark):
+    passage = "one two three four five six seven eight nine ten eleven twelve"
+    docs, items = [(1, " ".join([passage] * 2_500)), (2, "clean")], [(7, passage)]
+    for options in ({}, {"seeds_per_pass": 5}):
+        assert [tuple(r) for r in run(spark, docs, items, **options).collect()] == [(1, 7, 0, 29_999, 1.0)]
+
+
 def test_a_long_text_that_quotes_an_item_over_and_over_goes(spark):
     passage = "one two three four five six seven eight nine ten eleven twelve"
     docs = spark.createDataFrame([(1, " ".join([passage] * 2_500), 1, "s"), (2, "clean", 1, "s")], DOCS)
