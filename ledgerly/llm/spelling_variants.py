@@ -127,6 +127,15 @@ def known_neighbours(known):
     return listed
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df``, never broadcast in a join.
+
+    Spark estimates tables of words by their compressed files, and the listed neighbours by the words they come
+    from. Both are many times larger in memory, too large for the driver that would have to gather them.
+    """
+    return df.hint("merge")
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of ``words`` (``word``, ``n``) that differ by one inserted, deleted or replaced letter.
 
@@ -136,7 +145,7 @@ def near_words(words: DataFrame) -> DataFrame:
     known = broadcast_hash_map(vocabulary, "code", MAP_BITS)
     listed = vocabulary.select("word").mapInArrow(known_neighbours(known), "word string, code long")
     one_apart = (F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)
-    return listed.join(vocabulary.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("code").alias("near_code")),
+    return shuffled(listed).join(vocabulary.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("code").alias("near_code")),
                        (F.col("code") == F.col("near_code")) & one_apart).select("word", "near", "near_n")
 
 
@@ -149,7 +158,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     reach = stored(forms.select("word", F.col("form").alias("root")), "word-roots")
     while True:
         onward = reach.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        further = stored(reach.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
+        further = stored(reach.join(shuffled(onward), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
         reach = further.select("word", "root")
         if further.where("moved").isEmpty():
             return reach
@@ -179,11 +188,11 @@ def spelling_variants(docs: DataFrame, shortest: int = 5, least: int = 3, times:
         words = stored(counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "words")
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
-    known = words.join(near, "word", "left").withColumn("frequent", -F.col("best.less") >= times * F.col("n")).select(
+    known = words.join(shuffled(near), "word", "left").withColumn("frequent", -F.col("best.less") >= times * F.col("n")).select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(F.col("frequent"), F.col("best.near")).alias("form"), F.when(F.col("frequent"), -F.col("best.less")).alias("form_n"))
     known = stored(known, "word-forms")
-    return known.join(last_forms(known.where("form is not null")), "word", "left").select(
+    return known.join(shuffled(last_forms(known.where("form is not null"))), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 

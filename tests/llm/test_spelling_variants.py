@@ -58,6 +58,16 @@ def test_matches_brute_force(spark, slip_one_in):
     assert got == want and any(r[1] for r in want) and any(r[1] != r[2] for r in want if r[1])
 
 
+def test_no_table_of_words_is_broadcast(spark, monkeypatch):
+    plans = []
+    stored = sv.stored
+    monkeypatch.setattr(sv, "stored", lambda df, name: plans.append(df) or stored(df, name))
+    docs = spark.createDataFrame([(i, "letter letter letters latter better") for i in range(6)], SCHEMA)
+    plans.append(sv.spelling_variants(docs))
+    texts = [df._jdf.queryExecution().executedPlan().toString() for df in plans]
+    assert sum("SortMergeJoin" in t for t in texts) >= 3 and not any("Broadcast" in t for t in texts)
+
+
 def test_an_empty_table_has_no_words(spark):
     assert sv.spelling_variants(spark.createDataFrame([], SCHEMA)).collect() == []
 
