@@ -79,16 +79,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, *, masks: tuple[st
     # One term per word instead of a higher-order function: so Spark looks up, compares and aggregates the windows in one
     # generated loop. Otherwise it keeps every hit of a document, each with all its words, until the document is done.
     equal = reduce(Column.__add__, [F.when(F.get("words", start + i) == F.get("around", F.lit(i)), 1).otherwise(0) for i in range(compared)])
-    counts = F.col("share") >= similarity
 
     def overlaps(part: DataFrame) -> DataFrame:
+        # Only hits that count are grouped: a phrase that many items share meets each of them in every document that holds it.
+        # ``explode`` drops the others; Spark would move a filter into the join and compare all words a second time.
         return (windows.join(F.broadcast(part), "seed")
                 .select("doc_id", "item_id", start.alias("start"), (start + F.size("around") - 1).alias("end"),
                         F.when(start >= 0, equal / F.size("around")).alias("share"))
+                .select("doc_id", "item_id", "start", "end", F.explode(F.when(F.col("share") >= similarity, F.array("share"))).alias("similarity"))
                 .groupBy("doc_id", "item_id")
-                .agg(F.min(F.when(counts, F.col("start"))).alias("first_word"), F.max(F.when(counts, F.col("end"))).alias("last_word"),
-                     F.max("share").alias("similarity"))
-                .where(F.col("similarity") >= similarity))
+                .agg(F.min("start").alias("first_word"), F.max("end").alias("last_word"), F.max("similarity").alias("similarity")))
 
     if passes == 1:
         return overlaps(seeds)

@@ -77,6 +77,23 @@ def test_overlaps_of_a_long_text_that_quotes_an_item_over_and_over(spark):
         assert [tuple(r) for r in run(spark, docs, items, **options).collect()] == [(1, 7, 0, 29_999, 1.0)]
 
 
+def test_a_phrase_that_many_items_share_groups_and_shuffles_nothing(spark):
+    phrase = "which of the following is the"
+    items = [(i, " ".join([phrase, *(f"a{i}x{k}" for k in range(14))])) for i in range(50)]
+    docs = [(d, " ".join(["b"] * 20 + [phrase] + ["c"] * 20)) for d in range(40)] + [(99, items[7][1])]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = run(spark, docs, items)
+        assert [tuple(r) for r in found.collect()] == [(99, 7, 0, 19, 1.0)]
+        plan = found._jdf.queryExecution().executedPlan()
+        while plan.nodeName() != "Exchange":
+            plan = plan.children().head()
+        assert plan.metrics().apply("shuffleRecordsWritten").value() == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_a_long_text_that_quotes_an_item_over_and_over_goes(spark):
     passage = "one two three four five six seven eight nine ten eleven twelve"
     docs = spark.createDataFrame([(1, " ".join([passage] * 2_500), 1, "s"), (2, "clean", 1, "s")], DOCS)
