@@ -6,7 +6,7 @@ no other.  All blocks of a segment advance together, one id at a time, which
 turns each step of the model and the coder into a few array operations.
 
 The range of an id is split between three predictions in proportion to how
-often they came true so far: the id that followed the last two ids the last
+often they came true lately: the id that followed the last two ids the last
 time (order 2), the one that followed the last id (order 1), and the share of
 each id in the segment (order 0), which is written before the blocks.
 """
@@ -21,8 +21,11 @@ import numpy as np
 BLOCK_IDS = 1024
 SLOTS = 512
 MIX_BITS = 12
+SHARE_BITS = 20  # at most: a range has 32 bits or more, of which the mix takes 12
 U = np.uint64
-TOP, BOTTOM = U(1 << 48), U(1 << 32)
+MIX, WORD, FULL = U(MIX_BITS), U(32), U(1 << 32)
+NEXT_STREAK = np.array([1, 2, 3, 4, 5, 6, 7, 7])
+AIMS = np.array([32, (1 << MIX_BITS) - 32])  # what trust moves to after a miss and a hit: never none or all of the range
 HEADER = "<IIIII"  # ids, ids in a block, blocks, different ids, bits of the order-0 shares
 
 
@@ -31,26 +34,24 @@ class Predictor:
 
     def __init__(self, blocks: int):
         self.rows = np.arange(blocks) * SLOTS
-        self.guess = np.zeros(blocks * SLOTS, dtype=np.int32)
-        self.streak = np.zeros(blocks * SLOTS, dtype=np.int8)
+        self.seen = np.zeros(blocks * SLOTS, dtype=np.int64)  # the successor, and in the last 3 bits the length of its streak
         self.levels = np.arange(blocks) * 8
-        self.hits = np.ones(blocks * 8, dtype=np.int64)
-        self.tries = np.full(blocks * 8, 4, dtype=np.int64)
-
-    def predict(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The guess, and its hits and tries at the length of its streak so far."""
-        self.slot = self.rows + (context & SLOTS - 1)
-        self.now = self.streak[self.slot]
-        self.level = self.levels + self.now
-        self.said = self.guess[self.slot]
-        return self.said, self.hits[self.level], self.tries[self.level]
+        self.trust = np.full(blocks * 8, 1 << MIX_BITS - 2)
+
+    def predict(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The guess, and how often guesses came true at the length of its streak so far, of 2**MIX_BITS."""
+        self.slot = (context & SLOTS - 1) + self.rows
+        seen = self.seen[self.slot]
+        self.streak = seen & 7
+        self.level = self.streak + self.levels
+        self.said = seen >> 3
+        self.trusted = self.trust[self.level]
+        return self.said, self.trusted
 
     def learn(self, symbol: np.ndarray) -> None:
         hit = self.said == symbol
-        self.guess[self.slot] = symbol
-        self.streak[self.slot] = np.minimum(self.now + 1, 7) * hit
-        self.hits[self.level] += hit
-        self.tries[self.level] += 1
+        self.seen[self.slot] = (symbol << 3) + NEXT_STREAK[self.streak] * hit
+        self.trust[self.level] = self.trusted + (AIMS[hit.view(np.int8)] - self.trusted >> 4)
 
 
 class Model:
@@ -58,13 +59,16 @@ class Model:
         self.orders = Predictor(blocks), Predictor(blocks)
         self.last = self.before = np.zeros(blocks, dtype=np.int64)
 
-    def split(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The guesses of orders 2 and 1 and their parts of the range, of 2**MIX_BITS; order 0 has the rest."""
-        two, hits, tries = self.orders[1].predict(self.last * 31 + self.before * 7919)
-        part_two = (hits << MIX_BITS) // (tries + 1)
-        one, hits, tries = self.orders[0].predict(self.last)
-        part_one = ((1 << MIX_BITS) - part_two) * hits // (tries + 1) * (one != two)
-        return two, one, part_two, part_one
+    def split(self, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The guesses of orders 2 and 1, where their parts of the range ``size`` end, and the length of the rest, which order 0 has."""
+        two, part_two = self.orders[1].predict(self.last * 31 + self.before * 7919)
+        one, part_one = self.orders[0].predict(self.last)
+        left = (1 << MIX_BITS) - part_two
+        rest = left - (left * part_one >> MIX_BITS) * (one != two)
+        unit = size >> MIX
+        end_two = unit * part_two.view(U)
+        rest = unit * rest.view(U)
+        return two, one, end_two, (unit << MIX) - rest, rest
 
     def learn(self, symbol: np.ndarray) -> None:
         for order in self.orders:
@@ -74,21 +78,14 @@ class Model:
 
 def shares(counts: np.ndarray) -> tuple[np.ndarray, int]:
     """Whole-number shares of a power of two, at least 1 each, in proportion to ``counts``."""
-    bits = max(16, len(counts).bit_length() + 2)
+    if len(counts) > 1 << SHARE_BITS:
+        raise ValueError(f"a segment can hold {1 << SHARE_BITS} different ids, not {len(counts)}")
+    bits = min(SHARE_BITS, max(16, len(counts).bit_length() + 2))
     share = 1 + counts * ((1 << bits) - len(counts)) // max(1, counts.sum())
     share[share.argmax()] += (1 << bits) - share.sum()
     return share, bits
 
 
-def settle(low: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The blocks whose leading 16 bits are decided; a range too small to go on is cut so that they are."""
-    decided = (low ^ (low + size)) < TOP
-    narrow = ~decided & (size < BOTTOM)
-    if narrow.any():
-        size[narrow] = (~low[narrow] + U(1)) & (BOTTOM - U(1))
-    return np.flatnonzero(decided | narrow)
-
-
 def numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different ids, the place of each id among them, and their counts."""
     if ids.max() >= 1 << 22:
@@ -108,32 +105,42 @@ def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
     blocks = -(-len(ids) // block_ids)
     steps = np.zeros(blocks * block_ids, dtype=np.int64)
     steps[:len(ids)] = symbols
-    checks = [zlib.crc32(part.tobytes()) for part in known[steps].reshape(blocks, block_ids)]
+    del symbols
+    checks = [zlib.crc32(part) for part in known[steps].reshape(blocks, block_ids)]
     steps = np.ascontiguousarray(steps.reshape(blocks, block_ids).T)
 
     model = Model(blocks)
     low, size = np.zeros(blocks, dtype=U), np.full(blocks, ~U(0))
-    words, used = np.zeros((blocks, 2 * block_ids + 8), dtype="<u2"), np.zeros(blocks, dtype=np.int64)
+    words = np.zeros((blocks, block_ids + 3), dtype=U)  # an id takes 32 bits at most; the first word is there for carries only
+    flat, begin = words.reshape(-1), np.arange(blocks) * words.shape[1] + 1
+    at, first, share, share_bits = begin.copy(), first.view(U), share.view(U), U(bits)
     for symbol in steps:
-        two, one, part_two, part_one = model.split()
-        rest = (1 << MIX_BITS) - part_two - part_one
-        is_two, is_one = two == symbol, (one == symbol) & (part_one > 0)
-        start = np.where(is_two, 0, np.where(is_one, part_two << bits, (part_two + part_one << bits) + rest * first[symbol]))
-        width = np.where(is_two, part_two << bits, np.where(is_one, part_one << bits, rest * share[symbol]))
-        size >>= U(MIX_BITS + bits)
-        low += start.view(U) * size
-        size *= width.view(U)
-        while len(own := settle(low, size)):
-            words[own, used[own]] = low[own] >> U(48)
-            used[own] += 1
-            low[own] <<= U(16)
-            size[own] <<= U(16)
+        two, one, end_two, end_one, rest = model.split(size)
+        unit = rest >> share_bits
+        start, size = end_one + first[symbol] * unit, share[symbol] * unit
+        own = ((one == symbol) & (end_one > end_two)).nonzero()[0]
+        start[own], size[own] = end_two[own], end_one[own] - end_two[own]
+        own = (two == symbol).nonzero()[0]
+        start[own], size[own] = 0, end_two[own]
+        low = low + start
+        if len(own := (low < start).nonzero()[0]):
+            flat[at[own] - 1] += U(1)
+        own = (size < FULL).nonzero()[0]
+        place = at[own]
+        flat[place] = low[own] >> WORD
+        at[own] = place + 1
+        low[own] <<= WORD
+        size[own] <<= WORD
         model.learn(symbol)
-    for k in range(4):
-        words[np.arange(blocks), used + k] = low >> U(48 - 16 * k) & U(0xFFFF)
-    used += 4
+    flat[at], flat[at + 1] = low >> WORD, low & FULL - U(1)
+    used = at + 2 - begin
+    words = words[:, :used.max() + 1]
+    while (carry := words[:, 1:] >> WORD).any():
+        words &= FULL - U(1)
+        words[:, :-1] += carry
     return b"".join([struct.pack(HEADER, len(ids), block_ids, blocks, len(known), bits), known.astype("<u4").tobytes(), share.astype("<u4").tobytes(),
-                     np.array(checks, dtype="<u4").tobytes(), used.astype("<u4").tobytes(), words[np.arange(words.shape[1]) < used[:, None]].tobytes()])
+                     np.array(checks, dtype="<u4").tobytes(), used.astype("<u4").tobytes(),
+                     words[:, 1:][np.arange(words.shape[1] - 1) < used[:, None]].astype("<u4").tobytes()])
 
 
 def decode(data: bytes) -> np.ndarray:
@@ -144,35 +151,32 @@ def decode(data: bytes) -> np.ndarray:
     sizes = np.cumsum([struct.calcsize(HEADER), *[4 * different] * 2, *[4 * blocks] * 2])
     known, share, checks, used = (np.frombuffer(data[a:b], dtype="<u4") for a, b in zip(sizes, sizes[1:], strict=False))
     share, used = share.astype(np.int64), used.astype(np.int64)
-    first = np.cumsum(share) - share
+    first = (np.cumsum(share) - share).view(U)
     at_share = np.repeat(np.arange(different), share)
-    words = np.zeros((blocks, used.max() + 8), dtype=U)
-    words[np.arange(words.shape[1]) < used[:, None]] = np.frombuffer(data[sizes[-1]:], dtype="<u2")
+    words = np.frombuffer(data[sizes[-1]:], dtype="<u4").astype(U)
+    at = np.cumsum(used) - used
 
     model = Model(blocks)
-    low, size, code = np.zeros(blocks, dtype=U), np.full(blocks, ~U(0)), np.zeros(blocks, dtype=U)
-    for k in range(4):
-        code = code << U(16) | words[:, k]
-    read = np.full(blocks, 4)
+    size, code = np.full(blocks, ~U(0)), words.take(at, mode="clip") << WORD | words.take(at + 1, mode="clip")
+    at += 2
+    share, share_bits = share.view(U), U(bits)
     steps = np.zeros((block_ids, blocks), dtype=np.int64)
-    for t in range(block_ids):
-        two, one, part_two, part_one = model.split()
-        rest = (1 << MIX_BITS) - part_two - part_one
-        size >>= U(MIX_BITS + bits)
-        place = np.minimum((code - low) // size, U((1 << MIX_BITS + bits) - 1)).view(np.int64)
-        is_two, is_one = place < part_two << bits, place < part_two + part_one << bits
-        other = at_share[np.where(is_one, 0, (place - (part_two + part_one << bits)) // rest)]
-        symbol = np.where(is_two, two, np.where(is_one, one, other))
-        start = np.where(is_two, 0, np.where(is_one, part_two << bits, (part_two + part_one << bits) + rest * first[symbol]))
-        width = np.where(is_two, part_two << bits, np.where(is_one, part_one << bits, rest * share[symbol]))
-        low += start.view(U) * size
-        size *= width.view(U)
-        while len(own := settle(low, size)):
-            code[own] = code[own] << U(16) | words[own, np.minimum(read[own], words.shape[1] - 1)]
-            read[own] += 1
-            low[own] <<= U(16)
-            size[own] <<= U(16)
-        steps[t] = symbol
+    for symbol in steps:
+        two, one, end_two, end_one, rest = model.split(size)
+        unit = rest >> share_bits
+        # Codes of orders 2 and 1 lie before ``end_one``: their difference wraps to a large number and is cut.
+        symbol[:] = at_share.take(((code - end_one) // unit).view(np.int64), mode="clip")
+        start, size = end_one + first[symbol] * unit, share[symbol] * unit
+        own = (code < end_one).nonzero()[0]
+        symbol[own], start[own], size[own] = one[own], end_two[own], end_one[own] - end_two[own]
+        own = (code < end_two).nonzero()[0]
+        symbol[own], start[own], size[own] = two[own], 0, end_two[own]
+        code -= start
+        own = (size < FULL).nonzero()[0]
+        place = at[own]
+        code[own] = code[own] << WORD | words.take(place, mode="clip")
+        at[own] = place + 1
+        size[own] <<= WORD
         model.learn(symbol)
     ids = known[steps.T]
     for k, check in enumerate(checks):

@@ -5,9 +5,10 @@ import zlib
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.normalizers import NFC
 
 from ledgerly.llm.range_coder import decode, encode
-from ledgerly.llm.token_files import TOKENIZER, WordTokens, read_token_files, write_and_read_tokens, write_token_files
+from ledgerly.llm.token_files import PLAIN, TOKENIZER, WordTokens, read_token_files, write_and_read_tokens, write_token_files
 
 ODD = ["", " ", "\n\n", "It's  a\ttest.\r\nYes...", "a\x1cb\x85c\xa0d", "<|endoftext|> x<|startoftext|>y", "É́ é İstanbul ΣΑΣ ς", "¹²³ 12.5 漢字 😀😀", "x" * 3000, "the cat " * 20_000]
 
@@ -33,6 +34,20 @@ def test_round_trip_of_random_ids_and_compression():
     assert len(encode(phrase)) < 0.25 * 2 * len(phrase)
 
 
+def test_round_trip_of_many_blocks():
+    # Short blocks and few ids end in long rows of full words, through which an addition carries.
+    rng = np.random.default_rng(8)
+    for different in (2, 30, 40_000):
+        ids = rng.integers(0, different, 150_000).astype("<u4")
+        for block in (7, 300):
+            assert (decode(encode(ids, block)) == ids).all()
+
+
+def test_more_different_ids_than_a_range_can_tell_apart_are_refused():
+    with pytest.raises(ValueError, match="different ids"):
+        encode(np.arange((1 << 20) + 1, dtype="<u4"))
+
+
 def test_damage_is_noticed():
     data = bytearray(encode(np.arange(6000, dtype="<u4") % 97))
     data[-40] ^= 1
@@ -47,6 +62,33 @@ def test_words_give_the_ids_of_whole_texts(path):
         assert np.frombuffer(words.ids(text), dtype="<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_texts_are_put_together_from_known_pieces(path):
+    whole, words = Tokenizer.from_file(path), WordTokens(path)
+    text = "Größe größe, (GRÖSSE) größe's größe12.\nGröße-größe21 <|endoftext|>größe <|ENDOFTEXT|>"
+    assert np.frombuffer(words.ids(text), dtype="<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert set(words.pieces) == {"größe", ",", "(", "grösse", ")", "'s", "1", "2", ".", "-"}
+    text = "  (Größe),\n\nGRÖSSE 'St 2 1. -"
+    assert np.frombuffer(words.ids(text), dtype="<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert len(words.pieces) == 12, "only '),' and the t after 's are new"
+
+
+def test_plain_texts_of_all_signs(path):
+    whole, words = Tokenizer.from_file(path), WordTokens(path)
+    signs = [chr(c) for c in range(256) if PLAIN.fullmatch(chr(c))]
+    rng = random.Random(9)
+    for text in ["".join(rng.choices(signs + list("''''  stmdrevl"), k=80)) for _ in range(400)]:
+        assert np.frombuffer(words.ids(text), dtype="<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+    assert not words.words
+
+
+def test_a_tokenizer_that_tells_case_apart_gets_whole_words(path, tmp_path):
+    whole = Tokenizer.from_file(path)
+    whole.normalizer = NFC()
+    whole.save(str(tmp_path / "case.json"))
+    words, text = WordTokens(str(tmp_path / "case.json")), "The Cat, THE cat."
+    assert np.frombuffer(words.ids(text), dtype="<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_files_hold_every_document_in_order(spark, path, tmp_path):
     rows = [(i * 3 % 101, ODD[i % len(ODD)]) for i in range(101)] + [(None, "no id"), (500, None), (7, "a repeated id")]
     docs = spark.createDataFrame([(i, t, "s", 1) for i, t in rows], "doc_id long, text string, start string, part int")
